@@ -76,20 +76,30 @@ def delivery_frontier(rows: DataFrame, key=DELIVERY_KEY, values=DELIVERY_VALUES,
     """State rows that summarise all deliveries seen so far, for incremental merges.
 
     A key keeps its current row, or, when its newest delivery conflicts, the
-    least and greatest rows of that delivery.  Merging new deliveries is
-    ``delivery_frontier(state ∪ new)``, which equals the merge of everything
-    from scratch: the operation is associative, commutative and idempotent.
+    least and greatest rows of that delivery, both flagged ``conflict``.
+    Merging new deliveries is ``delivery_frontier(state ∪ new)``, which equals
+    the merge of everything from scratch: the operation is associative,
+    commutative and idempotent.  The current table is the unflagged rows.
     """
     bounds = newest_delivery_bounds(rows.where(_key_not_null(key)), key, values, order)
-    hi = F.struct(*[F.col(k) for k in key], *[F.col("hi")[v].alias(v) for v in values], F.col("hi._t").alias(order))
-    lo = F.struct(*[F.col(k) for k in key], *[F.col("lo")[v].alias(v) for v in values], F.col("hi._t").alias(order))
-    both = F.when(_same(values), F.array(hi)).otherwise(F.array(hi, lo))
-    return bounds.select(F.inline(both))
+    same = _same(values)
+
+    def row(side: str):
+        return F.struct(
+            *[F.col(k) for k in key],
+            *[F.col(side)[v].alias(v) for v in values],
+            F.col("hi._t").alias(order),
+            (~same).alias("conflict"),
+        )
+
+    return bounds.select(F.inline(F.when(same, F.array(row("hi"))).otherwise(F.array(row("hi"), row("lo")))))
 
 
 def current_from_frontier(frontier: DataFrame, key=DELIVERY_KEY, values=DELIVERY_VALUES, order="extracted_at") -> CurrentSpend:
-    """Split frontier state into current rows and conflicting keys."""
-    return latest_delivery(frontier, key, values, order)
+    """Split frontier state into current rows and conflicting keys (no aggregation)."""
+    current = frontier.where(~F.col("conflict")).select(*key, *values, order)
+    conflicts = frontier.where(F.col("conflict")).select(*key, order).distinct()
+    return CurrentSpend(current=current, conflicts=conflicts, null_keys=frontier.limit(0))
 
 
 def restatements(deliveries: DataFrame) -> DataFrame:

@@ -1,27 +1,430 @@
 """Published jobs, one per report or table, each taking ``(spark, input_dir)``.
 
 Each job reads the feed tables in ``input_dir`` and returns its result as a
-DataFrame.  Jobs that maintain a warehouse table write it first, to the
+DataFrame.  Jobs that maintain a warehouse table write it first, into the
 warehouse built from that folder (see :class:`spendlake.sources.Warehouse`),
-and return the stored table.
+and return the stored table.  Jobs that need a load time use
+:data:`~spendlake.plans.inputs.DEFAULT_AS_OF` so that reruns are identical.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendlake.operators import star
+from spendlake.operators import analytics, customers, current, history, marts, quality, spend_checks, star
 from spendlake.plans.inputs import Inputs
+from spendlake.plans.warehouse import WarehouseBuild
+from spendlake.streaming import customers as customer_stream
+from spendlake.streaming import spend as spend_stream
+from spendlake.sources import schemas
+from spendlake.sources.feeds import CUSTOMER_FEED, GOOGLE_FEED, META_FEED, table_path
 from spendlake.sources.storage import run_id_for
 
+# A moment inside the customer extract period, used by the point-in-time report.
+DEFAULT_AS_OF_CUSTOMERS = "2024-02-05 12:00:00"
+# Range rebuilt by the partition refresh job: one month of late or restated days.
+DEFAULT_REFRESH_RANGE = ("2024-03-01", "2024-03-31")
+
+
+def _build(spark: SparkSession, input_dir: str) -> WarehouseBuild:
+    return WarehouseBuild(Inputs(spark, input_dir))
+
+
+# ---------------------------------------------------------------- raw layer
+
+
+def raw_meta_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace raw.meta_ads_spend with the Meta feed, stamped with one load time."""
+    return _build(spark, input_dir).relation("raw.meta_ads_spend")
+
+
+def raw_google_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace raw.google_ads_spend with the Google feed, under its own column names."""
+    return _build(spark, input_dir).relation("raw.google_ads_spend")
+
+
+def raw_customers_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace raw.customers, keeping the feed's load time parsed and moved last."""
+    return _build(spark, input_dir).relation("raw.customers")
+
+
+def channel_mapping_seed_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace the stored platform-to-channel lookup."""
+    return _build(spark, input_dir).relation("channel_mapping")
+
+
+def raw_load_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each load reports: rows and distinct ids of the spend feeds."""
+    i = Inputs(spark, input_dir)
+    return spend_checks.feed_load_profile(i.meta_raw(), i.google_raw())
+
+
+def feed_load_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows and distinct campaign or ad group ids per spend feed."""
+    return raw_load_report(spark, input_dir)
+
+
+def plan_tier_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows per extract and exact plan tier value, as reported with each customer load."""
+    return customers.plan_tier_distribution(Inputs(spark, input_dir).customers_raw())
+
+
+# ---------------------------------------------------------------- bronze and silver
+
+
+def bronze_meta_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The Meta bronze view over the stored raw table."""
+    return _build(spark, input_dir).relation("br_meta__spend")
+
+
+def bronze_google_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The Google bronze view over the stored raw table."""
+    return _build(spark, input_dir).relation("br_google__spend")
+
+
+def bronze_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The customer bronze view over the stored raw table."""
+    return _build(spark, input_dir).relation("br_app__customers")
+
+
+def stg_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace the silver staged spend: both conformed feeds stacked, every row kept."""
+    return _build(spark, input_dir).relation("stg_spend")
+
+
+def stg_customers_incremental(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Advance the silver customer table by incremental upsert over the extracts."""
+    return _build(spark, input_dir).relation("stg_customers")
+
+
+def spend_latest_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Current spend: the latest delivered row per platform, campaign and day.
+
+    Writes the current table, the conflicting keys and the rows with a null
+    key to the warehouse, and returns the current table.
+    """
+    inputs = Inputs(spark, input_dir)
+    merged = inputs.current_spend()
+    wh, run = inputs.warehouse, run_id_for(inputs.as_of)
+    wh.write(merged.conflicts, "silver", "spend_conflicts", run)
+    wh.write(merged.null_keys, "quarantine", "spend_null_keys", run)
+    return wh.write(merged.current, "silver", "spend_current", run)
+
+
+def _current(spark: SparkSession, input_dir: str) -> DataFrame:
+    return Inputs(spark, input_dir).current_spend().current
+
+
+# ---------------------------------------------------------------- history
+
+
+def snap_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Type 2 customer history replayed over every extract (stored closed and open parts)."""
+    return _build(spark, input_dir).relation("snap_customers")
+
+
+def customers_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each customer's version valid at a fixed moment of the extract period."""
+    return history.history_as_of(snap_customers(spark, input_dir), DEFAULT_AS_OF_CUSTOMERS)
+
+
+def snapshot_integrity_violations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Integrity violations of the stored customer history (none when correct)."""
+    return history.snapshot_integrity(snap_customers(spark, input_dir))
+
+
+def tier_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Plan tier moves between consecutive customer versions."""
+    return history.tier_transitions(snap_customers(spark, input_dir))
+
+
+def signup_cohort_tiers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Current customers per sign-up month and stored plan tier."""
+    return customers.signup_cohort_tiers(stg_customers_incremental(spark, input_dir))
+
+
+def customers_missing_from_latest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Customers absent from the latest extract, with the last extract holding them."""
+    return customers.missing_from_latest(Inputs(spark, input_dir).customers_raw())
+
+
+def customer_extract_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each customer extract against the previous one."""
+    return customers.extract_changes(Inputs(spark, input_dir).customers_raw())
+
+
+def duplicate_customer_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Customer ids occurring more than once in one extract."""
+    return customers.duplicate_keys(Inputs(spark, input_dir).customers_raw())
+
+
+def customers_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write customer rows breaking the customer tests (with reasons) and the clean rest."""
+    inputs = Inputs(spark, input_dir)
+    bad, clean = customers.customers_quarantine(inputs.customers_raw())
+    wh, run = inputs.warehouse, run_id_for(inputs.as_of)
+    wh.write(clean, "quarantine", "customers_clean", run)
+    return wh.write(bad, "quarantine", "customers_rejected", run)
+
+
+def approx_customers_per_tier(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimated distinct customers per extract and plan tier."""
+    return customers.approx_customers_per_tier(Inputs(spark, input_dir).customers_raw())
+
+
+# ---------------------------------------------------------------- star schema
+
+
+def dim_campaign(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace the gold campaign dimension."""
+    return _build(spark, input_dir).relation("dim_campaign")
+
+
+def fct_daily_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace the gold daily spend fact (stored by day)."""
+    return _build(spark, input_dir).relation("fct_daily_spend")
+
+
+def agg_channel_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace the gold channel-performance mart."""
+    return _build(spark, input_dir).relation("agg_channel_performance")
+
 
 def channel_performance_preview(spark: SparkSession, input_dir: str) -> DataFrame:
     """The channel mart as one lazy plan, without writing anything."""
     return Inputs(spark, input_dir).agg_channel_performance()
 
 
-def agg_channel_performance(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the channel-performance mart and overwrite the gold table."""
+def fct_daily_spend_partition_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rebuild one month of the stored fact in place, leaving other days untouched."""
+    start, end = DEFAULT_REFRESH_RANGE
+    return _build(spark, input_dir).refresh_fact_partitions(start, end)
+
+
+def spend_date_spine(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every day spanned by the spend dates of both feeds."""
+    i = Inputs(spark, input_dir)
+    return analytics.spend_date_spine(i.meta_raw(), i.google_raw())
+
+
+# ---------------------------------------------------------------- reports over current spend
+
+
+def agg_channel_performance_current(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    return marts.daily_channel_performance(i.current_spend().current, i.channel_mapping())
+
+
+def channel_weekly_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    return marts.weekly_channel_performance(i.current_spend().current, i.channel_mapping())
+
+
+def channel_monthly_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    return marts.monthly_channel_performance(i.current_spend().current, i.channel_mapping())
+
+
+def campaign_lifetime_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    return marts.campaign_lifetime(_current(spark, input_dir))
+
+
+def top_campaigns_by_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+    return marts.top_campaigns_by_spend(_current(spark, input_dir))
+
+
+def campaign_daily_change(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analytics.campaign_daily_change(_current(spark, input_dir))
+
+
+def rolling_7day_channel_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analytics.rolling_7day_channel_spend(_current(spark, input_dir))
+
+
+def campaign_spend_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analytics.campaign_spend_anomalies(_current(spark, input_dir))
+
+
+def campaign_gap_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analytics.campaign_gap_days(_current(spark, input_dir))
+
+
+def channel_zero_spend_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analytics.channel_zero_spend_days(_current(spark, input_dir))
+
+
+def approx_active_campaigns(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analytics.approx_active_campaigns(_current(spark, input_dir))
+
+
+def cpc_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analytics.cpc_percentiles(_current(spark, input_dir))
+
+
+def channel_spend_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analytics.channel_spend_forecast(_current(spark, input_dir))
+
+
+def spend_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
+    return current.restatements(Inputs(spark, input_dir).deliveries())
+
+
+# ---------------------------------------------------------------- checks
+
+
+def _sources(inputs: Inputs):
+    spend_warn, spend_error = quality.SPEND_FRESHNESS
+    cust_warn, cust_error = quality.CUSTOMER_FRESHNESS
+    parsed = customers.with_extract_time(inputs.customers_raw())
+    return [
+        (quality.FreshnessRule("meta_ads_spend", spend_warn, spend_error), inputs.meta_raw(), "extracted_at"),
+        (quality.FreshnessRule("google_ads_spend", spend_warn, spend_error), inputs.google_raw(), "extracted_at"),
+        (quality.FreshnessRule("customers", cust_warn, cust_error), parsed, "loaded_at"),
+    ]
+
+
+def source_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
+    inputs = Inputs(spark, input_dir)
+    return quality.source_freshness(_sources(inputs), inputs.as_of)
+
+
+def freshness_breach_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+    return quality.breach_periods(_sources(Inputs(spark, input_dir)))
+
+
+def freshness_refresh_decision(spark: SparkSession, input_dir: str, level: str = "error") -> DataFrame:
+    """Decide from freshness whether to refresh; run the daily refresh or record a skip."""
     inputs = Inputs(spark, input_dir)
-    mart = inputs.agg_channel_performance()
-    return inputs.warehouse.write(mart, "gold", "agg_channel_performance", run_id_for(inputs.as_of))
+    decision = quality.refresh_decision(quality.source_freshness(_sources(inputs), inputs.as_of), level)
+    row = decision.first()
+    wh = inputs.warehouse
+    if row.needs_refresh:
+        WarehouseBuild(inputs).refresh()
+        reason = f"{row.stale_sources} source(s) at or above {level}: refresh started"
+    else:
+        reason = f"no source at or above {level}: refresh skipped"
+    log = decision.select(F.lit(inputs.as_of).alias("as_of"), F.lit(level).alias("level"), "*", F.lit(reason).alias("reason"))
+    wh.append_rows(log, "ops", "refresh_decisions")
+    return spark.createDataFrame([(row.needs_refresh, row.stale_sources)], "needs_refresh boolean, stale_sources bigint")
+
+
+def daily_warehouse_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load, build and test every relation; skip dependants of failed tests."""
+    return _build(spark, input_dir).refresh()
+
+
+def warehouse_refresh_restart(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Finish a refresh that stopped part-way; committed relations are reused."""
+    return _build(spark, input_dir).refresh()
+
+
+def data_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The warehouse's 36 data tests over every relation."""
+    return _build(spark, input_dir).quality_report()
+
+
+def feed_schema_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    parts = [
+        quality.schema_report(spark, "meta", i.meta_raw(), schemas.META),
+        quality.schema_report(spark, "google", i.google_raw(), schemas.GOOGLE),
+        quality.schema_report(spark, "customers", i.customers_raw(), schemas.CUSTOMERS),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def cast_violations(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    return spend_checks.cast_violations(i.meta_raw(), i.google_raw(), i.customers_raw())
+
+
+def spend_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write raw spend rows breaking the spend tests (with reasons) and the clean rest."""
+    inputs = Inputs(spark, input_dir)
+    bad, clean = spend_checks.spend_quarantine(inputs.meta_raw(), inputs.google_raw())
+    wh, run = inputs.warehouse, run_id_for(inputs.as_of)
+    wh.write(clean, "quarantine", "spend_clean", run)
+    return wh.write(bad, "quarantine", "spend_rejected", run)
+
+
+def raw_exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    return spend_checks.raw_exact_duplicates(i.meta_raw(), i.google_raw())
+
+
+def late_spend_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    return spend_checks.late_spend_rows(i.meta_raw(), i.google_raw(), quality.SPEND_FRESHNESS[1])
+
+
+def null_key_spend_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    return spend_checks.null_key_spend_rows(i.meta_raw(), i.google_raw())
+
+
+def cross_platform_id_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    return spend_checks.cross_platform_id_collisions(i.meta_raw(), i.google_raw())
+
+
+def campaign_renames(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spend_checks.campaign_renames(Inputs(spark, input_dir).stg_spend())
+
+
+def duplicate_spend_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spend_checks.duplicate_spend_keys(Inputs(spark, input_dir).fct_daily_spend())
+
+
+def negative_spend_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spend_checks.negative_spend_facts(Inputs(spark, input_dir).fct_daily_spend())
+
+
+def orphan_spend_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    stg = i.stg_spend()
+    return spend_checks.orphan_spend_facts(star.fct_daily_spend(stg), i.dim_date(), star.dim_campaign(stg))
+
+
+def invalid_accepted_values(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    stg_customers = history.incremental_upsert(None, i.bronze_customers().drop("_bronze_loaded_at"))
+    return spend_checks.invalid_accepted_values(i.stg_spend(), stg_customers)
+
+
+def spend_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = Inputs(spark, input_dir)
+    stg = i.stg_spend()
+    return spend_checks.spend_reconciliation(spark, stg, star.fct_daily_spend(stg), i.current_spend().current, i.agg_channel_performance())
+
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _feed_paths(input_dir: str):
+    return table_path(input_dir, META_FEED), table_path(input_dir, GOOGLE_FEED), table_path(input_dir, CUSTOMER_FEED)
+
+
+def stream_spend_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stream both spend feeds into the silver spend table, exactly once."""
+    meta, google, _ = _feed_paths(input_dir)
+    return spend_stream.ingest_spend(spark, meta, google, Inputs(spark, input_dir).warehouse)
+
+
+def stream_spend_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stream both spend feeds into the current spend table by key."""
+    meta, google, _ = _feed_paths(input_dir)
+    return spend_stream.upsert_current_spend(spark, meta, google, Inputs(spark, input_dir).warehouse).current()
+
+
+def stream_channel_daily_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Running daily totals per platform over streamed current spend."""
+    meta, google, _ = _feed_paths(input_dir)
+    return spend_stream.maintain_daily_totals(spark, meta, google, Inputs(spark, input_dir).warehouse)
+
+
+def stream_customer_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stream customer extracts into the type 2 history, once per extract."""
+    _, _, customers_path = _feed_paths(input_dir)
+    return customer_stream.apply_customer_extracts(spark, customers_path, Inputs(spark, input_dir).warehouse)
