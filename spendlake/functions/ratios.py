@@ -56,11 +56,35 @@ def exact_ratio(
     return F.when(d > 0, value).otherwise(zero)
 
 
+def _long_ratio(n_int: Column, d_int: Column, shift: int, scale: int, precision: int) -> Column:
+    """Same rounding as :func:`exact_ratio` in 64-bit integers, for bounded inputs.
+
+    Used for row-level ratios, whose numerator and denominator are 32-bit
+    counters or cents of a ``decimal(12,2)``, so ``2*|n|*10^shift + d`` stays far
+    below 2^63 and no wide decimal arithmetic is needed on the hot path.
+    """
+    units = F.call_function("div", F.abs(n_int) * F.lit(2 * 10**shift) + d_int, d_int * F.lit(2))
+    signed = F.when(n_int < 0, -units).otherwise(units)
+    value = (signed.cast(f"decimal({precision},0)") / F.lit(10**scale)).cast(f"decimal({precision},{scale})")
+    return F.when(d_int > 0, value).otherwise(F.lit(0).cast(f"decimal({precision},{scale})"))
+
+
 def row_ctr(clicks: str | Column, impressions: str | Column) -> Column:
-    """Click-through rate as a fraction, ``decimal(10,6)``."""
-    return exact_ratio(clicks, impressions, scale=6, precision=10)
+    """Click-through rate of one row (32-bit counters) as a fraction, ``decimal(10,6)``."""
+    return _long_ratio(_col(clicks).cast("long"), _col(impressions).cast("long"), shift=6, scale=6, precision=10)
 
 
 def row_cpc(spend_usd: str | Column, clicks: str | Column) -> Column:
-    """Cost per click in dollars, ``decimal(10,4)``; spend carries two decimals."""
+    """Cost per click of one row in dollars, ``decimal(10,4)``, from ``decimal(12,2)`` spend."""
+    cents = (_col(spend_usd).cast("decimal(14,2)") * F.lit(100)).cast("long")
+    return _long_ratio(cents, _col(clicks).cast("long"), shift=2, scale=4, precision=10)
+
+
+def sum_ctr(clicks: str | Column, impressions: str | Column) -> Column:
+    """Click-through rate of summed counters (any size), ``decimal(10,6)``."""
+    return exact_ratio(clicks, impressions, scale=6, precision=10)
+
+
+def sum_cpc(spend_usd: str | Column, clicks: str | Column) -> Column:
+    """Cost per click of summed spend and clicks, ``decimal(10,4)``."""
     return exact_ratio(spend_usd, clicks, scale=4, precision=10, num_scale=2)

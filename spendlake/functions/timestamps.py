@@ -47,11 +47,17 @@ def parse_iso_timestamp(c: str | Column, strict: bool = True) -> Column:
     return F.when(well_formed, F.try_to_timestamp(body, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz"))
 
 
-def micros_since_epoch(c: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, for ordering and arithmetic."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
+def since_epoch(c: str | Column) -> Column:
+    """Time since 1970-01-01 of a ``timestamp_ntz`` as a day-time interval.
+
+    Subtracting two zone-less timestamps involves no time zone, so the result
+    orders exactly like the wall-clock values and can be negated; casting to a
+    zoned timestamp instead would depend on the session zone and its daylight
+    saving gaps.
+    """
+    return _col(c) - F.lit(_EPOCH).cast("timestamp_ntz")
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds from ``start`` to ``end`` (both ``timestamp_ntz``), truncated."""
+    return (_col(end) - _col(start)).cast("interval second").cast("bigint")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.functions.ratios import row_cpc, row_ctr
+from spendlake.functions.ratios import sum_cpc, sum_ctr
 
 CAMPAIGN = ["platform", "campaign_id"]
 
@@ -119,7 +119,7 @@ def rolling_7day_channel_spend(current: DataFrame, days: int = 7) -> DataFrame:
         F.coalesce(F.sum("clicks").over(trailing), F.lit(0)).cast("bigint").alias("clicks_7d"),
         F.coalesce(F.sum("delta").over(running), F.lit(0)).cast("bigint").alias("active_campaigns_7d"),
     )
-    return rolled.select("*", row_ctr("clicks_7d", "impressions_7d").alias("ctr_7d"), row_cpc("spend_7d", "clicks_7d").alias("cpc_7d"))
+    return rolled.select("*", sum_ctr("clicks_7d", "impressions_7d").alias("ctr_7d"), sum_cpc("spend_7d", "clicks_7d").alias("cpc_7d"))
 
 
 def approx_active_campaigns(current: DataFrame, lg_config_k: int = 14) -> DataFrame:

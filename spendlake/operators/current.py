@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.timestamps import micros_since_epoch
+from spendlake.functions.timestamps import since_epoch
 
 DELIVERY_KEY = ["platform", "campaign_id", "spend_date"]
 DELIVERY_VALUES = ["campaign_name", "impressions", "clicks", "spend_usd"]
@@ -47,7 +47,7 @@ def _key_not_null(key: list[str]) -> Column:
 
 def newest_delivery_bounds(rows: DataFrame, key=DELIVERY_KEY, values=DELIVERY_VALUES, order: str = "extracted_at") -> DataFrame:
     """Per key: newest delivery time and the least and greatest row delivered then."""
-    newest_first = (-micros_since_epoch(order)).alias("_neg_t")
+    newest_first = (-since_epoch(order)).alias("_neg_t")
     return rows.groupBy(*key).agg(
         F.max(F.struct(F.col(order).alias("_t"), *[F.col(v) for v in values])).alias("hi"),
         F.min(F.struct(newest_first, *[F.col(v) for v in values])).alias("lo"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,6 +129,9 @@ def scd2_merge(
     per_extract = rows.groupBy(key, ts_col).agg(
         F.min(values).alias("lo"), F.max(values).alias("hi"), F.count("*").alias("n_rows")
     )
+    # Both the versions and the conflicts derive from this aggregate; keep it
+    # for the second use (lost blocks are recomputed from lineage).
+    per_extract = per_extract.persist(StorageLevel.MEMORY_AND_DISK)
     consistent = F.col("lo").eqNullSafe(F.col("hi"))
     conflicts = per_extract.where(~consistent).select(key, F.col(ts_col).alias("loaded_at"), F.col("n_rows").cast("bigint"))
     arriving = per_extract.where(consistent).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.calendar import calendar_columns, date_spine
 from spendlake.functions.keys import surrogate_key
-from spendlake.functions.ratios import row_cpc, row_ctr
+from spendlake.functions.ratios import row_cpc, row_ctr, sum_cpc, sum_ctr
 
 CALENDAR_START = "2024-01-01"
 CALENDAR_END = "2026-12-31"
@@ -95,7 +95,7 @@ def fct_daily_spend(stg_spend: DataFrame) -> DataFrame:
 
 def ratio_columns(clicks: str, impressions: str, spend: str, ctr_name: str = "ctr", cpc_name: str = "cpc_usd"):
     """CTR and CPC recomputed from summed measures, never averaged from row ratios."""
-    return [row_ctr(clicks, impressions).alias(ctr_name), row_cpc(spend, clicks).alias(cpc_name)]
+    return [sum_ctr(clicks, impressions).alias(ctr_name), sum_cpc(spend, clicks).alias(cpc_name)]
 
 
 def join_fact_date(fact: DataFrame, dates: DataFrame) -> DataFrame:

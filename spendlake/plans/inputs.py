@@ -26,19 +26,25 @@ class Inputs:
     folder: str
     as_of: str = DEFAULT_AS_OF
     _warehouse: Warehouse | None = field(default=None, repr=False)
+    _tables: dict = field(default_factory=dict, repr=False)
 
     # feeds -----------------------------------------------------------------
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.folder, name)
+        return self._tables[name]
+
     def meta_raw(self) -> DataFrame:
-        return read_table(self.spark, self.folder, META_FEED)
+        return self._table(META_FEED)
 
     def google_raw(self) -> DataFrame:
-        return read_table(self.spark, self.folder, GOOGLE_FEED)
+        return self._table(GOOGLE_FEED)
 
     def customers_raw(self) -> DataFrame:
-        return read_table(self.spark, self.folder, CUSTOMER_FEED)
+        return self._table(CUSTOMER_FEED)
 
     def channel_mapping(self) -> DataFrame:
-        return read_table(self.spark, self.folder, CHANNEL_LOOKUP).select("platform", "channel_name", "channel_group")
+        return self._table(CHANNEL_LOOKUP).select("platform", "channel_name", "channel_group")
 
     @property
     def warehouse(self) -> Warehouse:

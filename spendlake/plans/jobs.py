@@ -101,15 +101,16 @@ def stg_customers_incremental(spark: SparkSession, input_dir: str) -> DataFrame:
 def spend_latest_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Current spend: the latest delivered row per platform, campaign and day.
 
-    Writes the current table, the conflicting keys and the rows with a null
-    key to the warehouse, and returns the current table.
+    The merge state (current rows plus the rows of conflicting keys, flagged)
+    is computed once and stored; the current table and the conflicting keys
+    are filters of it.  Rows with a null key are written to the quarantine.
     """
     inputs = Inputs(spark, input_dir)
-    merged = inputs.current_spend()
     wh, run = inputs.warehouse, run_id_for(inputs.as_of)
-    wh.write(merged.conflicts, "silver", "spend_conflicts", run)
-    wh.write(merged.null_keys, "quarantine", "spend_null_keys", run)
-    return wh.write(merged.current, "silver", "spend_current", run)
+    deliveries = inputs.deliveries()
+    wh.write(deliveries.where(F.col("campaign_id").isNull() | F.col("spend_date").isNull()), "quarantine", "spend_null_keys", run)
+    stored = wh.write(current.delivery_frontier(deliveries), "silver", "spend_current", run)
+    return current.current_from_frontier(stored).current
 
 
 def _current(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ class Relation:
     layer: str | None  # None: a view, not stored
     table: str | None = None
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
 
 RELATIONS = [
@@ -50,7 +51,7 @@ RELATIONS = [
     Relation("snap_customers", ("raw.customers",), "snapshots", "snap_customers"),
     Relation("dim_date", (), "gold", "dim_date"),
     Relation("dim_campaign", ("stg_spend",), "gold", "dim_campaign"),
-    Relation("fct_daily_spend", ("stg_spend",), "gold", "fct_daily_spend", ("date_key",)),
+    Relation("fct_daily_spend", ("stg_spend",), "gold", "fct_daily_spend", ("date_key",), ("spend_key",)),
     Relation(
         "agg_channel_performance",
         ("fct_daily_spend", "dim_campaign", "dim_date", "channel_mapping"),
@@ -151,7 +152,7 @@ class WarehouseBuild:
         elif self.wh.is_committed(rel.layer, rel.table, self.run_id):
             df = self.wh.read(rel.layer, rel.table, self.run_id, columns=self._columns(name))
         else:
-            df = self.wh.write(self._compute(name), rel.layer, rel.table, self.run_id, rel.partition_by)
+            df = self.wh.write(self._compute(name), rel.layer, rel.table, self.run_id, rel.partition_by, rel.cluster_by)
         self._built[name] = df
         return df
 
@@ -159,23 +160,30 @@ class WarehouseBuild:
         return star.FACT_COLUMNS if name == "fct_daily_spend" else None
 
     def _snapshot(self) -> DataFrame:
-        """Type 2 history: closed versions per run (append-only) plus the open versions."""
+        """Type 2 history, stored per run: versions closed by the run plus all open versions.
+
+        Each run writes one folder partitioned by ``is_open``.  The history is
+        the closed part of every committed run up to this one and the open
+        part of this run, so closed versions are written once and never again.
+        """
         wh, run = self.wh, self.run_id
-        if not wh.is_committed("snapshots", "snap_customers_open", run):
-            previous = wh.latest_run("snapshots", "snap_customers_open", before=run)
-            open_prev = wh.read("snapshots", "snap_customers_open", previous) if previous else None
+        if not wh.is_committed("snapshots", "snap_customers", run):
+            previous = wh.latest_run("snapshots", "snap_customers", before=run)
+            open_prev = None
+            if previous:
+                open_prev = wh.read("snapshots", "snap_customers", previous).where("is_open").drop("is_open")
             mark = history.high_water_mark(open_prev, "valid_from")
             result = history.scd2_merge(open_prev, self.relation("raw.customers"), applied_mark=mark)
             result.conflicts.write.mode("overwrite").parquet(wh.version_path("quarantine", "snap_customers_conflicts", run))
-            wh.write(result.closed.select(*history.HISTORY_COLUMNS), "snapshots", "snap_customers_closed", run)
-            wh.write(result.open.select(*history.HISTORY_COLUMNS), "snapshots", "snap_customers_open", run)
+            versions = result.closed.unionByName(result.open).withColumn("is_open", F.col("valid_to").isNull())
+            wh.write(versions.select(*history.HISTORY_COLUMNS, "is_open"), "snapshots", "snap_customers", run, ("is_open",))
         return self.snapshot_history()
 
     def snapshot_history(self) -> DataFrame:
-        runs = [r for r in self.wh.committed_runs("snapshots", "snap_customers_closed") if r <= self.run_id]
-        open_now = self.wh.read("snapshots", "snap_customers_open", self.run_id)
-        closed = self.spark.read.parquet(self.wh.location("snapshots", "snap_customers_closed")).where(F.col("run").isin(runs)).drop("run")
-        return closed.select(*history.HISTORY_COLUMNS).unionByName(open_now.select(*history.HISTORY_COLUMNS))
+        runs = [r for r in self.wh.committed_runs("snapshots", "snap_customers") if r <= self.run_id]
+        stored = self.spark.read.parquet(self.wh.location("snapshots", "snap_customers"))
+        kept = stored.where(F.col("run").isin(runs) & (~F.col("is_open") | (F.col("run") == self.run_id)))
+        return kept.select(*history.HISTORY_COLUMNS)
 
     # -- testing ----------------------------------------------------------------
     def checks_for(self, name: str) -> list[Check]:
@@ -234,7 +242,7 @@ class WarehouseBuild:
         fact_run = self.wh.latest_run("gold", "fct_daily_spend")
         lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
         staged = self.relation("stg_spend").where(F.col("spend_date").between(lo, hi))
-        rows = star.fct_daily_spend(staged)
+        rows = star.fct_daily_spend(staged).repartition("date_key")
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -40,6 +40,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._runs: dict[tuple[str, str], list[str]] = {}
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, input_dir: str) -> "Warehouse":
@@ -53,12 +54,18 @@ class Warehouse:
         return f"{self.location(layer, name)}/run={run_id}"
 
     def committed_runs(self, layer: str, name: str) -> list[str]:
-        """Committed run ids of a table, oldest first (one tiny row each)."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.location(layer, name)}/_commits")
-            return sorted(r.run_id for r in log.distinct().collect())
-        except AnalysisException:
-            return []
+        """Committed run ids of a table, oldest first (one tiny row each).
+
+        Read once per table and instance, then kept up to date by
+        :meth:`commit`; a single writer is assumed.
+        """
+        if (layer, name) not in self._runs:
+            try:
+                log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.location(layer, name)}/_commits")
+                self._runs[(layer, name)] = sorted({r.run_id for r in log.collect()})
+            except AnalysisException:
+                self._runs[(layer, name)] = []
+        return list(self._runs[(layer, name)])
 
     def latest_run(self, layer: str, name: str, at_or_before: str | None = None, before: str | None = None):
         runs = self.committed_runs(layer, name)
@@ -73,12 +80,10 @@ class Warehouse:
 
     def commit(self, layer: str, name: str, run_id: str) -> None:
         """Record ``run_id`` as the newest complete version of the table."""
-        (
-            self.spark.createDataFrame([(run_id,)], _COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(f"{self.location(layer, name)}/_commits")
-        )
+        marker = self.spark.range(1).select(F.lit(run_id).alias("run_id"))
+        marker.write.mode("append").parquet(f"{self.location(layer, name)}/_commits")
+        runs = set(self.committed_runs(layer, name)) | {run_id}
+        self._runs[(layer, name)] = sorted(runs)
 
     def write(
         self,
@@ -87,9 +92,23 @@ class Warehouse:
         name: str,
         run_id: str,
         partition_by: tuple[str, ...] = (),
+        cluster_by: tuple[str, ...] = (),
+        buckets: int = 1,
     ) -> DataFrame:
-        """Write ``df`` as version ``run_id`` of ``layer.name``, commit it, and return the stored table."""
+        """Write ``df`` as version ``run_id`` of ``layer.name``, commit it, and return the stored table.
+
+        With ``partition_by`` the rows are first hash-partitioned on the
+        partition columns and a bucket of ``cluster_by`` (``buckets`` buckets per
+        partition value): each folder then gets ``buckets`` files, and a
+        partition value with many rows is spread over that many tasks.  Unlike
+        range partitioning this needs no sampling pass over the input.
+        """
         columns = df.columns
+        if partition_by:
+            keys = [F.col(c) for c in partition_by]
+            if cluster_by and buckets > 1:
+                keys.append(F.pmod(F.xxhash64(*cluster_by), F.lit(buckets)))
+            df = df.repartition(*keys)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

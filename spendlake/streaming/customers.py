@@ -19,33 +19,36 @@ from spendlake.operators.history import HISTORY_COLUMNS, high_water_mark, scd2_m
 from spendlake.sources.feeds import stream_source_path
 from spendlake.sources.storage import Warehouse
 
-OPEN, CLOSED = "snap_customers_open_stream", "snap_customers_closed_stream"
+TABLE = "snap_customers_stream"
 
 
 class CustomerHistoryStore:
+    """History stored per micro-batch: versions it closed plus all open versions (``is_open``)."""
+
     def __init__(self, spark: SparkSession, wh: Warehouse):
         self.spark = spark
         self.wh = wh
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run = f"b{batch_id:012d}"
-        if self.wh.is_committed("snapshots", OPEN, run):
+        if self.wh.is_committed("snapshots", TABLE, run):
             return
-        previous = self.wh.latest_run("snapshots", OPEN, before=run)
-        open_prev = self.wh.read("snapshots", OPEN, previous) if previous else None
+        previous = self.wh.latest_run("snapshots", TABLE, before=run)
+        open_prev = self.wh.read("snapshots", TABLE, previous).where("is_open").drop("is_open") if previous else None
         mark = high_water_mark(open_prev, "valid_from")
         result = scd2_merge(open_prev, move_load_time_last(batch), applied_mark=mark)
         result.conflicts.write.mode("overwrite").parquet(self.wh.version_path("quarantine", "snap_customers_conflicts_stream", run))
-        self.wh.write(result.closed.select(*HISTORY_COLUMNS), "snapshots", CLOSED, run)
-        self.wh.write(result.open.select(*HISTORY_COLUMNS), "snapshots", OPEN, run)
+        versions = result.closed.unionByName(result.open).withColumn("is_open", F.col("valid_to").isNull())
+        self.wh.write(versions.select(*HISTORY_COLUMNS, "is_open"), "snapshots", TABLE, run, ("is_open",))
 
     def history(self) -> DataFrame:
-        latest = self.wh.latest_run("snapshots", OPEN)
+        latest = self.wh.latest_run("snapshots", TABLE)
         if latest is None:
             raise FileNotFoundError("no customer history applied yet")
-        runs = [r for r in self.wh.committed_runs("snapshots", CLOSED) if r <= latest]
-        closed = self.spark.read.parquet(self.wh.location("snapshots", CLOSED)).where(F.col("run").isin(runs)).drop("run")
-        return closed.select(*HISTORY_COLUMNS).unionByName(self.wh.read("snapshots", OPEN, latest).select(*HISTORY_COLUMNS))
+        runs = self.wh.committed_runs("snapshots", TABLE)
+        stored = self.spark.read.parquet(self.wh.location("snapshots", TABLE))
+        kept = stored.where(F.col("run").isin(runs) & (~F.col("is_open") | (F.col("run") == latest)))
+        return kept.select(*HISTORY_COLUMNS)
 
 
 def apply_customer_extracts(spark: SparkSession, customers_path: str, wh: Warehouse) -> DataFrame:

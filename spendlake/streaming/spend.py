@@ -94,11 +94,13 @@ class SpendStateStore:
             return
         rows = keyed.select(*CURRENT_COLUMNS)
         stored = self.read()
+        merged = delivery_frontier(rows)
         if stored is not None:
             touched = stored.where(F.col("spend_date").isin(days)).select(*CURRENT_COLUMNS)
-            rows = touched.unionByName(rows)
-        checkpoint_dir(self.spark)
-        merged = delivery_frontier(rows).checkpoint()
+            # The merge reads the partitions it is about to replace: cut the
+            # lineage with a reliable checkpoint before overwriting them.
+            checkpoint_dir(self.spark)
+            merged = delivery_frontier(touched.unionByName(rows)).checkpoint()
         self._write_days(merged, self.path)
         if with_totals:
             self._write_days(daily_totals_from_frontier(merged), self.totals_path)
