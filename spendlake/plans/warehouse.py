@@ -162,7 +162,7 @@ class WarehouseBuild:
     def _snapshot(self) -> DataFrame:
         """Type 2 history, stored per run: versions closed by the run plus all open versions.
 
-        Each run writes one folder partitioned by ``is_open``.  The history is
+        Each run writes one folder partitioned by ``state`` (open or closed).  The history is
         the closed part of every committed run up to this one and the open
         part of this run, so closed versions are written once and never again.
         """
@@ -171,18 +171,18 @@ class WarehouseBuild:
             previous = wh.latest_run("snapshots", "snap_customers", before=run)
             open_prev = None
             if previous:
-                open_prev = wh.read("snapshots", "snap_customers", previous).where("is_open").drop("is_open")
+                open_prev = wh.read("snapshots", "snap_customers", previous).where(F.col("state") == "open").drop("state")
             mark = history.high_water_mark(open_prev, "valid_from")
             result = history.scd2_merge(open_prev, self.relation("raw.customers"), applied_mark=mark)
             result.conflicts.write.mode("overwrite").parquet(wh.version_path("quarantine", "snap_customers_conflicts", run))
-            versions = result.closed.unionByName(result.open).withColumn("is_open", F.col("valid_to").isNull())
-            wh.write(versions.select(*history.HISTORY_COLUMNS, "is_open"), "snapshots", "snap_customers", run, ("is_open",))
+            versions = result.closed.unionByName(result.open).withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
+            wh.write(versions.select(*history.HISTORY_COLUMNS, "state"), "snapshots", "snap_customers", run, ("state",))
         return self.snapshot_history()
 
     def snapshot_history(self) -> DataFrame:
         runs = [r for r in self.wh.committed_runs("snapshots", "snap_customers") if r <= self.run_id]
         stored = self.spark.read.parquet(self.wh.location("snapshots", "snap_customers"))
-        kept = stored.where(F.col("run").isin(runs) & (~F.col("is_open") | (F.col("run") == self.run_id)))
+        kept = stored.where(F.col("run").isin(runs) & ((F.col("state") == "closed") | (F.col("run") == self.run_id)))
         return kept.select(*history.HISTORY_COLUMNS)
 
     # -- testing ----------------------------------------------------------------

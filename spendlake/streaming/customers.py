@@ -23,7 +23,7 @@ TABLE = "snap_customers_stream"
 
 
 class CustomerHistoryStore:
-    """History stored per micro-batch: versions it closed plus all open versions (``is_open``)."""
+    """History stored per micro-batch: versions it closed plus all open versions (``state``)."""
 
     def __init__(self, spark: SparkSession, wh: Warehouse):
         self.spark = spark
@@ -34,12 +34,12 @@ class CustomerHistoryStore:
         if self.wh.is_committed("snapshots", TABLE, run):
             return
         previous = self.wh.latest_run("snapshots", TABLE, before=run)
-        open_prev = self.wh.read("snapshots", TABLE, previous).where("is_open").drop("is_open") if previous else None
+        open_prev = self.wh.read("snapshots", TABLE, previous).where(F.col("state") == "open").drop("state") if previous else None
         mark = high_water_mark(open_prev, "valid_from")
         result = scd2_merge(open_prev, move_load_time_last(batch), applied_mark=mark)
         result.conflicts.write.mode("overwrite").parquet(self.wh.version_path("quarantine", "snap_customers_conflicts_stream", run))
-        versions = result.closed.unionByName(result.open).withColumn("is_open", F.col("valid_to").isNull())
-        self.wh.write(versions.select(*HISTORY_COLUMNS, "is_open"), "snapshots", TABLE, run, ("is_open",))
+        versions = result.closed.unionByName(result.open).withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
+        self.wh.write(versions.select(*HISTORY_COLUMNS, "state"), "snapshots", TABLE, run, ("state",))
 
     def history(self) -> DataFrame:
         latest = self.wh.latest_run("snapshots", TABLE)
@@ -47,14 +47,17 @@ class CustomerHistoryStore:
             raise FileNotFoundError("no customer history applied yet")
         runs = self.wh.committed_runs("snapshots", TABLE)
         stored = self.spark.read.parquet(self.wh.location("snapshots", TABLE))
-        kept = stored.where(F.col("run").isin(runs) & (~F.col("is_open") | (F.col("run") == latest)))
+        kept = stored.where(F.col("run").isin(runs) & ((F.col("state") == "closed") | (F.col("run") == latest)))
         return kept.select(*HISTORY_COLUMNS)
 
 
-def apply_customer_extracts(spark: SparkSession, customers_path: str, wh: Warehouse) -> DataFrame:
+def apply_customer_extracts(spark: SparkSession, customers_path: str, wh: Warehouse, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply every landed customer extract to the streamed history, then return it."""
     store = CustomerHistoryStore(spark, wh)
-    stream = spark.readStream.schema(spark.read.parquet(customers_path).schema).parquet(stream_source_path(customers_path))
+    reader = spark.readStream.schema(spark.read.parquet(customers_path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(stream_source_path(customers_path))
     query = (
         stream.writeStream.foreachBatch(store.apply)
         .option("checkpointLocation", wh.location("_streams", "customer_history"))

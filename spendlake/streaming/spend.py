@@ -51,10 +51,10 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def ingest_spend(spark: SparkSession, meta_path: str, google_path: str, wh: Warehouse) -> DataFrame:
+def ingest_spend(spark: SparkSession, meta_path: str, google_path: str, wh: Warehouse, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every delivered row, conformed, to the streamed silver spend table."""
     sink = wh.location("silver", "stg_spend_stream")
-    stream = delivery_stream(spark, meta_path, google_path).select(*SPEND_COLUMNS)
+    stream = delivery_stream(spark, meta_path, google_path, max_files_per_trigger).select(*SPEND_COLUMNS)
     query = (
         stream.writeStream.format("parquet")
         .option("path", sink)
@@ -74,8 +74,8 @@ class SpendStateStore:
         self.spark = spark
         self.wh = wh
         self.path = wh.location("silver", name)
-        self.totals_path = wh.location("gold", "spend_daily_totals_stream")
-        self.null_keys_path = wh.location("quarantine", "spend_null_keys_stream")
+        self.totals_path = wh.location("gold", f"{name}_daily_totals")
+        self.null_keys_path = wh.location("quarantine", f"{name}_null_keys")
 
     def read(self) -> DataFrame | None:
         try:
@@ -142,11 +142,17 @@ def daily_totals_from_frontier(frontier: DataFrame) -> DataFrame:
 
 
 def upsert_current_spend(
-    spark: SparkSession, meta_path: str, google_path: str, wh: Warehouse, with_totals: bool = False, checkpoint_name: str = "spend_upsert"
+    spark: SparkSession,
+    meta_path: str,
+    google_path: str,
+    wh: Warehouse,
+    with_totals: bool = False,
+    checkpoint_name: str = "spend_upsert",
+    max_files_per_trigger: int | None = None,
 ) -> SpendStateStore:
     """Merge the delivery stream into the current spend state until caught up."""
-    store = SpendStateStore(spark, wh)
-    stream = delivery_stream(spark, meta_path, google_path)
+    store = SpendStateStore(spark, wh, "spend_frontier_" + checkpoint_name)
+    stream = delivery_stream(spark, meta_path, google_path, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: store.merge(df, batch_id, with_totals))
         .option("checkpointLocation", wh.location("_streams", checkpoint_name))
@@ -157,7 +163,9 @@ def upsert_current_spend(
     return store
 
 
-def maintain_daily_totals(spark: SparkSession, meta_path: str, google_path: str, wh: Warehouse) -> DataFrame:
+def maintain_daily_totals(spark: SparkSession, meta_path: str, google_path: str, wh: Warehouse, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running daily totals per platform; restated rows replace their earlier values."""
-    store = upsert_current_spend(spark, meta_path, google_path, wh, with_totals=True, checkpoint_name="spend_daily_totals")
+    store = upsert_current_spend(
+        spark, meta_path, google_path, wh, with_totals=True, checkpoint_name="spend_daily_totals", max_files_per_trigger=max_files_per_trigger
+    )
     return store.totals()
