@@ -98,6 +98,16 @@ def ratio_columns(clicks: str, impressions: str, spend: str, ctr_name: str = "ct
     return [sum_ctr(clicks, impressions).alias(ctr_name), sum_cpc(spend, clicks).alias(cpc_name)]
 
 
+def join_fact_campaign(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Inner join on ``campaign_key``; each fact row meets every dimension row of its key.
+
+    The platform comes from the dimension.  No broadcast hint: the dimension
+    grows with the number of campaigns, so adaptive execution decides from its
+    measured size.
+    """
+    return fact.drop("platform").join(campaigns.select("campaign_key", "platform", "campaign_id", "campaign_name"), "campaign_key", "inner")
+
+
 def join_fact_date(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Inner join on ``date_key``; facts outside the calendar drop out.
 

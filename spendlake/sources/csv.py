@@ -3,7 +3,8 @@
 Both readers accept RFC 4180 style files: comma separated, fields quoted with
 doubled inner quotes when they hold a comma, quote or line break, and null as
 an empty unquoted field.  Reads fail fast on malformed records; a missing path
-is an error, never an empty result.
+is an error, never an empty result.  Text is kept exactly, including
+leading and trailing spaces.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ def _reader(spark: SparkSession, null_value: str):
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
     )

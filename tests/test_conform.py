@@ -70,13 +70,15 @@ def test_csv_inferred_reads_quotes_and_types(spark, tmp_path):
         folder / "part-0.csv",
         'date,campaign_id,campaign_name,impressions,clicks,spend_cents,account_id,extracted_at\n'
         '2024-01-01,120000000001,"Brand, ""Q1"" 🚀",100,5,250,act_1,2024-01-02T06:47:00\n'
-        '2024-01-02,120000000002,"two\nlines",,3,-40,act_2,2024-01-03T06:47:00\n',
+        '2024-01-02,120000000002,"two\nlines",,3,-40,act_2,2024-01-03T06:47:00\n'
+        '2024-01-03,120000000003,"  padded  ",1,0,0,act_3,2024-01-04T06:47:00\n',
     )
     df = csv_scan_inferred(spark, str(folder))
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["date", "bigint", "string", "bigint", "bigint", "bigint", "string", "timestamp_ntz"]
     rows = sorted(df.collect(), key=lambda r: r.date)
     assert rows[0].campaign_name == 'Brand, "Q1" 🚀' and rows[0].campaign_id == 120000000001
     assert rows[1].campaign_name == "two\nlines" and rows[1].impressions is None
+    assert rows[2].campaign_name == "  padded  "
     assert rows[0].extracted_at == dt.datetime(2024, 1, 2, 6, 47)
 
 
