@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.operators import conform, history, star
-from spendlake.operators.customers import VALID_TIERS
+from spendlake.operators.customers import VALID_TIERS, value_distribution
 from spendlake.operators.quality import Check, evaluate_checks
 from spendlake.plans.inputs import Inputs
-from spendlake.sources.storage import run_id_for
+from spendlake.sources.storage import rebalance, run_id_for
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,6 @@ class Relation:
     layer: str | None  # None: a view, not stored
     table: str | None = None
     partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
 
 
 RELATIONS = [
@@ -51,7 +50,7 @@ RELATIONS = [
     Relation("snap_customers", ("raw.customers",), "snapshots", "snap_customers"),
     Relation("dim_date", (), "gold", "dim_date"),
     Relation("dim_campaign", ("stg_spend",), "gold", "dim_campaign"),
-    Relation("fct_daily_spend", ("stg_spend",), "gold", "fct_daily_spend", ("date_key",), ("spend_key",)),
+    Relation("fct_daily_spend", ("stg_spend",), "gold", "fct_daily_spend", ("date_key",)),
     Relation(
         "agg_channel_performance",
         ("fct_daily_spend", "dim_campaign", "dim_date", "channel_mapping"),
@@ -61,6 +60,9 @@ RELATIONS = [
 ]
 RELATION_BY_NAME = {r.name: r for r in RELATIONS}
 
+# Id column whose distinct values each spend load reports.
+LOAD_KEYS = {"raw.meta_ads_spend": "campaign_id", "raw.google_ads_spend": "ad_group_id"}
+
 
 def _not_null(table: str, *cols: str) -> list[Check]:
     return [Check(table, c, "not_null") for c in cols]
@@ -152,10 +154,26 @@ class WarehouseBuild:
         elif self.wh.is_committed(rel.layer, rel.table, self.run_id):
             df = self.wh.read(rel.layer, rel.table, self.run_id, columns=self._columns(name))
         else:
-            df = self.wh.write(self._compute(name), rel.layer, rel.table, self.run_id, rel.partition_by, rel.cluster_by)
+            df = self.wh.write(self._compute(name), rel.layer, rel.table, self.run_id, rel.partition_by)
+            self._report_load(name, df)
         self._built[name] = df
         return df
 
+    def _report_load(self, name: str, stored: DataFrame) -> None:
+        """What each raw load reports: rows and distinct ids, or rows per plan tier."""
+        if name in LOAD_KEYS:
+            key = LOAD_KEYS[name]
+            report = stored.agg(F.count("*").cast("bigint").alias("num_rows"), F.count_distinct(key).cast("bigint").alias("num_keys"))
+        elif name == "raw.customers":
+            report = value_distribution(stored, "plan_tier")
+        else:
+            return
+        table = RELATION_BY_NAME[name].table
+        self.wh.write(report, "ops", f"load_report_{table}", self.run_id)
+
+    def load_report(self, name: str) -> DataFrame:
+        return self.wh.read("ops", f"load_report_{RELATION_BY_NAME[name].table}", self.run_id)
+
     def _columns(self, name: str):
         return star.FACT_COLUMNS if name == "fct_daily_spend" else None
 
@@ -242,7 +260,7 @@ class WarehouseBuild:
         fact_run = self.wh.latest_run("gold", "fct_daily_spend")
         lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
         staged = self.relation("stg_spend").where(F.col("spend_date").between(lo, hi))
-        rows = star.fct_daily_spend(staged).repartition("date_key")
+        rows = rebalance(star.fct_daily_spend(staged), "date_key")
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -34,6 +34,11 @@ def run_id_for(as_of: str | dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%S")
 
 
+def rebalance(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by ``cols`` for a partitioned write, letting adaptive execution split skew."""
+    return df.hint("rebalance", *cols)
+
+
 class Warehouse:
     """Layers of versioned Parquet tables under one root folder."""
 
@@ -92,23 +97,18 @@ class Warehouse:
         name: str,
         run_id: str,
         partition_by: tuple[str, ...] = (),
-        cluster_by: tuple[str, ...] = (),
-        buckets: int = 1,
     ) -> DataFrame:
         """Write ``df`` as version ``run_id`` of ``layer.name``, commit it, and return the stored table.
 
-        With ``partition_by`` the rows are first hash-partitioned on the
-        partition columns and a bucket of ``cluster_by`` (``buckets`` buckets per
-        partition value): each folder then gets ``buckets`` files, and a
-        partition value with many rows is spread over that many tasks.  Unlike
-        range partitioning this needs no sampling pass over the input.
+        With ``partition_by`` the rows are first rebalanced on the partition
+        columns: rows of one partition value meet in few tasks (few files per
+        folder), while adaptive execution splits a value that holds too many
+        rows over several tasks and merges small ones, from the sizes it
+        measures at run time.
         """
         columns = df.columns
         if partition_by:
-            keys = [F.col(c) for c in partition_by]
-            if cluster_by and buckets > 1:
-                keys.append(F.pmod(F.xxhash64(*cluster_by), F.lit(buckets)))
-            df = df.repartition(*keys)
+            df = rebalance(df, *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

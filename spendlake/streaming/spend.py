@@ -25,7 +25,7 @@ from spendlake.operators.conform import GOOGLE, META, SPEND_COLUMNS, conform_spe
 from spendlake.operators.current import CURRENT_COLUMNS, current_from_frontier, delivery_frontier
 from spendlake.session import checkpoint_dir
 from spendlake.sources.feeds import stream_source_path
-from spendlake.sources.storage import Warehouse
+from spendlake.sources.storage import Warehouse, rebalance
 
 TOTALS_COLUMNS = ["platform", "spend_date", "active_campaigns", "total_impressions", "total_clicks", "total_spend_usd"]
 
@@ -107,9 +107,8 @@ class SpendStateStore:
 
     @staticmethod
     def _write_days(df: DataFrame, path: str) -> None:
-        # One task per touched day writes that day's single file.
         (
-            df.repartition("spend_date")
+            rebalance(df, "spend_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("spend_date")

@@ -87,3 +87,13 @@ def test_partition_refresh_laws(spark, tmp_path, fresh_warehouse):
     twice = sorted(map(tuple, build.refresh_fact_partitions("2024-01-03", "2024-01-05").collect()), key=str)
     assert once == fact and twice == fact
     assert files("2024-01-09") == outside
+
+
+def test_raw_loads_report_profiles(spark, tmp_path, fresh_warehouse):
+    folder = feeds.write_folder(spark, tmp_path / "in")
+    build = WarehouseBuild(Inputs(spark, folder))
+    build.relation("raw.meta_ads_spend")
+    build.relation("raw.customers")
+    assert tuple(build.load_report("raw.meta_ads_spend").first()) == (30, 3)
+    tiers = {r.plan_tier: r.n for r in build.load_report("raw.customers").collect()}
+    assert tiers == {"free": 4, "starter": 4, "growth": 5, "enterprise": 3}
