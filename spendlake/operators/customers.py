@@ -70,25 +70,30 @@ def extract_changes(raw: DataFrame) -> DataFrame:
     """Each extract against the previous one: rows, keys, new, dropped and changed keys.
 
     Extracts are numbered by a window over the distinct extract times (one row
-    per extract).  Changed keys compare the sets of distinct (tier, email)
-    pairs without collecting them: two sets are equal when both have as many
-    elements as their intersection, found by a null-safe equi-join.
+    per extract).  Every key-level figure derives from one deduplicated set of
+    (key, extract, tier, e-mail) rows, so the raw table is read twice in all.
+    Changed keys compare the sets of distinct (tier, email) pairs without
+    collecting them: two sets are equal when both have as many elements as
+    their intersection, found by a null-safe equi-join.
     """
     timed = with_extract_time(raw).where(F.col("loaded_at").isNotNull())
     extracts = timed.groupBy("loaded_at").agg(F.count("*").cast("bigint").alias("rows"))
     numbered = extracts.withColumn("idx", F.row_number().over(Window.orderBy("loaded_at")))
     idx = numbered.select("loaded_at", "idx")
 
-    keyed = timed.where(F.col("customer_id").isNotNull())
-    present = keyed.select("customer_id", "loaded_at").distinct().join(idx, "loaded_at")
-    distinct_keys = present.groupBy("idx").agg(F.count("*").alias("distinct_keys"))
-    first_seen = present.groupBy("customer_id").agg(F.min("idx").alias("idx")).groupBy("idx").agg(F.count("*").alias("new_keys"))
-    shifted = present.select("customer_id", (F.col("idx") + 1).alias("idx"))
-    dropped = shifted.join(present.select("customer_id", "idx"), ["customer_id", "idx"], "left_anti").groupBy("idx").agg(F.count("*").alias("dropped_keys"))
-
-    pairs = keyed.select("customer_id", "loaded_at", "plan_tier", "email").distinct().join(idx, "loaded_at").drop("loaded_at")
+    pairs = (
+        timed.where(F.col("customer_id").isNotNull())
+        .select("customer_id", "loaded_at", "plan_tier", "email")
+        .distinct()
+        .join(idx, "loaded_at")
+        .drop("loaded_at")
+    )
     sizes = pairs.groupBy("customer_id", "idx").agg(F.count("*").alias("n"))
-    prev_sizes = sizes.select("customer_id", (F.col("idx") + 1).alias("idx"), F.col("n").alias("n_prev"))
+    distinct_keys = sizes.groupBy("idx").agg(F.count("*").alias("distinct_keys"))
+    first_seen = sizes.groupBy("customer_id").agg(F.min("idx").alias("idx")).groupBy("idx").agg(F.count("*").alias("new_keys"))
+    previous = sizes.select("customer_id", (F.col("idx") + 1).alias("idx"), F.col("n").alias("n_prev"))
+    dropped = previous.join(sizes, ["customer_id", "idx"], "left_anti").groupBy("idx").agg(F.count("*").alias("dropped_keys"))
+
     prev_pairs = pairs.select(
         F.col("customer_id").alias("p_id"), (F.col("idx") + 1).alias("p_idx"), F.col("plan_tier").alias("p_tier"), F.col("email").alias("p_email")
     )
@@ -103,12 +108,9 @@ def extract_changes(raw: DataFrame) -> DataFrame:
         .groupBy("customer_id", "idx")
         .agg(F.count("*").alias("n_common"))
     )
-    both = sizes.join(prev_sizes, ["customer_id", "idx"]).join(common, ["customer_id", "idx"], "left")
-    changed = (
-        both.where((F.col("n") != F.coalesce("n_common", F.lit(0))) | (F.col("n_prev") != F.coalesce("n_common", F.lit(0))))
-        .groupBy("idx")
-        .agg(F.count("*").alias("changed_keys"))
-    )
+    both = sizes.join(previous, ["customer_id", "idx"]).join(common, ["customer_id", "idx"], "left")
+    shared = F.coalesce("n_common", F.lit(0))
+    changed = both.where((F.col("n") != shared) | (F.col("n_prev") != shared)).groupBy("idx").agg(F.count("*").alias("changed_keys"))
     report = numbered
     for part in (distinct_keys, first_seen, dropped, changed):
         report = report.join(part, "idx", "left")

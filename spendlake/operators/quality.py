@@ -188,27 +188,27 @@ def breach_periods(sources: list[tuple[FreshnessRule, DataFrame, str]]) -> DataF
     For consecutive distinct delivery times ``t1 < t2`` and each level whose
     limit the gap exceeds, the breach runs from ``t1 + limit`` to ``t2``.
     Delivery times are deduplicated first (a partial aggregation), so the
-    ordered window per source sees one row per delivery, not per row.
+    window per source orders one row per delivery, not one per feed row.
     """
-    parts = []
+    times = None
+    limits = []
     for rule, df, col in sources:
-        times = df.select(F.col(col).cast("timestamp_ntz").alias("t1")).where(F.col("t1").isNotNull()).distinct()
-        gaps = times.withColumn("t2", F.lead("t1").over(Window.orderBy("t1"))).where(F.col("t2").isNotNull())
-        for level, hours in (("warn", rule.warn_after_hours), ("error", rule.error_after_hours)):
-            start = F.col("t1") + F.make_dt_interval(F.lit(0), F.lit(hours))
-            parts.append(
-                gaps.where(seconds_between("t1", "t2") > hours * 3600).select(
-                    F.lit(rule.source).alias("source"),
-                    F.lit(level).alias("level"),
-                    start.alias("breach_start"),
-                    F.col("t2").alias("breach_end"),
-                    seconds_between(start, "t2").cast("bigint").alias("duration_s"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        part = df.select(F.lit(rule.source).alias("source"), F.col(col).cast("timestamp_ntz").alias("t1")).where(F.col("t1").isNotNull())
+        times = part if times is None else times.unionByName(part)
+        limits += [(rule.source, "warn", rule.warn_after_hours), (rule.source, "error", rule.error_after_hours)]
+    spark = times.sparkSession
+    levels = spark.createDataFrame(limits, "source string, level string, hours int")
+    gaps = (
+        times.distinct()
+        .withColumn("t2", F.lead("t1").over(Window.partitionBy("source").orderBy("t1")))
+        .where(F.col("t2").isNotNull())
+    )
+    start = F.col("t1") + F.make_dt_interval(F.lit(0), F.col("hours"))
+    return (
+        gaps.join(F.broadcast(levels), "source")
+        .where(seconds_between("t1", "t2") > F.col("hours") * 3600)
+        .select("source", "level", start.alias("breach_start"), F.col("t2").alias("breach_end"), seconds_between(start, "t2").cast("bigint").alias("duration_s"))
+    )
 
 
 # ---------------------------------------------------------------- schema checks

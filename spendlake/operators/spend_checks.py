@@ -178,12 +178,12 @@ def campaign_renames(stg_spend: DataFrame) -> DataFrame:
 
 
 def duplicate_spend_keys(fact: DataFrame) -> DataFrame:
-    """Spend keys occurring in more than one fact row."""
-    return (
-        fact.groupBy("spend_key")
-        .agg(F.any_value("platform").alias("platform"), F.any_value("date_key").alias("date_key"), F.count("*").cast("bigint").alias("n"))
-        .where("n > 1")
-    )
+    """Spend keys occurring in more than one fact row.
+
+    Platform and date are part of what the key hashes, so grouping on all
+    three gives the same groups and keeps the aggregation hash-based.
+    """
+    return fact.groupBy("spend_key", "platform", "date_key").agg(F.count("*").cast("bigint").alias("n")).where("n > 1")
 
 
 def orphan_spend_facts(fact: DataFrame, dates: DataFrame, campaigns: DataFrame) -> DataFrame:

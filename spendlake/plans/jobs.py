@@ -102,19 +102,15 @@ def spend_latest_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Current spend: the latest delivered row per platform, campaign and day.
 
     The merge state (current rows plus the rows of conflicting keys, flagged)
-    is computed once and stored; the current table and the conflicting keys
-    are filters of it.  Rows with a null key are written to the quarantine.
+    is computed once per run and stored; the current table and the
+    conflicting keys are filters of it.  Rows with a null key are written to
+    the quarantine.
     """
-    inputs = Inputs(spark, input_dir)
-    wh, run = inputs.warehouse, run_id_for(inputs.as_of)
-    deliveries = inputs.deliveries()
-    wh.write(deliveries.where(F.col("campaign_id").isNull() | F.col("spend_date").isNull()), "quarantine", "spend_null_keys", run)
-    stored = wh.write(current.delivery_frontier(deliveries), "silver", "spend_current", run)
-    return current.current_from_frontier(stored).current
+    return _build(spark, input_dir).current_spend()
 
 
 def _current(spark: SparkSession, input_dir: str) -> DataFrame:
-    return Inputs(spark, input_dir).current_spend().current
+    return _build(spark, input_dir).current_spend()
 
 
 # ---------------------------------------------------------------- history
@@ -213,18 +209,18 @@ def spend_date_spine(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def agg_channel_performance_current(spark: SparkSession, input_dir: str) -> DataFrame:
-    i = Inputs(spark, input_dir)
-    return marts.daily_channel_performance(i.current_spend().current, i.channel_mapping())
+    build = _build(spark, input_dir)
+    return marts.daily_channel_performance(build.current_spend(), build.inputs.channel_mapping())
 
 
 def channel_weekly_performance(spark: SparkSession, input_dir: str) -> DataFrame:
-    i = Inputs(spark, input_dir)
-    return marts.weekly_channel_performance(i.current_spend().current, i.channel_mapping())
+    build = _build(spark, input_dir)
+    return marts.weekly_channel_performance(build.current_spend(), build.inputs.channel_mapping())
 
 
 def channel_monthly_performance(spark: SparkSession, input_dir: str) -> DataFrame:
-    i = Inputs(spark, input_dir)
-    return marts.monthly_channel_performance(i.current_spend().current, i.channel_mapping())
+    build = _build(spark, input_dir)
+    return marts.monthly_channel_performance(build.current_spend(), build.inputs.channel_mapping())
 
 
 def campaign_lifetime_performance(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -396,7 +392,8 @@ def invalid_accepted_values(spark: SparkSession, input_dir: str) -> DataFrame:
 def spend_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     i = Inputs(spark, input_dir)
     stg = i.stg_spend()
-    return spend_checks.spend_reconciliation(spark, stg, star.fct_daily_spend(stg), i.current_spend().current, i.agg_channel_performance())
+    current_rows = WarehouseBuild(i).current_spend()
+    return spend_checks.spend_reconciliation(spark, stg, star.fct_daily_spend(stg), current_rows, i.agg_channel_performance())
 
 
 

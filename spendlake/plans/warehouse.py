@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.operators import conform, history, star
+from spendlake.operators import conform, current, history, star
 from spendlake.operators.customers import VALID_TIERS, value_distribution
 from spendlake.operators.quality import Check, evaluate_checks
 from spendlake.plans.inputs import Inputs
@@ -203,6 +203,24 @@ class WarehouseBuild:
         kept = stored.where(F.col("run").isin(runs) & ((F.col("state") == "closed") | (F.col("run") == self.run_id)))
         return kept.select(*history.HISTORY_COLUMNS)
 
+    # -- current spend -----------------------------------------------------------
+    def current_spend(self) -> DataFrame:
+        """The current spend table of this run, built once and read by every report.
+
+        The merge state (current rows plus flagged rows of conflicting keys) is
+        stored in the silver layer and rows with a null key in the quarantine;
+        the current table is the unflagged rows.
+        """
+        if "spend_current" not in self._built:
+            wh, run = self.wh, self.run_id
+            if not wh.is_committed("silver", "spend_current", run):
+                deliveries = self.inputs.deliveries()
+                null_key = F.col("campaign_id").isNull() | F.col("spend_date").isNull()
+                wh.write(deliveries.where(null_key), "quarantine", "spend_null_keys", run)
+                wh.write(current.delivery_frontier(deliveries), "silver", "spend_current", run)
+            self._built["spend_current"] = wh.read("silver", "spend_current", run)
+        return current.current_from_frontier(self._built["spend_current"]).current
+
     # -- testing ----------------------------------------------------------------
     def checks_for(self, name: str) -> list[Check]:
         return [c for c in WAREHOUSE_CHECKS if c.table == name]
