@@ -91,6 +91,12 @@ class SnapshotRun:
     closed: DataFrame  # versions closed by this run
     open: DataFrame  # every open version after this run
     conflicts: DataFrame  # keys skipped in an extract because their rows disagree
+    cached: DataFrame | None = None  # per-extract aggregate kept while the outputs are written
+
+    def release(self) -> None:
+        """Drop the cached per-extract aggregate once the outputs are written."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
     def history(self, closed_before: DataFrame | None = None) -> DataFrame:
         parts = [self.closed, self.open] + ([closed_before] if closed_before is not None else [])
@@ -164,6 +170,7 @@ def scd2_merge(
         closed=versions.where(F.col("valid_to").isNotNull()),
         open=versions.where(F.col("valid_to").isNull()),
         conflicts=conflicts,
+        cached=per_extract,
     )
 
 

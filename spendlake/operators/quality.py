@@ -50,6 +50,11 @@ def check_expression(df: DataFrame, predicate: Column | str) -> DataFrame:
     return df.where(~F.coalesce(pred, F.lit(True)))
 
 
+def load_profile(df: DataFrame, key: str) -> DataFrame:
+    """Rows of a load and distinct non-null values of its id column (one row)."""
+    return df.agg(F.count("*").cast("bigint").alias("num_rows"), F.count_distinct(key).cast("bigint").alias("num_keys"))
+
+
 # ---------------------------------------------------------------- test suites
 
 

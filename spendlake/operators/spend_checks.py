@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.timestamps import ISO_DATETIME_PATTERN, seconds_between
 from spendlake.operators.conform import GOOGLE, META, SpendFeed, conform_spend
-from spendlake.operators.quality import check_accepted_values
+from spendlake.operators.quality import check_accepted_values, load_profile
 from spendlake.operators.star import CALENDAR_END, CALENDAR_START, campaign_key
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -215,12 +215,7 @@ def invalid_accepted_values(stg_spend: DataFrame, stg_customers: DataFrame) -> D
 
 def feed_load_profile(meta_raw: DataFrame, google_raw: DataFrame) -> DataFrame:
     """Rows and distinct non-null campaign or ad group ids of each spend feed."""
-    parts = [
-        raw.agg(F.count("*").cast("bigint").alias("num_rows"), F.count_distinct(feed.id_col).cast("bigint").alias("num_keys")).select(
-            F.lit(feed.platform).alias("feed"), "num_rows", "num_keys"
-        )
-        for feed, raw in _feeds(meta_raw, google_raw)
-    ]
+    parts = [load_profile(raw, feed.id_col).select(F.lit(feed.platform).alias("feed"), "num_rows", "num_keys") for feed, raw in _feeds(meta_raw, google_raw)]
     return parts[0].unionByName(parts[1])
 
 

@@ -98,6 +98,19 @@ def ratio_columns(clicks: str, impressions: str, spend: str, ctr_name: str = "ct
     return [sum_ctr(clicks, impressions).alias(ctr_name), sum_cpc(spend, clicks).alias(cpc_name)]
 
 
+def active_campaigns(df: DataFrame, by: list[str], key: str = "campaign_key") -> DataFrame:
+    """Exact distinct ``key`` per group; any row counts, even at zero spend."""
+    return df.groupBy(*by).agg(F.count_distinct(key).cast("bigint").alias("active_campaigns"))
+
+
+def ratio_of_sums(df: DataFrame, by: list[str], num: str, den: str, scale: int, num_scale: int = 0, name: str = "ratio") -> DataFrame:
+    """``sum(num) / sum(den)`` per group, rounded exactly; 0 unless the summed denominator is positive."""
+    from spendlake.functions.ratios import exact_ratio
+
+    sums = df.groupBy(*by).agg(F.sum(num).alias("_num"), F.sum(den).alias("_den"))
+    return sums.select(*by, exact_ratio("_num", "_den", scale=scale, precision=10, num_scale=num_scale).alias(name))
+
+
 def join_fact_campaign(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Inner join on ``campaign_key``; each fact row meets every dimension row of its key.
 

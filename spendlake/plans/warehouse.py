@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from spendlake.operators import conform, current, history, star
 from spendlake.operators.customers import VALID_TIERS, value_distribution
-from spendlake.operators.quality import Check, evaluate_checks
+from spendlake.operators.quality import Check, evaluate_checks, load_profile
 from spendlake.plans.inputs import Inputs
-from spendlake.sources.storage import rebalance, run_id_for
+from spendlake.sources.storage import materialize_view, rebalance, run_id_for
 
 
 @dataclass(frozen=True)
@@ -149,8 +149,7 @@ class WarehouseBuild:
         if name == "snap_customers":
             df = self._snapshot()
         elif rel.layer is None:
-            df = self._compute(name)
-            df.createOrReplaceTempView(name)
+            df = materialize_view(self._compute(name), name)
         elif self.wh.is_committed(rel.layer, rel.table, self.run_id):
             df = self.wh.read(rel.layer, rel.table, self.run_id, columns=self._columns(name))
         else:
@@ -162,8 +161,7 @@ class WarehouseBuild:
     def _report_load(self, name: str, stored: DataFrame) -> None:
         """What each raw load reports: rows and distinct ids, or rows per plan tier."""
         if name in LOAD_KEYS:
-            key = LOAD_KEYS[name]
-            report = stored.agg(F.count("*").cast("bigint").alias("num_rows"), F.count_distinct(key).cast("bigint").alias("num_keys"))
+            report = load_profile(stored, LOAD_KEYS[name])
         elif name == "raw.customers":
             report = value_distribution(stored, "plan_tier")
         else:
@@ -195,6 +193,7 @@ class WarehouseBuild:
             result.conflicts.write.mode("overwrite").parquet(wh.version_path("quarantine", "snap_customers_conflicts", run))
             versions = result.closed.unionByName(result.open).withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
             wh.write(versions.select(*history.HISTORY_COLUMNS, "state"), "snapshots", "snap_customers", run, ("state",))
+            result.release()
         return self.snapshot_history()
 
     def snapshot_history(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Inputs and storage: feed tables, CSV feeds and the versioned warehouse."""
 
-from spendlake.sources.csv import csv_scan_inferred, csv_scan_typed
+from spendlake.sources.csv import csv_scan_inferred, csv_scan_typed, seed_lookup_load
 from spendlake.sources.feeds import (
     CHANNEL_LOOKUP,
     CUSTOMER_FEED,
@@ -8,7 +8,7 @@ from spendlake.sources.feeds import (
     META_FEED,
     read_table,
 )
-from spendlake.sources.storage import Warehouse, run_id_for
+from spendlake.sources.storage import Warehouse, materialize_view, rebalance, run_id_for
 
 __all__ = [
     "CHANNEL_LOOKUP",
@@ -18,6 +18,9 @@ __all__ = [
     "Warehouse",
     "csv_scan_inferred",
     "csv_scan_typed",
+    "materialize_view",
     "read_table",
+    "rebalance",
+    "seed_lookup_load",
     "run_id_for",
 ]

@@ -61,3 +61,13 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType, null_va
     if missing:
         raise ValueError(f"CSV feed at {path} lacks declared columns: {missing}")
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+LOOKUP_SCHEMA = T.StructType(
+    [T.StructField("platform", T.StringType()), T.StructField("channel_name", T.StringType()), T.StructField("channel_group", T.StringType())]
+)
+
+
+def seed_lookup_load(spark: SparkSession, path: str) -> DataFrame:
+    """Read the platform-to-channel lookup from its headered CSV seed, text unchanged."""
+    return csv_scan_typed(spark, path, LOOKUP_SCHEMA)

@@ -34,6 +34,12 @@ def run_id_for(as_of: str | dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%S")
 
 
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a transform as a view with no stored copy; it always reflects its inputs."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def rebalance(df: DataFrame, *cols: str) -> DataFrame:
     """Group rows by ``cols`` for a partitioned write, letting adaptive execution split skew."""
     return df.hint("rebalance", *cols)

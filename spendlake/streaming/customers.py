@@ -40,6 +40,7 @@ class CustomerHistoryStore:
         result.conflicts.write.mode("overwrite").parquet(self.wh.version_path("quarantine", "snap_customers_conflicts_stream", run))
         versions = result.closed.unionByName(result.open).withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
         self.wh.write(versions.select(*HISTORY_COLUMNS, "state"), "snapshots", TABLE, run, ("state",))
+        result.release()
 
     def history(self) -> DataFrame:
         latest = self.wh.latest_run("snapshots", TABLE)

@@ -17,6 +17,7 @@ Merging is idempotent, so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,18 @@ class SpendStateStore:
             return None
 
     def merge(self, batch: DataFrame, batch_id: int, with_totals: bool = False) -> None:
-        """Merge one micro-batch of conformed deliveries into the state."""
+        """Merge one micro-batch of conformed deliveries into the state.
+
+        The batch feeds three outputs, so it is kept for the duration of the
+        call (lost blocks are recomputed from the source files of the batch).
+        """
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge(batch, batch_id, with_totals)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, batch_id: int, with_totals: bool) -> None:
         keyed = batch.where(F.col("campaign_id").isNotNull() & F.col("spend_date").isNotNull())
         null_keys = batch.where(F.col("campaign_id").isNull() | F.col("spend_date").isNull())
         null_keys.write.mode("overwrite").parquet(f"{self.null_keys_path}/batch={batch_id}")
@@ -94,13 +106,13 @@ class SpendStateStore:
             return
         rows = keyed.select(*CURRENT_COLUMNS)
         stored = self.read()
-        merged = delivery_frontier(rows)
         if stored is not None:
             touched = stored.where(F.col("spend_date").isin(days)).select(*CURRENT_COLUMNS)
-            # The merge reads the partitions it is about to replace: cut the
-            # lineage with a reliable checkpoint before overwriting them.
-            checkpoint_dir(self.spark)
-            merged = delivery_frontier(touched.unionByName(rows)).checkpoint()
+            rows = touched.unionByName(rows)
+        # The merge may read the partitions it is about to replace, and it
+        # feeds two writes: materialise it once with a reliable checkpoint.
+        checkpoint_dir(self.spark)
+        merged = delivery_frontier(rows).checkpoint()
         self._write_days(merged, self.path)
         if with_totals:
             self._write_days(daily_totals_from_frontier(merged), self.totals_path)

@@ -98,3 +98,12 @@ def test_csv_typed_binds_by_name_and_fails_on_bad_values(spark, tmp_path):
         csv_scan_typed(spark, str(bad), schema).collect()
     with pytest.raises(PySparkException):
         csv_scan_typed(spark, str(tmp_path / "missing"), schema)
+
+
+def test_seed_lookup_load_keeps_text(spark, tmp_path):
+    from spendlake.sources.csv import seed_lookup_load
+
+    seed = tmp_path / "seed"
+    seed.mkdir()
+    write_text(seed / "channel_mapping.csv", "platform,channel_name,channel_group\nmeta,Meta Ads ,Paid Social\nbing,Microsoft,Paid Search\n")
+    assert sorted(map(tuple, seed_lookup_load(spark, str(seed)).collect())) == [("bing", "Microsoft", "Paid Search"), ("meta", "Meta Ads ", "Paid Social")]

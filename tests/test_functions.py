@@ -103,3 +103,11 @@ def test_seconds_between_truncates_and_ignores_zone(spark):
         assert df.select(seconds_between("a", "b").alias("s")).first().s == 3600
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_active_campaigns_and_ratio_of_sums(spark):
+    from spendlake.operators.star import active_campaigns, ratio_of_sums
+
+    df = spark.createDataFrame([("d1", "k1", 1, 10), ("d1", "k1", 1, 1000), ("d1", "k2", 0, 0), ("d2", "k3", None, 0)], "d string, k string, c int, i int")
+    assert {r.d: r.active_campaigns for r in active_campaigns(df, ["d"], "k").collect()} == {"d1": 2, "d2": 1}
+    assert {r.d: r.ratio for r in ratio_of_sums(df, ["d"], "c", "i", 6).collect()} == {"d1": Decimal("0.001980"), "d2": Decimal("0")}
