@@ -264,24 +264,35 @@ class WarehouseBuild:
 
     # -- partial rebuilds ---------------------------------------------------------
     def refresh_fact_partitions(self, start: str, end: str) -> DataFrame:
-        """Rebuild the stored fact for days ``start``..``end`` only.
-
-        The stored fact is partitioned by ``date_key``; the rows derived from
-        the staged spend of those days replace exactly their day partitions
-        (dynamic partition overwrite), and every other day's files, including
-        rows with a null date, stay untouched.  A day inside the range that no
-        longer has any staged row keeps its stored rows, since nothing is
-        written for it.
+        """Rebuild the stored fact for days ``start``..``end`` only, from this run's staged spend.
+
+        The newest stored fact is partitioned by ``date_key``.  Rows derived
+        from the staged spend of those days replace exactly their day
+        partitions (dynamic partition overwrite); a day of the range that no
+        longer has staged rows is overwritten with an empty set.  Every other
+        day's files, including rows with a null date, stay untouched.  With
+        no stored fact yet, the whole fact is built first.
         """
-        self.relation("fct_daily_spend")
         fact_run = self.wh.latest_run("gold", "fct_daily_spend")
-        lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-        staged = self.relation("stg_spend").where(F.col("spend_date").between(lo, hi))
-        rows = rebalance(star.fct_daily_spend(staged), "date_key")
+        if fact_run is None:
+            self.relation("fct_daily_spend")
+            fact_run = self.run_id
+        root = self.wh.version_path("gold", "fct_daily_spend", fact_run)
+        stored = self.wh.read("gold", "fct_daily_spend", fact_run, columns=star.FACT_COLUMNS)
+        in_range = F.col("date_key").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+        staged = self.relation("stg_spend").where(F.col("spend_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        rows = star.fct_daily_spend(staged)
+        # Days of the range present in storage but no longer staged: one value per day, a small set.
+        vanished = stored.where(in_range).select("date_key").distinct().join(rows.select("date_key").distinct(), "date_key", "left_anti")
+        gone = sorted(r.date_key for r in vanished.collect())
         (
-            rows.write.mode("overwrite")
+            rebalance(rows, "date_key")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date_key")
-            .parquet(self.wh.version_path("gold", "fct_daily_spend", fact_run))
+            .parquet(root)
         )
+        empty = rows.limit(0).drop("date_key")
+        for day in gone:
+            empty.write.mode("overwrite").parquet(f"{root}/date_key={day.isoformat()}")
         return self.wh.read("gold", "fct_daily_spend", fact_run, columns=star.FACT_COLUMNS)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from spendlake.operators import history
 from spendlake.plans import jobs
@@ -97,3 +98,24 @@ def test_raw_loads_report_profiles(spark, tmp_path, fresh_warehouse):
     assert tuple(build.load_report("raw.meta_ads_spend").first()) == (30, 3)
     tiers = {r.plan_tier: r.n for r in build.load_report("raw.customers").collect()}
     assert tiers == {"free": 4, "starter": 4, "growth": 5, "enterprise": 3}
+
+
+def test_partition_refresh_takes_new_staged_days(spark, tmp_path, fresh_warehouse):
+    folder = feeds.write_folder(spark, tmp_path / "in")
+    WarehouseBuild(Inputs(spark, folder, as_of="2024-02-01 00:00:00")).relation("fct_daily_spend")
+    meta = [r for r in feeds.clean_meta() if r[0] != dt.date(2024, 1, 4)]  # the 4th vanishes
+    meta = [r[:5] + (r[5] + 1,) + r[6:] if r[0] == dt.date(2024, 1, 3) else r for r in meta]  # the 3rd is restated
+    google = [r for r in feeds.clean_google() if r[0] != dt.date(2024, 1, 4)]
+    feeds.write_folder(spark, tmp_path / "in", meta=meta, google=google)
+    build = WarehouseBuild(Inputs(spark, folder, as_of="2024-02-02 00:00:00"))
+    run = build.wh.latest_run("gold", "fct_daily_spend")
+    root = build.wh.version_path("gold", "fct_daily_spend", run)
+    before = {f: os.path.getmtime(os.path.join(root, "date_key=2024-01-09", f)) for f in os.listdir(os.path.join(root, "date_key=2024-01-09"))}
+    out = build.refresh_fact_partitions("2024-01-03", "2024-01-05")
+    days = {r.date_key for r in out.collect()}
+    assert dt.date(2024, 1, 4) not in days and len(days) == 9
+    spend = {(r.platform, r.date_key): r.spend_usd for r in out.where("date_key = '2024-01-03'").collect()}
+    assert spend[("meta", dt.date(2024, 1, 3))] == Decimal("5.15")
+    after = {f: os.path.getmtime(os.path.join(root, "date_key=2024-01-09", f)) for f in os.listdir(os.path.join(root, "date_key=2024-01-09"))}
+    assert after == before
+    assert build.wh.latest_run("gold", "fct_daily_spend") == run  # refreshed in place, no new full build
