@@ -252,3 +252,32 @@ def spend_reconciliation(
         zero("mart_spend_usd", money),
         zero("calendar_dropped_rows"),
     )
+
+
+def account_delivery_freshness(meta_raw: DataFrame, as_of, warn_hours: int = 25, error_hours: int = 49) -> DataFrame:
+    """Newest delivery per advertiser account of the Meta feed, graded like the spend source.
+
+    One account can deliver late while the feed as a whole looks fresh; this
+    report shows each account's rows, campaigns, last spend day and newest
+    delivery, with its age at ``as_of`` graded pass, warn or error.  One
+    partial aggregation per account, so an account holding a large share of
+    the rows costs no more than a small one.
+    """
+    from spendlake.functions.timestamps import to_ntz
+
+    per_account = meta_raw.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.count("*").cast("bigint").alias("rows"),
+        F.count_distinct("campaign_id").cast("bigint").alias("campaigns"),
+        F.max("date").alias("last_spend_date"),
+        F.max("extracted_at").alias("last_extracted_at"),
+    )
+    age = seconds_between("last_extracted_at", to_ntz(as_of))
+    return per_account.select(
+        "account_id",
+        "rows",
+        "campaigns",
+        "last_spend_date",
+        "last_extracted_at",
+        age.alias("age_s"),
+        F.when(age > error_hours * 3600, "error").when(age > warn_hours * 3600, "warn").otherwise("pass").alias("status"),
+    )

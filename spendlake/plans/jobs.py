@@ -345,6 +345,13 @@ def spend_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
     return wh.write(bad, "quarantine", "spend_rejected", run)
 
 
+def account_delivery_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Newest Meta delivery per advertiser account, graded against the spend freshness limits."""
+    inputs = Inputs(spark, input_dir)
+    warn, error = quality.SPEND_FRESHNESS
+    return spend_checks.account_delivery_freshness(inputs.meta_raw(), inputs.as_of, warn, error)
+
+
 def raw_exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     i = Inputs(spark, input_dir)
     return spend_checks.raw_exact_duplicates(i.meta_raw(), i.google_raw())
