@@ -128,12 +128,12 @@ def signup_cohort_tiers(stg_customers: DataFrame) -> DataFrame:
     return cohorts.groupBy("cohort_month", "plan_tier").agg(F.count("*").cast("bigint").alias("customers"))
 
 
-def customers_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split extract rows into (quarantined with reasons, clean complement).
+def label_customer_rows(raw: DataFrame) -> DataFrame:
+    """Every extract row with ``reasons``: the sorted names of the customer tests it breaks.
 
     Rules: null key, e-mail, tier or load time; a tier outside the accepted
     list (exact text); and a key occurring more than once in the same
-    extract.  Reasons are sorted names; repeated rows are kept per copy.
+    extract.  Repeated rows keep one labelled row per copy.
     """
     timed = with_extract_time(raw, strict=False)
     dup = (
@@ -152,10 +152,21 @@ def customers_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("null_loaded_at", F.col("_loaded_at").isNull()),
         ("null_plan_tier", F.col("plan_tier").isNull()),
     ]
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
-    labelled = flagged.withColumn("reasons", F.array_sort(reasons))
-    quarantined = labelled.where(F.size("reasons") > 0).select(
+    reasons = F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])))
+    return flagged.select(*raw.columns, reasons.alias("reasons"))
+
+
+def quarantined_customers(labelled: DataFrame) -> DataFrame:
+    return labelled.where(F.size("reasons") > 0).select(
         "customer_id", F.col("_loaded_at").cast("string").alias("_loaded_at"), "email", "plan_tier", "reasons"
     )
-    clean = labelled.where(F.size("reasons") == 0).select(*raw.columns)
-    return quarantined, clean
+
+
+def clean_customers(labelled: DataFrame) -> DataFrame:
+    return labelled.where(F.size("reasons") == 0).drop("reasons", "outcome")
+
+
+def customers_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split extract rows into (quarantined with reasons, clean complement)."""
+    labelled = label_customer_rows(raw)
+    return quarantined_customers(labelled), clean_customers(labelled)

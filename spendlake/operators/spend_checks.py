@@ -88,8 +88,8 @@ def late_spend_rows(meta_raw: DataFrame, google_raw: DataFrame, limit_hours: int
 SPEND_QUARANTINE_COLUMNS = ["platform", "campaign_id", "spend_date", "extracted_at", "impressions", "clicks", "spend_usd"]
 
 
-def spend_quarantine(meta_raw: DataFrame, google_raw: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> tuple[DataFrame, DataFrame]:
-    """Split conformed raw spend rows into (quarantined with reasons, clean rows)."""
+def label_spend_rows(meta_raw: DataFrame, google_raw: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+    """Conformed raw spend rows of both feeds with ``reasons``: the spend tests each breaks."""
     rows = conform_spend(meta_raw, META, with_extracted_at=True).unionByName(conform_spend(google_raw, GOOGLE, with_extracted_at=True))
     first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
     rules = [
@@ -101,10 +101,21 @@ def spend_quarantine(meta_raw: DataFrame, google_raw: DataFrame, start=CALENDAR_
         ("negative_spend", F.col("spend_usd") < 0),
         ("date_outside_calendar", F.col("spend_date").isNotNull() & ((F.col("spend_date") < first) | (F.col("spend_date") > last))),
     ]
-    labelled = rows.withColumn("reasons", F.array_sort(F.array_distinct(_labels(rules))))
-    quarantined = labelled.where(F.size("reasons") > 0).select(*SPEND_QUARANTINE_COLUMNS, "reasons")
-    clean = labelled.where(F.size("reasons") == 0).select(*SPEND_QUARANTINE_COLUMNS, "campaign_name")
-    return quarantined, clean
+    return rows.select(*SPEND_QUARANTINE_COLUMNS, "campaign_name", F.array_sort(F.array_distinct(_labels(rules))).alias("reasons"))
+
+
+def quarantined_spend(labelled: DataFrame) -> DataFrame:
+    return labelled.where(F.size("reasons") > 0).select(*SPEND_QUARANTINE_COLUMNS, "reasons")
+
+
+def clean_spend(labelled: DataFrame) -> DataFrame:
+    return labelled.where(F.size("reasons") == 0).select(*SPEND_QUARANTINE_COLUMNS, "campaign_name")
+
+
+def spend_quarantine(meta_raw: DataFrame, google_raw: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> tuple[DataFrame, DataFrame]:
+    """Split conformed raw spend rows into (quarantined with reasons, clean rows)."""
+    labelled = label_spend_rows(meta_raw, google_raw, start, end)
+    return quarantined_spend(labelled), clean_spend(labelled)
 
 
 def _violations(df: DataFrame, feed: str, rules: list[tuple[str, Column, Column]]) -> DataFrame:

@@ -157,12 +157,21 @@ def duplicate_customer_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def customers_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Write customer rows breaking the customer tests (with reasons) and the clean rest."""
+    """Write customer rows breaking the customer tests (with reasons) and the clean rest.
+
+    Both outputs come from one pass: every row is labelled once and stored in
+    one table partitioned by ``outcome``; the quarantined rows and the clean
+    complement are its two partitions.
+    """
     inputs = Inputs(spark, input_dir)
-    bad, clean = customers.customers_quarantine(inputs.customers_raw())
-    wh, run = inputs.warehouse, run_id_for(inputs.as_of)
-    wh.write(clean, "quarantine", "customers_clean", run)
-    return wh.write(bad, "quarantine", "customers_rejected", run)
+    labelled = customers.label_customer_rows(inputs.customers_raw())
+    stored = _write_split(inputs, labelled, "customers_split")
+    return customers.quarantined_customers(stored)
+
+
+def _write_split(inputs: Inputs, labelled: DataFrame, name: str) -> DataFrame:
+    outcome = F.when(F.size("reasons") > 0, "quarantined").otherwise("clean")
+    return inputs.warehouse.write(labelled.withColumn("outcome", outcome), "quarantine", name, run_id_for(inputs.as_of), ("outcome",))
 
 
 def approx_customers_per_tier(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -337,19 +346,11 @@ def cast_violations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def spend_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Write raw spend rows breaking the spend tests (with reasons) and the clean rest."""
-    inputs = Inputs(spark, input_dir)
-    bad, clean = spend_checks.spend_quarantine(inputs.meta_raw(), inputs.google_raw())
-    wh, run = inputs.warehouse, run_id_for(inputs.as_of)
-    wh.write(clean, "quarantine", "spend_clean", run)
-    return wh.write(bad, "quarantine", "spend_rejected", run)
-
-
-def account_delivery_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Newest Meta delivery per advertiser account, graded against the spend freshness limits."""
+    """Write raw spend rows breaking the spend tests (with reasons) and the clean rest, in one pass."""
     inputs = Inputs(spark, input_dir)
-    warn, error = quality.SPEND_FRESHNESS
-    return spend_checks.account_delivery_freshness(inputs.meta_raw(), inputs.as_of, warn, error)
+    labelled = spend_checks.label_spend_rows(inputs.meta_raw(), inputs.google_raw())
+    stored = _write_split(inputs, labelled, "spend_split")
+    return spend_checks.quarantined_spend(stored)
 
 
 def raw_exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:

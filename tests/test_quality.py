@@ -85,3 +85,19 @@ def test_schema_report(spark):
         "missing": (True, False, None, None, None),
         "extra": (False, True, "string", None, 0),
     }
+
+
+def test_quarantine_split_covers_every_raw_row(spark, data_root, fresh_warehouse):
+    from spendlake.plans import jobs
+    from spendlake.plans.inputs import Inputs
+
+    folder = f"{data_root}/odd"
+    inputs = Inputs(spark, folder)
+    jobs.spend_quarantine(spark, folder)
+    jobs.customers_quarantine(spark, folder)
+    spend = inputs.warehouse.read("quarantine", "spend_split")
+    assert spend.count() == inputs.meta_raw().count() + inputs.google_raw().count()
+    assert spend.where("outcome = 'clean'").where("size(reasons) > 0").count() == 0
+    people = inputs.warehouse.read("quarantine", "customers_split")
+    assert people.count() == inputs.customers_raw().count()
+    assert {r.outcome for r in people.select("outcome").distinct().collect()} == {"clean", "quarantined"}
