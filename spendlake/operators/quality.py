@@ -10,7 +10,6 @@ anti-join each.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -242,6 +241,3 @@ def schema_report(spark: SparkSession, feed: str, df: DataFrame, expected: T.Str
         "feed", "column_name", "expected", "present", "actual_type", "type_ok", F.col("null_rows").cast("bigint")
     )
 
-
-def as_datetime(value) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))

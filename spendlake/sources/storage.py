@@ -136,19 +136,6 @@ class Warehouse:
         df = self.spark.read.parquet(self.version_path(layer, name, run))
         return df.select(*columns) if columns else df
 
-    def read_or_none(self, layer: str, name: str, run_id: str | None = None, columns=None):
-        try:
-            return self.read(layer, name, run_id, columns)
-        except FileNotFoundError:
-            return None
-
     def append_rows(self, df: DataFrame, layer: str, name: str) -> None:
         """Append to a log-like table (run reports, refresh decisions)."""
         df.write.mode("append").parquet(self.location(layer, name))
-
-    def read_log(self, layer: str, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.location(layer, name))
-        except AnalysisException:
-            return None
-

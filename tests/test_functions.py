@@ -111,3 +111,14 @@ def test_active_campaigns_and_ratio_of_sums(spark):
     df = spark.createDataFrame([("d1", "k1", 1, 10), ("d1", "k1", 1, 1000), ("d1", "k2", 0, 0), ("d2", "k3", None, 0)], "d string, k string, c int, i int")
     assert {r.d: r.active_campaigns for r in active_campaigns(df, ["d"], "k").collect()} == {"d1": 2, "d2": 1}
     assert {r.d: r.ratio for r in ratio_of_sums(df, ["d"], "c", "i", 6).collect()} == {"d1": Decimal("0.001980"), "d2": Decimal("0")}
+
+
+def test_fact_campaign_join_counts_each_name(spark):
+    from spendlake.operators.star import join_fact_campaign
+
+    fact = spark.createDataFrame([("k1", "meta", 10), ("k2", "google", 5)], "campaign_key string, platform string, clicks int")
+    dim = spark.createDataFrame(
+        [("k1", "1", "a", "meta"), ("k1", "1", "A", "meta"), ("k3", "3", "c", "meta")], "campaign_key string, campaign_id string, campaign_name string, platform string"
+    )
+    rows = sorted((r.campaign_key, r.campaign_name, r.clicks) for r in join_fact_campaign(fact, dim).collect())
+    assert rows == [("k1", "A", 10), ("k1", "a", 10)]

@@ -101,3 +101,13 @@ def test_quarantine_split_covers_every_raw_row(spark, data_root, fresh_warehouse
     people = inputs.warehouse.read("quarantine", "customers_split")
     assert people.count() == inputs.customers_raw().count()
     assert {r.outcome for r in people.select("outcome").distinct().collect()} == {"clean", "quarantined"}
+
+
+def test_single_checks_return_violating_rows(spark):
+    from spendlake.operators.quality import check_expression, check_not_null, check_relationships
+
+    df = spark.createDataFrame([(1, 2.0), (None, -1.0), (3, None)], "k int, v double")
+    assert check_not_null(df, "k").count() == 1
+    assert [r.k for r in check_expression(df, "v >= 0").collect()] == [None]  # a null result passes
+    parent = spark.createDataFrame([(1,)], "k int")
+    assert sorted(r.k for r in check_relationships(df, "k", parent, "k").collect()) == [3]
