@@ -119,3 +119,20 @@ def test_partition_refresh_takes_new_staged_days(spark, tmp_path, fresh_warehous
     after = {f: os.path.getmtime(os.path.join(root, "date_key=2024-01-09", f)) for f in os.listdir(os.path.join(root, "date_key=2024-01-09"))}
     assert after == before
     assert build.wh.latest_run("gold", "fct_daily_spend") == run  # refreshed in place, no new full build
+
+
+def test_history_of_dirty_extracts_is_well_formed(spark, data_root, fresh_warehouse):
+    folder = f"{data_root}/odd"
+    built = WarehouseBuild(Inputs(spark, folder)).relation("snap_customers")
+    assert history.snapshot_integrity(built).count() == 0
+    assert built.where("valid_to is null").groupBy("customer_id").count().where("count != 1").count() == 0
+
+
+def test_mart_totals_equal_fact_totals(spark, tmp_path, fresh_warehouse):
+    from pyspark.sql import functions as F
+
+    folder = feeds.write_folder(spark, tmp_path / "in")
+    build = WarehouseBuild(Inputs(spark, folder))
+    fact = build.relation("fct_daily_spend").agg(F.sum("spend_usd"), F.sum("clicks"), F.sum("impressions")).first()
+    mart = build.relation("agg_channel_performance").agg(F.sum("total_spend_usd"), F.sum("total_clicks"), F.sum("total_impressions")).first()
+    assert tuple(fact) == tuple(mart)
