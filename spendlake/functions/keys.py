@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that stands in for a null part before hashing, so that ('a', null) and
-# ('a', '') get different keys.  It is the placeholder used by the warehouse's
-# original key macro, kept so that keys stay comparable with earlier builds.
-SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
+# ('a', '') get different keys.  No platform code, numeric id or date takes it.
+SURROGATE_NULL = "__null__"
 
 
 def surrogate_key(*cols: str | Column) -> Column:

@@ -15,13 +15,13 @@ stg_spend AS (
     FROM deliveries
 ),
 fct AS (
-    SELECT md5(concat_ws('-', coalesce(CAST(platform AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(campaign_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(spend_date AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS spend_key, md5(concat_ws('-', coalesce(CAST(platform AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(campaign_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS campaign_key,
+    SELECT md5(concat_ws('-', coalesce(CAST(platform AS VARCHAR), '__null__'), coalesce(CAST(campaign_id AS VARCHAR), '__null__'), coalesce(CAST(spend_date AS VARCHAR), '__null__'))) AS spend_key, md5(concat_ws('-', coalesce(CAST(platform AS VARCHAR), '__null__'), coalesce(CAST(campaign_id AS VARCHAR), '__null__'))) AS campaign_key,
            spend_date AS date_key, platform, impressions, clicks, spend_usd,
            CASE WHEN clicks > 0 THEN CAST(CAST(sign(spend_usd) * ((2 * abs(CAST(spend_usd * 100 AS HUGEINT)) * 100 + clicks) // (2 * CAST(clicks AS HUGEINT))) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(10,4)) ELSE CAST(0 AS DECIMAL(10,4)) END AS cpc_usd, CASE WHEN impressions > 0 THEN CAST(CAST(sign(clicks) * ((2 * abs(CAST(clicks AS HUGEINT)) * 1000000 + impressions) // (2 * CAST(impressions AS HUGEINT))) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(10,6)) ELSE CAST(0 AS DECIMAL(10,6)) END AS ctr
     FROM stg_spend
 ),
 dim_campaign AS (
-    SELECT md5(concat_ws('-', coalesce(CAST(platform AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(campaign_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS campaign_key, campaign_id, campaign_name, platform,
+    SELECT md5(concat_ws('-', coalesce(CAST(platform AS VARCHAR), '__null__'), coalesce(CAST(campaign_id AS VARCHAR), '__null__'))) AS campaign_key, campaign_id, campaign_name, platform,
            min(spend_date) AS first_seen_date, max(spend_date) AS last_seen_date
     FROM stg_spend GROUP BY platform, campaign_id, campaign_name
 ),

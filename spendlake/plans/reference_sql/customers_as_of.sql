@@ -16,7 +16,7 @@ sequenced AS (
 ),
 snap AS (
     SELECT customer_id, email, full_name, plan_tier, signup_date, referral_source, _loaded_at,
-           md5(concat_ws('-', coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'), coalesce(CAST(_loaded_at AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS scd_id, _loaded_at AS updated_at, _loaded_at AS valid_from,
+           md5(concat_ws('-', coalesce(CAST(customer_id AS VARCHAR), '__null__'), coalesce(CAST(_loaded_at AS VARCHAR), '__null__'))) AS scd_id, _loaded_at AS updated_at, _loaded_at AS valid_from,
            lead(_loaded_at) OVER (PARTITION BY customer_id ORDER BY _loaded_at) AS valid_to
     FROM sequenced
     WHERE seq = 1 OR plan_tier IS DISTINCT FROM prev_tier OR email IS DISTINCT FROM prev_email
