@@ -218,61 +218,75 @@ def spend_date_spine(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def agg_channel_performance_current(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily channel performance over current spend: each campaign-day counted once at its latest values."""
     build = _build(spark, input_dir)
     return marts.daily_channel_performance(build.current_spend(), build.inputs.channel_mapping())
 
 
 def channel_weekly_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spend, reach and ratios per platform and ISO week over current spend, with channel labels."""
     build = _build(spark, input_dir)
     return marts.weekly_channel_performance(build.current_spend(), build.inputs.channel_mapping())
 
 
 def channel_monthly_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spend, reach and ratios per platform and calendar month over current spend, with channel labels."""
     build = _build(spark, input_dir)
     return marts.monthly_channel_performance(build.current_spend(), build.inputs.channel_mapping())
 
 
 def campaign_lifetime_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lifetime totals, active days, latest name and ratios per campaign over current spend."""
     return marts.campaign_lifetime(_current(spark, input_dir))
 
 
 def top_campaigns_by_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten highest-spending campaigns per platform and month over current spend."""
     return marts.top_campaigns_by_spend(_current(spark, input_dir))
 
 
 def campaign_daily_change(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each campaign-day's spend beside the campaign's previous active day, for pacing."""
     return analytics.campaign_daily_change(_current(spark, input_dir))
 
 
 def rolling_7day_channel_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trailing seven-day spend, reach, active campaigns and ratios per platform and day."""
     return analytics.rolling_7day_channel_spend(_current(spark, input_dir))
 
 
 def campaign_spend_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Campaign-days whose spend departs by more than three standard deviations from the previous 28 days."""
     return analytics.campaign_spend_anomalies(_current(spark, input_dir))
 
 
 def campaign_gap_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Days inside each campaign's active span for which no spend row was delivered."""
     return analytics.campaign_gap_days(_current(spark, input_dir))
 
 
 def channel_zero_spend_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Days of each platform's active span with no spend at all."""
     return analytics.channel_zero_spend_days(_current(spark, input_dir))
 
 
 def approx_active_campaigns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimated distinct active campaigns per platform and day, from mergeable sketches."""
     return analytics.approx_active_campaigns(_current(spark, input_dir))
 
 
 def cpc_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate median and upper percentiles of row cost per click per platform and month."""
     return analytics.cpc_percentiles(_current(spark, input_dir))
 
 
 def channel_spend_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily spend forecast per platform for the next four weeks, for budget pacing."""
     return analytics.channel_spend_forecast(_current(spark, input_dir))
 
 
 def spend_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Campaign-days whose numbers a later delivery restated, with first and latest spend."""
     return current.restatements(Inputs(spark, input_dir).deliveries())
 
 
@@ -291,11 +305,13 @@ def _sources(inputs: Inputs):
 
 
 def source_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Age of each source's newest load, graded pass, warn or error against its limits."""
     inputs = Inputs(spark, input_dir)
     return quality.source_freshness(_sources(inputs), inputs.as_of)
 
 
 def freshness_breach_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Periods in which each source exceeded its freshness limits, from gaps between deliveries."""
     return quality.breach_periods(_sources(Inputs(spark, input_dir)))
 
 
@@ -331,6 +347,7 @@ def data_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def feed_schema_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each feed's columns and types against what the loaders expect, with null counts."""
     i = Inputs(spark, input_dir)
     parts = [
         quality.schema_report(spark, "meta", i.meta_raw(), schemas.META),
@@ -341,6 +358,7 @@ def feed_schema_check(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cast_violations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Feed values the strict conform casts would reject, so a load can be stopped before bronze fails."""
     i = Inputs(spark, input_dir)
     return spend_checks.cast_violations(i.meta_raw(), i.google_raw(), i.customers_raw())
 
@@ -361,50 +379,60 @@ def account_delivery_freshness(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def raw_exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spend rows delivered more than once with identical values."""
     i = Inputs(spark, input_dir)
     return spend_checks.raw_exact_duplicates(i.meta_raw(), i.google_raw())
 
 
 def late_spend_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spend rows delivered later than the spend freshness error limit after their day ended."""
     i = Inputs(spark, input_dir)
     return spend_checks.late_spend_rows(i.meta_raw(), i.google_raw(), quality.SPEND_FRESHNESS[1])
 
 
 def null_key_spend_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw spend rows whose tested columns are null, one row per failed column."""
     i = Inputs(spark, input_dir)
     return spend_checks.null_key_spend_rows(i.meta_raw(), i.google_raw())
 
 
 def cross_platform_id_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ids used on both platforms, which only the platform-qualified key keeps apart."""
     i = Inputs(spark, input_dir)
     return spend_checks.cross_platform_id_collisions(i.meta_raw(), i.google_raw())
 
 
 def campaign_renames(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Campaigns delivered under more than one name, which duplicate the dimension's key."""
     return spend_checks.campaign_renames(Inputs(spark, input_dir).stg_spend())
 
 
 def duplicate_spend_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fact spend keys occurring more than once (repeated or restated rows)."""
     return spend_checks.duplicate_spend_keys(Inputs(spark, input_dir).fct_daily_spend())
 
 
 def negative_spend_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fact rows with negative spend, the warehouse's custom spend test."""
     return spend_checks.negative_spend_facts(Inputs(spark, input_dir).fct_daily_spend())
 
 
 def orphan_spend_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fact rows whose date or campaign key has no dimension row."""
     i = Inputs(spark, input_dir)
     stg = i.stg_spend()
     return spend_checks.orphan_spend_facts(star.fct_daily_spend(stg), i.dim_date(), star.dim_campaign(stg))
 
 
 def invalid_accepted_values(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Values outside the accepted platform and plan tier lists, one row per value."""
     i = Inputs(spark, input_dir)
     stg_customers = history.incremental_upsert(None, i.bronze_customers().drop("_bronze_loaded_at"))
     return spend_checks.invalid_accepted_values(i.stg_spend(), stg_customers)
 
 
 def spend_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows and spend per platform from raw feeds through fact, current spend and mart."""
     i = Inputs(spark, input_dir)
     stg = i.stg_spend()
     current_rows = WarehouseBuild(i).current_spend()
