@@ -1,47 +1,84 @@
 """Streaming type 2 customer history.
 
-Customer extracts land as Parquet files; each micro-batch applies the
-extracts it holds, in ascending time, as snapshot runs (see
-:func:`spendlake.operators.history.scd2_merge`).  Closed versions are
-appended per batch and the open versions are rewritten as a new committed
-version, both under the batch id.  A batch replayed after a failure finds its
-versions committed and does nothing, and extracts at or before the latest
-applied time change nothing, so each extract is applied exactly once.
+Customer extracts land as Parquet files, and one extract may span several
+files and micro-batches.  Each micro-batch is first staged, partitioned by
+extract time (re-staging a replayed batch overwrites its own folder).  An
+extract is applied once it is complete: when a later extract has arrived, or
+when the stream has caught up with everything landed.  Complete extracts are
+applied in ascending time as snapshot runs (see
+:func:`spendlake.operators.history.scd2_merge`); the history version they
+produce is committed under the time of the newest applied extract, which is
+also the mark below which extracts change nothing.  Closed versions are
+written once per run and the open versions rewritten, so old history is never
+read again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators.conform import move_load_time_last
-from spendlake.operators.history import HISTORY_COLUMNS, high_water_mark, scd2_merge
+from spendlake.operators.history import HISTORY_COLUMNS, scd2_merge
 from spendlake.sources.feeds import stream_source_path
-from spendlake.sources.storage import Warehouse
+from spendlake.sources.storage import Warehouse, run_id_for
 
 TABLE = "snap_customers_stream"
+STAGING = "snap_customers_stream_staging"
 
 
 class CustomerHistoryStore:
-    """History stored per micro-batch: versions it closed plus all open versions (``state``)."""
+    """History stored per run: versions it closed plus all open versions (``state``)."""
 
     def __init__(self, spark: SparkSession, wh: Warehouse):
         self.spark = spark
         self.wh = wh
+        self.staging = wh.location("staging", STAGING)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        run = f"b{batch_id:012d}"
+    def applied_through(self) -> dt.datetime | None:
+        run = self.wh.latest_run("snapshots", TABLE)
+        return dt.datetime.strptime(run, "%Y%m%dT%H%M%S") if run else None
+
+    def stage(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep a micro-batch's rows until their extract is complete."""
+        rows = move_load_time_last(batch).where(F.col("_loaded_at").isNotNull())
+        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch"
+        ).parquet(self.staging)
+
+    def apply_complete(self, caught_up: bool) -> None:
+        """Apply every complete extract newer than the applied mark, as one run."""
+        try:
+            staged = self.spark.read.parquet(self.staging).drop("batch")
+        except AnalysisException:
+            return
+        mark = self.applied_through()
+        pending = staged if mark is None else staged.where(F.col("_loaded_at") > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
+        # Extract times still pending: one value per extract, a small list.
+        times = sorted(r._loaded_at for r in pending.select("_loaded_at").distinct().collect())
+        ready = times if caught_up else times[:-1]
+        if not ready:
+            return
+        newest = ready[-1]
+        run = run_id_for(newest)
         if self.wh.is_committed("snapshots", TABLE, run):
             return
         previous = self.wh.latest_run("snapshots", TABLE, before=run)
         open_prev = self.wh.read("snapshots", TABLE, previous).where(F.col("state") == "open").drop("state") if previous else None
-        mark = high_water_mark(open_prev, "valid_from")
-        result = scd2_merge(open_prev, move_load_time_last(batch), applied_mark=mark)
+        batch = pending.where(F.col("_loaded_at") <= F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz"))
+        result = scd2_merge(open_prev, batch, applied_mark=mark)
         result.conflicts.write.mode("overwrite").parquet(self.wh.version_path("quarantine", "snap_customers_conflicts_stream", run))
         versions = result.closed.unionByName(result.open).withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
         self.wh.write(versions.select(*HISTORY_COLUMNS, "state"), "snapshots", TABLE, run, ("state",))
         result.release()
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.stage(batch, batch_id)
+        self.apply_complete(caught_up=False)
+
     def history(self) -> DataFrame:
         latest = self.wh.latest_run("snapshots", TABLE)
         if latest is None:
@@ -52,8 +89,19 @@ class CustomerHistoryStore:
         return kept.select(*HISTORY_COLUMNS)
 
 
-def apply_customer_extracts(spark: SparkSession, customers_path: str, wh: Warehouse, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply every landed customer extract to the streamed history, then return it."""
+def apply_customer_extracts(
+    spark: SparkSession,
+    customers_path: str,
+    wh: Warehouse,
+    max_files_per_trigger: int | None = None,
+    complete_when_caught_up: bool = True,
+) -> DataFrame:
+    """Apply every complete landed customer extract to the streamed history, then return it.
+
+    With ``complete_when_caught_up`` (for runs started after a delivery has
+    fully landed) the newest extract is applied once everything landed has
+    been read; without it, the newest extract waits until a later one arrives.
+    """
     store = CustomerHistoryStore(spark, wh)
     reader = spark.readStream.schema(spark.read.parquet(customers_path).schema)
     if max_files_per_trigger:
@@ -68,4 +116,6 @@ def apply_customer_extracts(spark: SparkSession, customers_path: str, wh: Wareho
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if complete_when_caught_up:
+        store.apply_complete(caught_up=True)
     return store.history()

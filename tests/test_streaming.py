@@ -82,3 +82,26 @@ def test_customer_history_stream_equals_batch_replay(spark, tmp_path):
     history = customer_stream.apply_customer_extracts(spark, str(landing), wh)
     replay = scd2_merge(None, move_load_time_last(spark.createDataFrame([r for e in extracts for r in e], feeds.CUSTOMERS))).history()
     assert sorted(map(tuple, history.collect()), key=str) == sorted(map(tuple, replay.collect()), key=str)
+
+
+def test_extract_split_over_files_is_applied_once_whole(spark, tmp_path):
+    e1 = feeds.extract(1)
+    e2 = feeds.extract(2, {3: ("growth", "user3@example.test")}, drop={5}, extra=[9])
+    replay = sorted(map(tuple, scd2_merge(None, move_load_time_last(spark.createDataFrame(e1 + e2, feeds.CUSTOMERS))).history().collect()), key=str)
+
+    # Both halves landed before the run, read in separate micro-batches.
+    landing = tmp_path / "a"
+    for name, rows in (("e1", e1), ("e2-part1", e2[:4]), ("e2-part2", e2[4:])):
+        land(spark, landing, rows, feeds.CUSTOMERS, f"{name}.parquet")
+    history = customer_stream.apply_customer_extracts(spark, str(landing), Warehouse(spark, str(tmp_path / "wh-a")), max_files_per_trigger=1)
+    assert sorted(map(tuple, history.collect()), key=str) == replay
+
+    # The second half lands after a run that holds the newest extract back.
+    landing = tmp_path / "b"
+    wh = Warehouse(spark, str(tmp_path / "wh-b"))
+    land(spark, landing, e1, feeds.CUSTOMERS, "e1.parquet")
+    land(spark, landing, e2[:4], feeds.CUSTOMERS, "e2-part1.parquet")
+    customer_stream.apply_customer_extracts(spark, str(landing), wh, complete_when_caught_up=False)
+    land(spark, landing, e2[4:], feeds.CUSTOMERS, "e2-part2.parquet")
+    history = customer_stream.apply_customer_extracts(spark, str(landing), wh)
+    assert sorted(map(tuple, history.collect()), key=str) == replay
