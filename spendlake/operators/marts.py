@@ -112,6 +112,24 @@ def campaign_lifetime(current: DataFrame) -> DataFrame:
     )
 
 
+def campaign_dimension_current(current: DataFrame) -> DataFrame:
+    """One row per platform and campaign over current spend, named by its latest day.
+
+    Unlike the name-grained campaign dimension, a renamed campaign keeps one
+    row (and one key), so joining facts to it never multiplies them;
+    ``names`` tells how many names the campaign was delivered under.
+    """
+    per_campaign = current.groupBy("platform", "campaign_id").agg(
+        F.max_by("campaign_name", "spend_date").alias("campaign_name"),
+        F.count_distinct("campaign_name").cast("bigint").alias("names"),
+        F.min("spend_date").alias("first_seen_date"),
+        F.max("spend_date").alias("last_seen_date"),
+    )
+    return per_campaign.select(
+        campaign_key().alias("campaign_key"), "campaign_id", "campaign_name", "platform", "names", "first_seen_date", "last_seen_date"
+    )
+
+
 def top_campaigns_by_spend(current: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-spending campaigns per platform and month.
 

@@ -240,6 +240,11 @@ def campaign_lifetime_performance(spark: SparkSession, input_dir: str) -> DataFr
     return marts.campaign_lifetime(_current(spark, input_dir))
 
 
+def campaign_dimension_current(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per platform and campaign over current spend, with its latest name and a single key."""
+    return marts.campaign_dimension_current(_current(spark, input_dir))
+
+
 def top_campaigns_by_spend(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ten highest-spending campaigns per platform and month over current spend."""
     return marts.top_campaigns_by_spend(_current(spark, input_dir))
