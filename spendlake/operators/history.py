@@ -234,3 +234,46 @@ def tier_transitions(history: DataFrame, key: str = "customer_id", col: str = "p
     after = history.select(key, F.col("valid_from").alias("changed_at"), F.col(col).alias("to_tier"))
     moves = before.join(after, on=[key, "changed_at"], how="inner").where(~F.col("from_tier").eqNullSafe(F.col("to_tier")))
     return moves.groupBy("changed_at", "from_tier", "to_tier").agg(F.count("*").cast("bigint").alias("customers"))
+
+
+# Order of the valid plan tiers, lowest first; other values are not ranked.
+TIER_ORDER = ("free", "starter", "growth", "enterprise")
+
+
+def _tier_rank(c: Column) -> Column:
+    rank = F.lit(None).cast("int")
+    for i, tier in enumerate(TIER_ORDER, start=1):
+        rank = F.when(c == tier, F.lit(i)).otherwise(rank)
+    return rank
+
+
+def tier_funnel(history: DataFrame, extract_times: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Customers per plan tier at each extract, with upgrades and downgrades since the previous one.
+
+    ``extract_times`` holds one ``loaded_at`` per extract.  Version bounds are
+    extract times, so each version is matched to the extracts it covers by
+    equi-joins on those times and an explode of the covered extract numbers;
+    no range join is needed.  A customer counts at an extract when a version
+    is valid then (deletes do not close versions).  ``upgrades`` and
+    ``downgrades`` count customers of the tier who were in a lower or higher
+    valid tier at the previous extract.
+    """
+    numbered = extract_times.select("loaded_at").distinct().withColumn("idx", F.row_number().over(Window.orderBy("loaded_at")))
+    starts = numbered.select(F.col("loaded_at").alias("valid_from"), F.col("idx").alias("first_idx"))
+    ends = numbered.select(F.col("loaded_at").alias("valid_to"), F.col("idx").alias("end_idx"))
+    after_last = numbered.agg(F.max("idx") + 1).scalar()
+    spans = history.join(starts, "valid_from").join(ends, "valid_to", "left")
+    state = spans.select(
+        key,
+        "plan_tier",
+        F.explode(F.sequence("first_idx", F.coalesce("end_idx", after_last) - 1)).alias("idx"),
+    )
+    previous = state.select(key, (F.col("idx") + 1).alias("idx"), F.col("plan_tier").alias("previous_tier"))
+    moves = state.join(previous, [key, "idx"], "left")
+    now, before = _tier_rank(F.col("plan_tier")), _tier_rank(F.col("previous_tier"))
+    counts = moves.groupBy("idx", "plan_tier").agg(
+        F.count("*").cast("bigint").alias("customers"),
+        F.count_if(now > before).cast("bigint").alias("upgrades"),
+        F.count_if(now < before).cast("bigint").alias("downgrades"),
+    )
+    return counts.join(numbered, "idx").select("loaded_at", "plan_tier", "customers", "upgrades", "downgrades")

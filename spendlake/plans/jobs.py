@@ -136,6 +136,13 @@ def tier_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     return history.tier_transitions(snap_customers(spark, input_dir))
 
 
+def customer_tier_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Customers per plan tier at each extract, with upgrades and downgrades since the previous extract."""
+    build = _build(spark, input_dir)
+    times = customers.with_extract_time(build.inputs.customers_raw()).where(F.col("loaded_at").isNotNull()).select("loaded_at")
+    return history.tier_funnel(build.relation("snap_customers"), times)
+
+
 def signup_cohort_tiers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Current customers per sign-up month and stored plan tier."""
     return customers.signup_cohort_tiers(stg_customers_incremental(spark, input_dir))
