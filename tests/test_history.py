@@ -148,3 +148,31 @@ def test_as_of_is_half_open(spark):
     at = {r.customer_id: r.plan_tier for r in history.history_as_of(hist, T(3)).collect()}
     assert at == {1: "growth"}
     assert {r.customer_id for r in history.history_as_of(hist, dt.datetime(2024, 2, 2)).collect()} == {1}
+
+
+def test_tier_funnel_counts_moves_between_extracts(spark):
+    hist = spark.createDataFrame(
+        [
+            (1, "free", T(1), T(2)),
+            (1, "growth", T(2), None),  # upgrade at the second extract
+            (2, "enterprise", T(1), T(3)),
+            (2, "starter", T(3), None),  # downgrade at the third extract
+            (3, "Pro", T(1), T(2)),
+            (3, "free", T(2), None),  # an unranked tier moves nowhere
+            (4, "free", T(3), None),  # first seen at the third extract
+        ],
+        "customer_id bigint, plan_tier string, valid_from timestamp_ntz, valid_to timestamp_ntz",
+    )
+    times = spark.createDataFrame([(T(1),), (T(2),), (T(3),), (T(3),)], "loaded_at timestamp_ntz")
+    got = {(r.loaded_at, r.plan_tier): (r.customers, r.upgrades, r.downgrades) for r in history.tier_funnel(hist, times).collect()}
+    assert got == {
+        (T(1), "free"): (1, 0, 0),
+        (T(1), "enterprise"): (1, 0, 0),
+        (T(1), "Pro"): (1, 0, 0),
+        (T(2), "growth"): (1, 1, 0),
+        (T(2), "enterprise"): (1, 0, 0),
+        (T(2), "free"): (1, 0, 0),
+        (T(3), "growth"): (1, 0, 0),
+        (T(3), "starter"): (1, 0, 1),
+        (T(3), "free"): (2, 0, 0),
+    }
