@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.llm.columns import documents, mixed, slices, text_or_empty
@@ -23,6 +23,8 @@ from spendlake.llm.storage import stored
 from spendlake.llm.suffixes import common_prefixes, suffix_array
 
 GRAM = 16
+#: Stands for a missing id. A column without nulls lets all joins share one shuffle of the texts.
+_NO_ID = -(1 << 63)
 #: Stands between contexts in a shard; no UTF-8 text has this byte.
 _BREAK = np.uint8(255)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -171,7 +173,7 @@ def _repeats(docs: DataFrame, length: int, shard_bytes: int, crowd: int) -> Data
     """``doc_id`` and ``runs`` of windows that also start earlier, for each document that has any."""
     by_group = Window.partitionBy("group")
     by_text = Window.partitionBy("group", "whole").orderBy("doc_id", "at")
-    met = _contexts(docs.where("doc_id is not null"), length).repartition("group").withColumn("age", F.rank().over(by_text))
+    met = _contexts(docs.where(F.col("doc_id") != _NO_ID), length).repartition("group").withColumn("age", F.rank().over(by_text))
     met = met.withColumn("n_texts", F.sum((F.col("age") == 1).cast("int")).over(by_group))
     again = F.col("repeats") | (F.col("age") > 1)
     unsure = F.when(~again, F.struct("at", "group", (F.col("n_texts") > crowd).alias("crowded")))
@@ -199,6 +201,10 @@ def removed_spans(runs: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(start[new].tolist(), end[last].tolist(), strict=True))
 
 
+def _key() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+
+
 def _kept(raw: memoryview | pa.Buffer, spans: list[tuple[int, int]]) -> bytes:
     edges = [0, *[edge for span in spans for edge in span], len(raw)]
     return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
@@ -227,9 +233,10 @@ def without_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 4_000
             spans = [[{"start": a, "end": b} for a, b in own] for own in removed]
             yield pa.record_batch([batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(spans, kind)], names=["doc_id", "kept", "removed"])
 
-    texts = documents(docs)
+    texts = documents(docs).withColumn("doc_id", _key())
     found = texts.join(_repeats(texts, length, shard_bytes, crowd), "doc_id", "left")
-    return found.mapInArrow(cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>")
+    cuts = found.mapInArrow(cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>")
+    return cuts.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def cleaned(docs: DataFrame, length: int = 100, shard_bytes: int = 4_000_000, crowd: int = 50_000) -> DataFrame:
@@ -246,7 +253,7 @@ def cleaned(docs: DataFrame, length: int = 100, shard_bytes: int = 4_000_000, cr
             columns.insert(names.index("text"), pa.array([kept.decode(errors="ignore") for kept, _ in _cuts(batch, length)], pa.string()))
             yield pa.record_batch(columns, names=names)
 
-    texts = documents(docs)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), others)
+    texts = documents(docs).withColumn("doc_id", _key())
+    rows = docs.select(_key().alias("doc_id"), text_or_empty().alias("text"), others)
     found = rows.join(_repeats(texts, length, shard_bytes, crowd), "doc_id", "left")
     return found.mapInArrow(cut, docs.schema)
