@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from bisect import insort
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -15,6 +16,10 @@ from spendlake.llm.tokens import token_reader
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+def _emptiness(window: tuple) -> int:
+    return -window[0]
+
+
 def balanced(sizes: Sequence[int], windows: int) -> list[list[int]]:
     """The indexes of ``sizes`` dealt to ``windows`` of nearly equal sums.
 
@@ -28,11 +33,13 @@ def balanced(sizes: Sequence[int], windows: int) -> list[list[int]]:
     while len(heap) > 1:
         (_, order, left), (_, _, right) = heapq.heappop(heap), heapq.heappop(heap)
         alone = windows - len(right)
-        merged = left[:alone]
         shared = left[alone:]
-        merged += [(a + b, (x, y)) for (a, x), (b, y) in zip(shared, reversed(right), strict=False)]
-        merged += right[: len(right) - len(shared)]
-        merged.sort(key=lambda window: -window[0])
+        new = [(a + b, (x, y)) for (a, x), (b, y) in zip(shared, reversed(right), strict=False)]
+        new += right[: len(right) - len(shared)]
+        merged = left
+        del merged[alone:]
+        for window in new:
+            insort(merged, window, key=_emptiness)
         least = merged[-1][0] if len(merged) == windows else 0
         heapq.heappush(heap, (least - merged[0][0], order, merged))
     return [_items(tree) for _, tree in heap[0][2]] if heap else []

@@ -36,7 +36,7 @@ class TokenReader:
     emptied once it holds ``remembered`` words, so it doesn't grow with the corpus.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000) -> None:
+    def __init__(self, path: str, remembered: int = 2_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
