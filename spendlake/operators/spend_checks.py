@@ -152,7 +152,7 @@ def cast_violations(meta_raw: DataFrame, google_raw: DataFrame, customers_raw: D
         ],
     )
     ts = F.col("_loaded_at").cast("string")
-    customers = _violations(customers_raw, "customers", [("_loaded_at", ts.isNotNull() & ~ts.rlike(ISO_DATETIME_PATTERN), ts)])
+    customers = _violations(customers_raw, "customers", [("_loaded_at", ts.isNotNull() & (~ts.rlike(ISO_DATETIME_PATTERN) | ts.try_cast("timestamp").isNull()), ts)])
     return meta.unionByName(google).unionByName(customers)
 
 

@@ -173,12 +173,12 @@ def customers_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     labelled = customers.label_customer_rows(inputs.customers_raw())
     stored = _write_split(inputs, labelled, "customers_split")
-    return customers.quarantined_customers(stored)
+    return customers.quarantined_customers(stored.where("outcome = 'quarantined'"))
 
 
 def _write_split(inputs: Inputs, labelled: DataFrame, name: str) -> DataFrame:
     outcome = F.when(F.size("reasons") > 0, "quarantined").otherwise("clean")
-    return inputs.warehouse.write(labelled.withColumn("outcome", outcome), "quarantine", name, run_id_for(inputs.as_of), ("outcome",))
+    return inputs.warehouse.write(labelled.withColumn("outcome", outcome), "quarantine", name, run_id_for(inputs.as_of), ("outcome",), gather=False)
 
 
 def approx_customers_per_tier(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def channel_performance_preview(spark: SparkSession, input_dir: str) -> DataFram
 
 
 def fct_daily_spend_partition_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rebuild one month of the stored fact in place, leaving other days untouched."""
+    """Rebuild one month of the stored fact, leaving other days untouched."""
     start, end = DEFAULT_REFRESH_RANGE
     return _build(spark, input_dir).refresh_fact_partitions(start, end)
 
@@ -349,8 +349,8 @@ def daily_warehouse_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def warehouse_refresh_restart(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Finish a refresh that stopped part-way; committed relations are reused."""
-    return _build(spark, input_dir).refresh()
+    """Finish a refresh that stopped part-way, reusing the relations it committed."""
+    return WarehouseBuild(Inputs(spark, input_dir), resume=True).refresh()
 
 
 def data_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -380,7 +380,7 @@ def spend_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     labelled = spend_checks.label_spend_rows(inputs.meta_raw(), inputs.google_raw())
     stored = _write_split(inputs, labelled, "spend_split")
-    return spend_checks.quarantined_spend(stored)
+    return spend_checks.quarantined_spend(stored.where("outcome = 'quarantined'"))
 
 
 def account_delivery_freshness(spark: SparkSession, input_dir: str) -> DataFrame:

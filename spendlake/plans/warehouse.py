@@ -4,12 +4,12 @@ Relations are built in a fixed order.  Each stored relation is written as a
 new version of its table under the run's id (derived from ``as_of``) and
 committed only once complete, so:
 
-* a repeat with the same ``as_of`` finds every relation committed and
-  rebuilds nothing, giving the same tables and report;
-* a run that stopped part-way is resumed by running again: committed
-  relations are reused, an interrupted write is redone from scratch, and the
-  incremental and history tables read the state committed *before* this run,
-  so each customer extract is applied exactly once.
+* every build reads the feeds as they are now and replaces what an earlier build
+  of the same run left; unchanged feeds give the same tables and report;
+* a refresh that stopped part-way is finished with ``resume``: relations it
+  committed since the last finished refresh are reused, the rest is built;
+* the incremental and history tables start from the state committed *before*
+  this run, so each customer extract is applied exactly once.
 
 Bronze relations are views over the raw tables and hold no copy.
 """
@@ -98,14 +98,19 @@ REPORT_SCHEMA = "relation string, rows bigint, failures bigint, status string"
 class WarehouseBuild:
     """Builds the warehouse relations of one run into ``inputs.warehouse``."""
 
-    def __init__(self, inputs: Inputs):
+    def __init__(self, inputs: Inputs, resume: bool = False):
         self.inputs = inputs
         self.spark = inputs.spark
         self.wh = inputs.warehouse
         self.run_id = run_id_for(inputs.as_of)
         self._built: dict[str, DataFrame] = {}
+        self._since = self.wh.committed_at("ops", "refresh_report", self.run_id) if resume else None
 
     # -- building ---------------------------------------------------------------
+    def _reusable(self, layer: str, table: str) -> bool:
+        """Whether the refresh that is being resumed has already committed the table."""
+        return self._since is not None and self.wh.committed_at(layer, table, self.run_id) > self._since
+
     def _compute(self, name: str) -> DataFrame:
         i = self.inputs
         if name == "raw.meta_ads_spend":
@@ -142,7 +147,7 @@ class WarehouseBuild:
         raise KeyError(name)
 
     def relation(self, name: str) -> DataFrame:
-        """The relation for this run: reused when committed, else built and stored."""
+        """The relation for this run, built and stored once per build."""
         if name in self._built:
             return self._built[name]
         rel = RELATION_BY_NAME[name]
@@ -150,8 +155,10 @@ class WarehouseBuild:
             df = self._snapshot()
         elif rel.layer is None:
             df = materialize_view(self._compute(name), name)
-        elif self.wh.is_committed(rel.layer, rel.table, self.run_id):
+        elif self._reusable(rel.layer, rel.table):
             df = self.wh.read(rel.layer, rel.table, self.run_id, columns=self._columns(name))
+            if not self._reusable("ops", f"load_report_{rel.table}"):
+                self._report_load(name, df)
         else:
             df = self.wh.write(self._compute(name), rel.layer, rel.table, self.run_id, rel.partition_by)
             self._report_load(name, df)
@@ -183,23 +190,23 @@ class WarehouseBuild:
         part of this run, so closed versions are written once and never again.
         """
         wh, run = self.wh, self.run_id
-        if not wh.is_committed("snapshots", "snap_customers", run):
+        if not self._reusable("snapshots", "snap_customers"):
             previous = wh.latest_run("snapshots", "snap_customers", before=run)
             open_prev = None
             if previous:
                 open_prev = wh.read("snapshots", "snap_customers", previous).where(F.col("state") == "open").drop("state")
             mark = history.high_water_mark(open_prev, "valid_from")
             result = history.scd2_merge(open_prev, self.relation("raw.customers"), applied_mark=mark)
-            result.conflicts.write.mode("overwrite").parquet(wh.version_path("quarantine", "snap_customers_conflicts", run))
+            wh.write(result.conflicts, "quarantine", "snap_customers_conflicts", run)
             versions = result.closed.unionByName(result.open).withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
-            wh.write(versions.select(*history.HISTORY_COLUMNS, "state"), "snapshots", "snap_customers", run, ("state",))
+            wh.write(versions.select(*history.HISTORY_COLUMNS, "state"), "snapshots", "snap_customers", run, ("state",), gather=False)
             result.release()
         return self.snapshot_history()
 
     def snapshot_history(self) -> DataFrame:
         runs = [r for r in self.wh.committed_runs("snapshots", "snap_customers") if r <= self.run_id]
-        stored = self.spark.read.parquet(self.wh.location("snapshots", "snap_customers"))
-        kept = stored.where(F.col("run").isin(runs) & ((F.col("state") == "closed") | (F.col("run") == self.run_id)))
+        stored = self.wh.read_runs("snapshots", "snap_customers", runs)
+        kept = stored.where((F.col("state") == "closed") | (F.col("run") == self.run_id))
         return kept.select(*history.HISTORY_COLUMNS)
 
     # -- current spend -----------------------------------------------------------
@@ -212,12 +219,14 @@ class WarehouseBuild:
         """
         if "spend_current" not in self._built:
             wh, run = self.wh, self.run_id
-            if not wh.is_committed("silver", "spend_current", run):
+            if self._reusable("silver", "spend_current"):
+                stored = wh.read("silver", "spend_current", run)
+            else:
                 deliveries = self.inputs.deliveries()
                 null_key = F.col("campaign_id").isNull() | F.col("spend_date").isNull()
                 wh.write(deliveries.where(null_key), "quarantine", "spend_null_keys", run)
-                wh.write(current.delivery_frontier(deliveries), "silver", "spend_current", run)
-            self._built["spend_current"] = wh.read("silver", "spend_current", run)
+                stored = wh.write(current.delivery_frontier(deliveries), "silver", "spend_current", run)
+            self._built["spend_current"] = stored
         return current.current_from_frontier(self._built["spend_current"]).current
 
     # -- testing ----------------------------------------------------------------
@@ -259,40 +268,24 @@ class WarehouseBuild:
             if stop_after == rel.name:
                 break
         out = self.spark.createDataFrame(report, REPORT_SCHEMA)
-        self.wh.write(out, "ops", "refresh_report", self.run_id)
-        return self.wh.read("ops", "refresh_report", self.run_id)
+        if stop_after:
+            return out
+        return self.wh.write(out, "ops", "refresh_report", self.run_id)
 
     # -- partial rebuilds ---------------------------------------------------------
     def refresh_fact_partitions(self, start: str, end: str) -> DataFrame:
         """Rebuild the stored fact for days ``start``..``end`` only, from this run's staged spend.
 
-        The newest stored fact is partitioned by ``date_key``.  Rows derived
-        from the staged spend of those days replace exactly their day
-        partitions (dynamic partition overwrite); a day of the range that no
-        longer has staged rows is overwritten with an empty set.  Every other
-        day's files, including rows with a null date, stay untouched.  With
-        no stored fact yet, the whole fact is built first.
+        The rows derived from the staged spend of those days are committed as
+        the new content of the range in the newest stored fact.  All other
+        days, rows with a null date included, keep their files; a day without
+        staged rows becomes empty.  A stop before the commit changes nothing.
+        With no stored fact yet, the whole fact is built first.
         """
         fact_run = self.wh.latest_run("gold", "fct_daily_spend")
         if fact_run is None:
             self.relation("fct_daily_spend")
             fact_run = self.run_id
-        root = self.wh.version_path("gold", "fct_daily_spend", fact_run)
-        stored = self.wh.read("gold", "fct_daily_spend", fact_run, columns=star.FACT_COLUMNS)
-        in_range = F.col("date_key").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
         staged = self.relation("stg_spend").where(F.col("spend_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-        rows = star.fct_daily_spend(staged)
-        # Days of the range present in storage but no longer staged: one value per day, a small set.
-        vanished = stored.where(in_range).select("date_key").distinct().join(rows.select("date_key").distinct(), "date_key", "left_anti")
-        gone = sorted(r.date_key for r in vanished.collect())
-        (
-            rebalance(rows, "date_key")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date_key")
-            .parquet(root)
-        )
-        empty = rows.limit(0).drop("date_key")
-        for day in gone:
-            empty.write.mode("overwrite").parquet(f"{root}/date_key={day.isoformat()}")
-        return self.wh.read("gold", "fct_daily_spend", fact_run, columns=star.FACT_COLUMNS)
+        rows = star.fct_daily_spend(staged).select(*star.FACT_COLUMNS)
+        return self.wh.write(rows, "gold", "fct_daily_spend", fact_run, ("date_key",), replaces=("date_key", start, end))

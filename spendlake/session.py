@@ -41,11 +41,22 @@ def build_session(master: str | None = None, app_name: str = "spendlake", **conf
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Root folder of the warehouse layers, from the session configuration."""
+    """Root folder of the warehouse layers, from the session configuration.
+
+    On a cluster it has to be storage that all executors share, so a local default is refused.
+    """
     root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+    require_shared(root, spark.conf.get("spark.master", "local"), spark.conf.get("spark.hadoop.fs.defaultFS", "file:///"))
     return root.rstrip("/")
 
 
+def require_shared(root: str, master: str, default_fs: str = "file:///") -> None:
+    """Raise an error if ``root`` is a folder of one machine while ``master`` is a cluster."""
+    scheme = root.split(":", 1)[0] if ":/" in root else default_fs.split(":", 1)[0]
+    if scheme == "file" and not master.startswith("local"):
+        raise ValueError(f"{root} is local to each machine: set {WAREHOUSE_CONF} to storage that all executors share")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder; set under the warehouse root only when unset."""
     sc = spark.sparkContext

@@ -9,6 +9,8 @@ leading and trailing spaces.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,13 @@ def _reader(spark: SparkSession, null_value: str):
     )
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, those with the same first line together."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start").where("file_block_start = 0")
+    found = lines.groupBy("file_path").agg(F.first("value").alias("header")).groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return [row.files for row in found.orderBy("header").collect()]  # one path per file
+
+
 def csv_scan_inferred(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Read a headered CSV feed, inferring column types from the text.
 
@@ -53,14 +62,17 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType, null_va
     """Read a headered CSV feed with declared column types, binding columns by header name.
 
     Every field is read as text and cast by name under ANSI rules, so the
-    header order does not matter and a value that does not parse as its
+    header order does not matter, in a folder not even from file to file, and a value that does not parse as its
     declared type fails the read instead of becoming null.
     """
-    raw = _reader(spark, null_value).csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"CSV feed at {path} lacks declared columns: {missing}")
-    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    parts = []
+    for files in _files_by_header(spark, path) or [path]:
+        raw = _reader(spark, null_value).csv(files)
+        missing = [f.name for f in schema.fields if f.name not in raw.columns]
+        if missing:
+            raise ValueError(f"CSV feed at {path} lacks declared columns: {missing}")
+        parts.append(raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 LOOKUP_SCHEMA = T.StructType(

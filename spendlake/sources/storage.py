@@ -2,12 +2,15 @@
 
 Without a table format that supports row-level writes, a job cannot replace a
 table it is still reading (the incremental customer table and the history
-both read their own previous state).  Every write therefore goes to a fresh
-version folder, ``<root>/<layer>/<name>/run=<run_id>``, and only after the
-write succeeded is ``run_id`` appended to the table's small commit log
-(``_commits``).  Readers take the newest committed version, so a job that
-stops part-way leaves at most an uncommitted folder that nobody reads, and a
-restart with the same run id simply writes that folder again.
+both read their own previous state).  Every write therefore goes to a folder of
+its own, ``<root>/<layer>/<name>/run=<run_id>/attempt=<id>``, and only after the
+write succeeded does the table's commit log (``_commits``) name that folder.
+Readers follow the log: the newest record of a run says which attempt counts.
+Nothing that was committed is written again, so jobs may run side by side, and
+one that stops part-way leaves at most a folder that nobody reads.
+
+A record can also cover a range of one column.  Its rows then stand in for those
+of the same range in the attempt before it, whose files stay as they are.
 
 Nothing is deleted here; retention of old versions is left to the operator of
 the storage.
@@ -16,6 +19,9 @@ the storage.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +30,18 @@ from pyspark.sql import types as T
 
 from spendlake.session import input_slug, storage_root
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("run_id", T.StringType(), False)])
+_COMMIT_SCHEMA = "run_id string, attempt string, at bigint, ranged string, low string, high string"
+
+
+class Commit(NamedTuple):
+    """One complete write: ``at`` orders records; ``ranged`` names the column whose range it replaces."""
+
+    run_id: str
+    attempt: str
+    at: int
+    ranged: str | None = None
+    low: str | None = None
+    high: str | None = None
 
 
 def run_id_for(as_of: str | dt.datetime) -> str:
@@ -37,7 +54,7 @@ def run_id_for(as_of: str | dt.datetime) -> str:
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a transform as a view with no stored copy; it always reflects its inputs."""
     df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    return df
 
 
 def rebalance(df: DataFrame, *cols: str) -> DataFrame:
@@ -51,7 +68,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._runs: dict[tuple[str, str], list[str]] = {}
+        self._log: dict[tuple[str, str], list[Commit]] = {}
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, input_dir: str) -> "Warehouse":
@@ -62,21 +79,31 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def version_path(self, layer: str, name: str, run_id: str) -> str:
-        return f"{self.location(layer, name)}/run={run_id}"
+        """The folder of the full write that counts for a run, or the run's folder if there is none."""
+        full = [c for c in self.commits(layer, name) if c.run_id == run_id and not c.ranged]
+        return self._attempt_path(layer, name, full[-1]) if full else f"{self.location(layer, name)}/run={run_id}"
 
-    def committed_runs(self, layer: str, name: str) -> list[str]:
-        """Committed run ids of a table, oldest first (one tiny row each).
+    def _attempt_path(self, layer: str, name: str, commit: Commit) -> str:
+        return f"{self.location(layer, name)}/run={commit.run_id}/attempt={commit.attempt}"
 
-        Read once per table and instance, then kept up to date by
-        :meth:`commit`; a single writer is assumed.
-        """
-        if (layer, name) not in self._runs:
+    def commits(self, layer: str, name: str) -> list[Commit]:
+        """The table's commit records, oldest first; read once per table and instance."""
+        if (layer, name) not in self._log:
             try:
-                log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.location(layer, name)}/_commits")
-                self._runs[(layer, name)] = sorted({r.run_id for r in log.collect()})
+                log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True)
+                records = [Commit(*row) for row in log.parquet(f"{self.location(layer, name)}/_commits").collect()]
             except AnalysisException:
-                self._runs[(layer, name)] = []
-        return list(self._runs[(layer, name)])
+                records = []
+            self._log[(layer, name)] = sorted(records, key=lambda c: (c.at, c.attempt))
+        return self._log[(layer, name)]
+
+    def committed_runs(self, layer: str, name: str) -> list[str]:
+        """Committed run ids of a table, oldest first."""
+        return sorted({c.run_id for c in self.commits(layer, name)})
+
+    def committed_at(self, layer: str, name: str, run_id: str) -> int:
+        """When the run last committed the table, as a number that grows; 0 if it never did."""
+        return max((c.at for c in self.commits(layer, name) if c.run_id == run_id), default=0)
 
     def latest_run(self, layer: str, name: str, at_or_before: str | None = None, before: str | None = None):
         runs = self.committed_runs(layer, name)
@@ -86,15 +113,11 @@ class Warehouse:
             runs = [r for r in runs if r < before]
         return runs[-1] if runs else None
 
-    def is_committed(self, layer: str, name: str, run_id: str) -> bool:
-        return run_id in self.committed_runs(layer, name)
-
-    def commit(self, layer: str, name: str, run_id: str) -> None:
-        """Record ``run_id`` as the newest complete version of the table."""
-        marker = self.spark.range(1).select(F.lit(run_id).alias("run_id"))
-        marker.write.mode("append").parquet(f"{self.location(layer, name)}/_commits")
-        runs = set(self.committed_runs(layer, name)) | {run_id}
-        self._runs[(layer, name)] = sorted(runs)
+    def commit(self, layer: str, name: str, commit: Commit) -> None:
+        """Record a complete write. Each record has a folder of its own, so writers don't meet."""
+        record = self.spark.createDataFrame([commit], _COMMIT_SCHEMA).coalesce(1)
+        record.write.parquet(f"{self.location(layer, name)}/_commits/{commit.attempt}")
+        self.commits(layer, name).append(commit)
 
     def write(
         self,
@@ -103,24 +126,34 @@ class Warehouse:
         name: str,
         run_id: str,
         partition_by: tuple[str, ...] = (),
+        gather: bool = True,
+        replaces: tuple[str, str, str] | None = None,
     ) -> DataFrame:
-        """Write ``df`` as version ``run_id`` of ``layer.name``, commit it, and return the stored table.
+        """Write ``df`` as the run's version of ``layer.name``, commit it, and return the stored rows.
+
+        With ``partition_by`` and ``gather`` the rows are first rebalanced on the
+        partition columns: rows of one partition value meet in few tasks (few files
+        per folder), while adaptive execution splits a value that holds too many
+        rows over several tasks.  Columns of few values don't need it.
 
-        With ``partition_by`` the rows are first rebalanced on the partition
-        columns: rows of one partition value meet in few tasks (few files per
-        folder), while adaptive execution splits a value that holds too many
-        rows over several tasks and merges small ones, from the sizes it
-        measures at run time.
+        ``replaces`` names a column with a first and last value: the write then
+        stands in for that range only.
         """
         columns = df.columns
-        if partition_by:
+        if partition_by and gather:
             df = rebalance(df, *partition_by)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(layer, name, run_id))
-        self.commit(layer, name, run_id)
-        return self.read(layer, name, run_id, columns=columns)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        attempt = f"a-{uuid.uuid4()}"
+        writer.parquet(f"{self.location(layer, name)}/run={run_id}/attempt={attempt}")
+        commit = Commit(run_id, attempt, time.time_ns(), *(replaces or ()))
+        self.commit(layer, name, commit)
+        if replaces:
+            return self.read(layer, name, run_id, columns=columns)
+        return self._stored(layer, name, commit, df.schema).select(*columns)
+
+    def _stored(self, layer: str, name: str, commit: Commit, schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self._attempt_path(layer, name, commit))
 
     def read(
         self,
@@ -133,9 +166,20 @@ class Warehouse:
         run = run_id or self.latest_run(layer, name)
         if run is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        df = self.spark.read.parquet(self.version_path(layer, name, run))
+        own = [c for c in self.commits(layer, name) if c.run_id == run]
+        last_full = max(i for i, c in enumerate(own) if not c.ranged)
+        df = self._stored(layer, name, own[last_full])
+        for c in own[last_full + 1 :]:
+            column = F.col(c.ranged)
+            replaced = column.between(F.lit(c.low).cast(df.schema[c.ranged].dataType), F.lit(c.high).cast(df.schema[c.ranged].dataType))
+            df = df.where(column.isNull() | ~replaced).unionByName(self._stored(layer, name, c, df.schema))
         return df.select(*columns) if columns else df
 
+    def read_runs(self, layer: str, name: str, runs: list[str]) -> DataFrame:
+        """The versions of several runs in one table, told apart by the column ``run``."""
+        paths = [self.version_path(layer, name, run) for run in runs]
+        return self.spark.read.option("basePath", self.location(layer, name)).parquet(*paths).drop("attempt")
+
     def append_rows(self, df: DataFrame, layer: str, name: str) -> None:
         """Append to a log-like table (run reports, refresh decisions)."""
-        df.write.mode("append").parquet(self.location(layer, name))
+        df.write.parquet(f"{self.location(layer, name)}/{uuid.uuid4()}")

@@ -64,15 +64,15 @@ class CustomerHistoryStore:
             return
         newest = ready[-1]
         run = run_id_for(newest)
-        if self.wh.is_committed("snapshots", TABLE, run):
+        if run in self.wh.committed_runs("snapshots", TABLE):
             return
         previous = self.wh.latest_run("snapshots", TABLE, before=run)
         open_prev = self.wh.read("snapshots", TABLE, previous).where(F.col("state") == "open").drop("state") if previous else None
         batch = pending.where(F.col("_loaded_at") <= F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz"))
         result = scd2_merge(open_prev, batch, applied_mark=mark)
-        result.conflicts.write.mode("overwrite").parquet(self.wh.version_path("quarantine", "snap_customers_conflicts_stream", run))
+        self.wh.write(result.conflicts, "quarantine", "snap_customers_conflicts_stream", run)
         versions = result.closed.unionByName(result.open).withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
-        self.wh.write(versions.select(*HISTORY_COLUMNS, "state"), "snapshots", TABLE, run, ("state",))
+        self.wh.write(versions.select(*HISTORY_COLUMNS, "state"), "snapshots", TABLE, run, ("state",), gather=False)
         result.release()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -84,8 +84,8 @@ class CustomerHistoryStore:
         if latest is None:
             raise FileNotFoundError("no customer history applied yet")
         runs = self.wh.committed_runs("snapshots", TABLE)
-        stored = self.spark.read.parquet(self.wh.location("snapshots", TABLE))
-        kept = stored.where(F.col("run").isin(runs) & ((F.col("state") == "closed") | (F.col("run") == latest)))
+        stored = self.wh.read_runs("snapshots", TABLE, runs)
+        kept = stored.where((F.col("state") == "closed") | (F.col("run") == latest))
         return kept.select(*HISTORY_COLUMNS)
 
 

@@ -2,12 +2,18 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
-from spendlake.operators import history
+import pytest
+from pyspark.sql.types import LongType, StructField, StructType
+
+from spendlake.operators import history, star
 from spendlake.plans import jobs
 from spendlake.plans.inputs import Inputs
 from spendlake.plans.warehouse import RELATIONS, WarehouseBuild
+from spendlake.session import require_shared
+from spendlake.sources.csv import csv_scan_typed
 from tests import feeds
 
 
@@ -22,7 +28,7 @@ def test_clean_inputs_pass_every_check(spark, tmp_path, fresh_warehouse):
     assert {v[2] for v in got.values()} == {"pass"}
     assert got["stg_spend"][0] == 50 and got["fct_daily_spend"][0] == 50 and got["dim_date"][0] == 1096
     assert got["agg_channel_performance"][0] == 20 and got["snap_customers"][0] == 9
-    # A repeat with the same as_of finds everything committed and changes nothing.
+    # A repeat over unchanged feeds gives the same tables.
     again = report(WarehouseBuild(Inputs(spark, folder)).refresh())
     assert again == got
     quality = {(r.table_name, r.column_name, r.check): r.status for r in jobs.data_quality_report(spark, folder).collect()}
@@ -49,7 +55,7 @@ def test_restart_after_stop_matches_uninterrupted_run(spark, tmp_path, fresh_war
     os.makedirs(partial, exist_ok=True)
     with open(os.path.join(partial, "part-00000-partial.parquet"), "wb") as fh:
         fh.write(b"not parquet")
-    resumed = report(WarehouseBuild(Inputs(spark, folder)).refresh())
+    resumed = report(WarehouseBuild(Inputs(spark, folder), resume=True).refresh())
     spark.conf.set("spark.spendlake.warehouse.dir", str(tmp_path / "other"))
     uninterrupted = report(WarehouseBuild(Inputs(spark, folder)).refresh())
     assert resumed == uninterrupted
@@ -136,3 +142,69 @@ def test_mart_totals_equal_fact_totals(spark, tmp_path, fresh_warehouse):
     fact = build.relation("fct_daily_spend").agg(F.sum("spend_usd"), F.sum("clicks"), F.sum("impressions")).first()
     mart = build.relation("agg_channel_performance").agg(F.sum("total_spend_usd"), F.sum("total_clicks"), F.sum("total_impressions")).first()
     assert tuple(fact) == tuple(mart)
+
+
+def test_jobs_read_the_feeds_as_they_are_now(spark, tmp_path, fresh_warehouse):
+    folder = feeds.write_folder(spark, tmp_path / "in")
+    loads = [jobs.raw_meta_load, jobs.bronze_meta_spend, jobs.stg_spend, jobs.fct_daily_spend, jobs.spend_latest_delivery]
+    before = [load(spark, folder).count() for load in loads]
+    day = dt.date(2024, 1, 20)
+    feeds.write_folder(spark, tmp_path / "in", meta=[*feeds.clean_meta(), (day, "100", "Meta 0", 5, 1, 100, "act_1", feeds.delivered(day))])
+    assert [load(spark, folder).count() for load in loads] == [n + 1 for n in before]
+
+
+def test_later_extracts_reach_the_customer_jobs(spark, tmp_path, fresh_warehouse):
+    first = feeds.extract(1)
+    folder = feeds.write_folder(spark, tmp_path / "in", customers=first)
+    before = jobs.snap_customers(spark, folder).count()
+    feeds.write_folder(spark, tmp_path / "in", customers=first + feeds.extract(2, {3: ("growth", "user3@example.test")}))
+    assert jobs.snap_customers(spark, folder).count() == before + 1
+
+
+def test_jobs_run_side_by_side(spark, tmp_path, fresh_warehouse):
+    folder = feeds.write_folder(spark, tmp_path / "in")
+    names = [jobs.top_campaigns_by_spend, jobs.campaign_gap_days, jobs.snap_customers, jobs.fct_daily_spend, jobs.campaign_daily_change, jobs.dim_campaign]
+
+    def rows(job):
+        return sorted(map(str, job(spark, folder).collect()))
+
+    with ThreadPoolExecutor(6) as pool:
+        together = list(pool.map(rows, names))
+    assert together == [rows(job) for job in names]
+
+
+def test_a_stop_before_the_commit_leaves_the_fact_alone(spark, tmp_path, fresh_warehouse, monkeypatch):
+    folder = feeds.write_folder(spark, tmp_path / "in")
+    fact = sorted(map(str, jobs.fct_daily_spend(spark, folder).collect()))
+    build = WarehouseBuild(Inputs(spark, folder))
+    build.relation("stg_spend")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(build.wh, "commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        build.refresh_fact_partitions("2024-01-03", "2024-01-05")
+    stored = Inputs(spark, folder).warehouse.read("gold", "fct_daily_spend", columns=star.FACT_COLUMNS)
+    assert sorted(map(str, stored.collect())) == fact
+
+
+def test_a_cluster_needs_shared_storage():
+    require_shared("/data/warehouse", "local[4]")
+    require_shared("s3a://bucket/warehouse", "yarn")
+    require_shared("/data/warehouse", "yarn", "hdfs://name")
+    with pytest.raises(ValueError):
+        require_shared("file:/data/warehouse", "yarn")
+
+
+def test_typed_csv_binds_each_file_by_its_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("imps,clks\n700,7\n")
+    (tmp_path / "b.csv").write_text("clks,imps\n7,700\n")
+    rows = csv_scan_typed(spark, str(tmp_path), StructType([StructField("imps", LongType()), StructField("clks", LongType())])).collect()
+    assert [tuple(row) for row in rows] == [(700, 7), (700, 7)]
+
+
+def test_impossible_dates_are_cast_violations(spark, tmp_path):
+    late = [(*row[:5], "2024-13-45T00:00:00Z", *row[6:]) if i == 0 else row for i, row in enumerate(feeds.extract(1))]
+    folder = feeds.write_folder(spark, tmp_path / "in", customers=late)
+    assert [(row.column_name, row.value, row.n) for row in jobs.cast_violations(spark, folder).collect()] == [("_loaded_at", "2024-13-45T00:00:00Z", 1)]
