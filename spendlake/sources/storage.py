@@ -113,11 +113,12 @@ class Warehouse:
             runs = [r for r in runs if r < before]
         return runs[-1] if runs else None
 
-    def commit(self, layer: str, name: str, commit: Commit) -> None:
+    def commit(self, layer: str, table: str, commit: Commit) -> None:
         """Record a complete write. Each record has a folder of its own, so writers don't meet."""
-        record = self.spark.createDataFrame([commit], _COMMIT_SCHEMA).coalesce(1)
-        record.write.parquet(f"{self.location(layer, name)}/_commits/{commit.attempt}")
-        self.commits(layer, name).append(commit)
+        values = [F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(commit, map(str.split, _COMMIT_SCHEMA.split(", ")), strict=True)]
+        record = self.spark.range(0, 1, 1, 1).select(*values)
+        record.write.parquet(f"{self.location(layer, table)}/_commits/{commit.attempt}")
+        self.commits(layer, table).append(commit)
 
     def write(
         self,
