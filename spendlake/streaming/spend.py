@@ -9,26 +9,31 @@ streams, conformed as in the bronze views and carrying ``extracted_at``.
   state, and :func:`maintain_daily_totals` also keeps running daily totals.
 
 The state is the delivery frontier (see :mod:`spendlake.operators.current`),
-stored partitioned by ``spend_date``.  A micro-batch only reads and rewrites
-the day partitions it touches (dynamic partition overwrite), so a late or
-restated row updates its old day without rewriting the rest of the table.
-Merging is idempotent, so a batch replayed after a failure changes nothing.
+stored partitioned by ``spend_date``.  A micro-batch reads the days between its
+first and last one, writes them to a new folder and then commits that folder in
+place of those days, so the rest of the table keeps its files and a stop before
+the commit loses nothing.  Merging is idempotent, so a batch replayed after a
+failure changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators.conform import GOOGLE, META, SPEND_COLUMNS, conform_spend
 from spendlake.operators.current import CURRENT_COLUMNS, current_from_frontier, delivery_frontier
-from spendlake.session import checkpoint_dir
 from spendlake.sources.feeds import stream_source_path
-from spendlake.sources.storage import Warehouse, rebalance
+from spendlake.sources.storage import Warehouse
 
 TOTALS_COLUMNS = ["platform", "spend_date", "active_campaigns", "total_impressions", "total_clicks", "total_spend_usd"]
+#: All micro-batches write to one run of the state's tables.
+STREAM_RUN = "stream"
+#: Commits of some days after which a table is written whole again.
+MAX_PARTS = 16
 
 
 def delivery_stream(spark: SparkSession, meta_path: str, google_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,16 +79,10 @@ class SpendStateStore:
     def __init__(self, spark: SparkSession, wh: Warehouse, name: str = "spend_frontier_stream"):
         self.spark = spark
         self.wh = wh
-        self.path = wh.location("silver", name)
-        self.totals_path = wh.location("gold", f"{name}_daily_totals")
+        self.name = name
+        self.totals_name = f"{name}_daily_totals"
         self.null_keys_path = wh.location("quarantine", f"{name}_null_keys")
 
-    def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
     def merge(self, batch: DataFrame, batch_id: int, with_totals: bool = False) -> None:
         """Merge one micro-batch of conformed deliveries into the state.
 
@@ -100,41 +99,37 @@ class SpendStateStore:
         keyed = batch.where(F.col("campaign_id").isNotNull() & F.col("spend_date").isNotNull())
         null_keys = batch.where(F.col("campaign_id").isNull() | F.col("spend_date").isNull())
         null_keys.write.mode("overwrite").parquet(f"{self.null_keys_path}/batch={batch_id}")
-        # Days touched by this batch: one value per distinct day, a small list.
-        days = [r.spend_date for r in keyed.select("spend_date").distinct().collect()]
-        if not days:
+        first, last = keyed.agg(F.min("spend_date"), F.max("spend_date")).first()
+        if first is None:
             return
+        in_span = F.col("spend_date").between(F.lit(first), F.lit(last))
         rows = keyed.select(*CURRENT_COLUMNS)
-        stored = self.read()
-        if stored is not None:
-            touched = stored.where(F.col("spend_date").isin(days)).select(*CURRENT_COLUMNS)
-            rows = touched.unionByName(rows)
-        # The merge may read the partitions it is about to replace, and it
-        # feeds two writes: materialise it once with a reliable checkpoint.
-        checkpoint_dir(self.spark)
-        merged = delivery_frontier(rows).checkpoint()
-        self._write_days(merged, self.path)
+        if self._exists("silver", self.name):
+            rows = self.wh.read("silver", self.name, STREAM_RUN, CURRENT_COLUMNS).where(in_span).unionByName(rows)
+        self._replace(delivery_frontier(rows), "silver", self.name, first, last)
         if with_totals:
-            self._write_days(daily_totals_from_frontier(merged), self.totals_path)
-
-    @staticmethod
-    def _write_days(df: DataFrame, path: str) -> None:
-        (
-            rebalance(df, "spend_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("spend_date")
-            .parquet(path)
-        )
+            state = self.wh.read("silver", self.name, STREAM_RUN).where(in_span)
+            self._replace(daily_totals_from_frontier(state), "gold", self.totals_name, first, last)
+
+    def _exists(self, layer: str, name: str) -> bool:
+        return self.wh.latest_run(layer, name) is not None
+
+    def _replace(self, rows: DataFrame, layer: str, name: str, first: dt.date, last: dt.date) -> None:
+        """Commit ``rows`` as the days ``first`` to ``last`` of a table, or as the whole of a new one.
+
+        Every so many commits the table is written whole, so that a reader never joins more parts.
+        """
+        span = ("spend_date", first.isoformat(), last.isoformat()) if self._exists(layer, name) else None
+        self.wh.write(rows, layer, name, STREAM_RUN, ("spend_date",), replaces=span)
+        commits = self.wh.commits(layer, name)
+        if len(commits) > MAX_PARTS and all(c.ranged for c in commits[-MAX_PARTS:]):
+            self.wh.write(self.wh.read(layer, name, STREAM_RUN), layer, name, STREAM_RUN, ("spend_date",))
 
     def current(self) -> DataFrame:
-        state = self.read()
-        if state is None:
-            raise FileNotFoundError(self.path)
-        return current_from_frontier(state).current.select(*CURRENT_COLUMNS)
+        return current_from_frontier(self.wh.read("silver", self.name, STREAM_RUN)).current.select(*CURRENT_COLUMNS)
 
     def totals(self) -> DataFrame:
-        return self.spark.read.parquet(self.totals_path).where("active_campaigns > 0").select(*TOTALS_COLUMNS)
+        return self.wh.read("gold", self.totals_name, STREAM_RUN).where("active_campaigns > 0").select(*TOTALS_COLUMNS)
 
 
 def daily_totals_from_frontier(frontier: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import datetime as dt
 import shutil
 
+import pytest
+
 from spendlake.operators.conform import move_load_time_last, spend_deliveries
 from spendlake.operators.current import latest_delivery
 from spendlake.operators.history import scd2_merge
@@ -52,6 +54,45 @@ def test_upsert_and_totals_match_batch_after_restarts(spark, tmp_path):
     assert totals == want
 
 
+def test_stop_before_the_commit_loses_nothing(spark, tmp_path, monkeypatch):
+    landing_meta, landing_google = tmp_path / "meta", tmp_path / "google"
+    batches = meta_deliveries()
+    google = feeds.clean_google(days=4, groups=1)
+    land(spark, landing_google, google, feeds.GOOGLE, "g0.parquet")
+    land(spark, landing_meta, batches[0] + batches[1], feeds.META, "m0.parquet")
+    root = str(tmp_path / "wh")
+
+    def run():
+        return spend_stream.upsert_current_spend(spark, str(landing_meta), str(landing_google), Warehouse(spark, root), with_totals=True)
+
+    before = sorted(map(tuple, run().current().collect()))
+    land(spark, landing_meta, batches[2], feeds.META, "m1.parquet")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "commit", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    store = spend_stream.SpendStateStore(spark, Warehouse(spark, root), "spend_frontier_spend_upsert")
+    assert sorted(map(tuple, store.current().collect())) == before
+    meta_all = spark.createDataFrame([r for b in batches[:3] for r in b], feeds.META)
+    expected = latest_delivery(spend_deliveries(meta_all, spark.createDataFrame(google, feeds.GOOGLE))).current
+    assert sorted(map(tuple, run().current().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_state_written_whole_after_many_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spend_stream, "MAX_PARTS", 2)
+    deliveries = spend_deliveries(spark.createDataFrame(feeds.clean_meta(), feeds.META), spark.createDataFrame([], feeds.GOOGLE))
+    store = spend_stream.SpendStateStore(spark, Warehouse(spark, str(tmp_path / "wh")))
+    for i in range(5):
+        store.merge(deliveries.where(f"day(spend_date) % 5 = {i}"), i, with_totals=True)
+    assert [bool(c.ranged) for c in store.wh.commits("silver", store.name)] == [False, True, True, False, True, True, False]
+    assert sorted(map(tuple, store.current().collect())) == sorted(map(tuple, latest_delivery(deliveries).current.collect()))
+    assert store.totals().count() == 10
+
+
 def test_ingest_is_exactly_once(spark, tmp_path):
     landing_meta, landing_google = tmp_path / "meta", tmp_path / "google"
     batches = meta_deliveries()
