@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +19,18 @@ _MARKS = r"!-&(-/:-@\[-`{-~"
 _PARTS = re.compile(rf"[{_SPACE}]*(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?![^{_SPACE}{_MARKS}])|[^{_SPACE}]+)|[{_SPACE}]+")
 
 
+@contextmanager
+def _without_cycle_search() -> Iterator[None]:
+    """Pauses Python's search for reference cycles, which would walk through all remembered words."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 class _Numbered(dict):
     """Numbers each new key, and lists it in ``new``."""
 
@@ -56,6 +70,10 @@ class TokenReader:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        with _without_cycle_search():
+            return self._encoded(texts)
+
+    def _encoded(self, texts: Sequence[str]) -> list[bytes]:
         if len(self._ids) + len(self._words) > self._remembered:
             self._forget()
         rows = []
