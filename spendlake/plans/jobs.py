@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.operators import analytics, customers, current, history, marts, quality, spend_checks, star
+from spendlake.operators import analytics, customers, current, finance, history, marts, quality, spend_checks, star
 from spendlake.plans.inputs import Inputs
 from spendlake.plans.warehouse import WarehouseBuild
 from spendlake.streaming import customers as customer_stream
@@ -302,6 +302,23 @@ def spend_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
     return current.restatements(Inputs(spark, input_dir).deliveries())
 
 
+def month_close_true_up(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each month's spend as booked at its close against its spend now, for corrections of the booked amounts."""
+    return finance.month_close_true_up(Inputs(spark, input_dir).deliveries())
+
+
+def customer_acquisition_cost(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly spend per platform for each customer that its advertising brought in."""
+    build = _build(spark, input_dir)
+    times = customers.with_extract_time(build.inputs.customers_raw())
+    return finance.customer_acquisition_cost(build.current_spend(), build.relation("stg_customers"), times)
+
+
+def budget_reallocation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A split of the coming month's budget over campaigns, from how their clicks respond to spend."""
+    return finance.budget_reallocation(_current(spark, input_dir))
+
+
 # ---------------------------------------------------------------- checks
 
 
