@@ -82,11 +82,12 @@ def move_load_time_last(df: DataFrame, col: str = "_loaded_at") -> DataFrame:
     return df.select(*kept, parsed.alias(col))
 
 
-def conform_spend(raw: DataFrame, feed: SpendFeed, as_of=None, with_extracted_at: bool = False) -> DataFrame:
+def conform_spend(raw: DataFrame, feed: SpendFeed, as_of=None, with_extracted_at: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One feed's rows in the shared spend shape, one output row per raw row.
 
     ``as_of`` fills ``_bronze_loaded_at``; with ``with_extracted_at`` the
-    delivery time is carried too (and ``as_of`` may be omitted).
+    delivery time is carried too (and ``as_of`` may be omitted).  ``carry`` names
+    further columns to keep as they are.
     """
     cols = [
         F.col(feed.id_col).cast("string").alias("campaign_id"),
@@ -101,7 +102,7 @@ def conform_spend(raw: DataFrame, feed: SpendFeed, as_of=None, with_extracted_at
         cols.append(_as_of(as_of).alias("_bronze_loaded_at"))
     if with_extracted_at:
         cols.append(F.col("extracted_at").cast("timestamp_ntz").alias("extracted_at"))
-    return raw.select(*cols)
+    return raw.select(*cols, *carry)
 
 
 def conform_meta_spend(raw: DataFrame, as_of) -> DataFrame:

@@ -88,9 +88,8 @@ def late_spend_rows(meta_raw: DataFrame, google_raw: DataFrame, limit_hours: int
 SPEND_QUARANTINE_COLUMNS = ["platform", "campaign_id", "spend_date", "extracted_at", "impressions", "clicks", "spend_usd"]
 
 
-def label_spend_rows(meta_raw: DataFrame, google_raw: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
-    """Conformed raw spend rows of both feeds with ``reasons``: the spend tests each breaks."""
-    rows = conform_spend(meta_raw, META, with_extracted_at=True).unionByName(conform_spend(google_raw, GOOGLE, with_extracted_at=True))
+def broken_spend_rules(start=CALENDAR_START, end=CALENDAR_END) -> Column:
+    """Sorted names of the spend tests that a conformed row breaks."""
     first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
     rules = [
         ("null_campaign_id", F.col("campaign_id").isNull()),
@@ -101,7 +100,13 @@ def label_spend_rows(meta_raw: DataFrame, google_raw: DataFrame, start=CALENDAR_
         ("negative_spend", F.col("spend_usd") < 0),
         ("date_outside_calendar", F.col("spend_date").isNotNull() & ((F.col("spend_date") < first) | (F.col("spend_date") > last))),
     ]
-    return rows.select(*SPEND_QUARANTINE_COLUMNS, "campaign_name", F.array_sort(F.array_distinct(_labels(rules))).alias("reasons"))
+    return F.array_sort(F.array_distinct(_labels(rules)))
+
+
+def label_spend_rows(meta_raw: DataFrame, google_raw: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+    """Conformed raw spend rows of both feeds with ``reasons``: the spend tests each breaks."""
+    rows = conform_spend(meta_raw, META, with_extracted_at=True).unionByName(conform_spend(google_raw, GOOGLE, with_extracted_at=True))
+    return rows.select(*SPEND_QUARANTINE_COLUMNS, "campaign_name", broken_spend_rules(start, end).alias("reasons"))
 
 
 def quarantined_spend(labelled: DataFrame) -> DataFrame:

@@ -74,6 +74,18 @@ def dim_campaign(stg_spend: DataFrame) -> DataFrame:
     )
 
 
+def dim_campaign_latest_name(stg_spend: DataFrame) -> DataFrame:
+    """One row per platform and campaign id, named as on its greatest spend date.
+
+    ``stg_spend`` holds one row per campaign and day, so that name is unique.
+    """
+    return stg_spend.groupBy("platform", "campaign_id").agg(
+        F.max_by("campaign_name", "spend_date").alias("campaign_name"),
+        F.min("spend_date").alias("first_seen_date"),
+        F.max("spend_date").alias("last_seen_date"),
+    ).select(campaign_key().alias("campaign_key"), "campaign_id", "campaign_name", "platform", "first_seen_date", "last_seen_date")
+
+
 def fct_daily_spend(stg_spend: DataFrame) -> DataFrame:
     """One fact row per staged row: keys hashed in place, measures and row-level ratios.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators import analytics, customers, current, finance, history, marts, quality, spend_checks, star
+from spendlake.plans import clean
 from spendlake.plans.inputs import Inputs
 from spendlake.plans.warehouse import WarehouseBuild
 from spendlake.streaming import customers as customer_stream
@@ -26,6 +27,9 @@ DEFAULT_AS_OF_CUSTOMERS = "2024-02-05 12:00:00"
 # Range rebuilt by the partition refresh job: one month of late or restated days.
 DEFAULT_REFRESH_RANGE = ("2024-03-01", "2024-03-31")
 
+# Missed refreshes that the catch-up job makes up for: within, after and long after the customer extracts.
+CATCH_UP_TIMES = ("2024-02-05 07:00:00", "2024-02-12 07:00:00", "2025-06-30 07:00:00")
+
 
 def _build(spark: SparkSession, input_dir: str) -> WarehouseBuild:
     return WarehouseBuild(Inputs(spark, input_dir))
@@ -370,6 +374,16 @@ def warehouse_refresh_restart(spark: SparkSession, input_dir: str) -> DataFrame:
     return WarehouseBuild(Inputs(spark, input_dir), resume=True).refresh()
 
 
+def clean_warehouse_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Refresh and publish the warehouse from the rows that satisfy its tests, all others set aside."""
+    return clean.clean_refresh(Inputs(spark, input_dir), "clean")
+
+
+def warehouse_catch_up(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Make up for missed refreshes in turn, each over what had landed by its time."""
+    return clean.catch_up(spark, input_dir, CATCH_UP_TIMES)
+
+
 def data_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The warehouse's 36 data tests over every relation."""
     return _build(spark, input_dir).quality_report()

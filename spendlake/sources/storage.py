@@ -65,9 +65,11 @@ def rebalance(df: DataFrame, *cols: str) -> DataFrame:
 class Warehouse:
     """Layers of versioned Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, until: int | None = None):
+        """``until`` hides commits after that moment, so that all tables are seen as they were then."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self._until = until
         self._log: dict[tuple[str, str], list[Commit]] = {}
 
     @classmethod
@@ -92,6 +94,7 @@ class Warehouse:
             try:
                 log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True)
                 records = [Commit(*row) for row in log.parquet(f"{self.location(layer, name)}/_commits").collect()]
+                records = [c for c in records if self._until is None or c.at <= self._until]
             except AnalysisException:
                 records = []
             self._log[(layer, name)] = sorted(records, key=lambda c: (c.at, c.attempt))
