@@ -5,27 +5,69 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from spendlake.llm.columns import documents, slices
+from spendlake.llm.columns import documents, mixed, slices
 
 SAMPLES = 128
-#: Words share random numbers by the hash of this many bits, so that a task can hold them all.
-WORD_BITS = 15
+#: Words with their weights whose values are worked out or looked up at a time, and remembered.
+_BLOCK, _REMEMBERED = 1024, 1 << 16
+
+
+def _spread(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers between 0 and 1, both excluded, from each 64-bit number."""
+    bits ^= bits >> np.uint64(32)
+    bits *= np.uint64(0x94D049BB133111EB)
+    uniform = (bits.view(np.uint32) >> np.uint32(9)).view(np.int32).astype(np.float32)
+    uniform += np.float32(0.5)
+    uniform *= np.float32(2**-23)
+    return uniform[..., ::2], uniform[..., 1::2]
+
+
+class _Values:
+    """What each sample makes of a word and its weight; the smallest value of a text is picked.
+
+    All random numbers come from the word's own 64-bit hash. Rows of values are remembered in the
+    place that their key's last bits name, until another key takes it.
+    """
+
+    def __init__(self, samples: int) -> None:
+        draw = np.random.Generator(np.random.PCG64(20_250_101))
+        self._factors = draw.integers(0, 1 << 64, (3, samples), np.uint64) | np.uint64(1)
+        self._keys = np.zeros(_REMEMBERED, np.uint64)
+        self._keys[0] = 1  # a key that belongs elsewhere, so every place starts out unused
+        self._rows = np.empty((_REMEMBERED, samples), np.float32)
+
+    def steps(self, words: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The step that a weight's logarithm reaches, the gamma-distributed r and the uniform beta."""
+        first, second = _spread(words * self._factors[0])
+        r = -np.log(first * second)
+        beta = _spread(words * self._factors[1])[1]
+        return np.floor(logs / r + beta), r, beta
+
+    def __call__(self, words: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        keys = np.where(logs == 0, words, mixed(words + logs.view(np.uint32)))
+        places = (keys & np.uint64(_REMEMBERED - 1)).astype(np.int64)
+        values = self._rows[places]
+        new = np.flatnonzero(self._keys[places] != keys)
+        if len(new):
+            own = words[new, None]
+            step, r, beta = self.steps(own, logs[new, None])
+            first, second = _spread(own * self._factors[2])
+            values[new] = np.log(-np.log(first * second)) - r * (step - beta + 1)
+            # Of keys with the same place, the last one takes it in both tables.
+            self._keys[places[new]], self._rows[places[new]] = keys[new], values[new]
+        return values
 
 
 @lru_cache(maxsize=2)
-def _random(samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word and sample, the gamma-distributed r and log c, and the uniform beta."""
-    draw, shape = np.random.Generator(np.random.PCG64(20_250_101)), (1 << WORD_BITS, samples)
-    r = draw.standard_gamma(2, shape, dtype=np.float32)
-    log_c = np.log(draw.standard_gamma(2, shape, dtype=np.float32))
-    return r, log_c, draw.random(shape, dtype=np.float32)
+def _values(samples: int) -> _Values:
+    return _Values(samples)
 
 
 def signature(text: str, samples: int = SAMPLES) -> np.ndarray:
@@ -36,25 +78,20 @@ def signature(text: str, samples: int = SAMPLES) -> np.ndarray:
     with the probability of their similarity, the sum of the smaller weights over that of the
     larger. Texts without words share a signature of zeros.
     """
-    counts = Counter(crc32(word) & ((1 << WORD_BITS) - 1) for word in text.encode("utf-8", "surrogatepass").split())
+    counts = Counter(text.encode("utf-8", "surrogatepass").split())
     if not counts:
         return np.zeros(samples, np.uint16)
-    r, log_c, beta = _random(samples)
-    words = np.fromiter(counts, np.int64, len(counts))
-    weights = np.fromiter(counts.values(), np.float32, len(counts))
-    often = np.argsort(weights == 1, kind="stable")
-    words, n_often = words[often], int((weights != 1).sum())
-    # A weight of one has logarithm zero, so its step is zero too.
-    value = log_c[words] + r[words] * (beta[words] - 1)
-    step = np.zeros((n_often, samples), np.float32)
-    if n_often:
-        own = words[:n_often]
-        step = np.floor(np.log(weights[often][:n_often, None]) / r[own] + beta[own])
-        value[:n_often] -= r[own] * step
-    best = value.argmin(axis=0)
-    taken = np.where(best < n_often, step[np.minimum(best, max(0, n_often - 1)), np.arange(samples)] if n_often else 0, 0)
-    mixed = (words[best].astype(np.uint64) * np.uint64(0x9E3779B1) + taken.astype(np.int64).astype(np.uint64) * np.uint64(0x85EBCA77)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (mixed >> np.uint64(48)).astype(np.uint16)
+    words = np.fromiter(map(xxh64_intdigest, counts), np.uint64, len(counts))
+    logs = np.log(np.fromiter(counts.values(), np.float32, len(counts)))
+    values, every = _values(samples), np.arange(samples)
+    least, picked = np.full(samples, np.inf, np.float32), np.zeros(samples, np.int64)
+    for start in range(0, len(words), _BLOCK):
+        found = values(words[start : start + _BLOCK], logs[start : start + _BLOCK])
+        best = found.argmin(axis=0)
+        picked = np.where(found[best, every] < least, start + best, picked)
+        least = np.minimum(found[best, every], least)
+    steps = values.steps(words[picked], logs[picked])[0].astype(np.int64).astype(np.uint64)
+    return (mixed(words[picked] + steps * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

@@ -65,6 +65,11 @@ def test_signatures_estimate_the_similarity():
     assert abs(np.mean(errors)) < 0.04 and np.std(errors) < 0.08
 
 
+def test_long_texts_without_a_common_word_are_unlike():
+    first, second = (weighted.signature(" ".join(f"{name}{i}" for i in range(50_000))) for name in "ab")
+    assert weighted.likeness(first, second) < 0.04
+
+
 def test_each_text_meets_the_next(spark, no_docs):
     texts = [None, "", "abc def", "ghi", "jklm nopq rstu", "jklm nopq rstu"]
     found = sorted(weighted.compared(spark.createDataFrame([(10 * i, text) for i, text in enumerate(texts)], "doc_id long, text string")).collect())
