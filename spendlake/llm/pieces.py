@@ -1,12 +1,10 @@
-"""Encoding into SentencePiece pieces along the best-scored path, and decoding."""
+"""Encoding into SentencePiece pieces in the order of the model's merges, and decoding."""
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,145 +13,58 @@ from pyspark.sql import DataFrame
 from spendlake.llm.columns import documents, slices
 
 SPACE = "▁"
-_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
-_LOWEST = -1e300
-
-
-class _Remembered(dict):
-    """A value for each key, worked out once; forgets all when it holds too many."""
-
-    def __init__(self, value: Callable[[str], bytes], limit: int) -> None:
-        self._value, self._limit = value, limit
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= self._limit:
-            self.clear()
-        self[key] = found = self._value(key)
-        return found
+#: Longer texts are encoded in parts of about this many characters.
+PART_CHARS = 1 << 20
 
 
 class PieceCoder:
-    """Finds the pieces of a text whose scores add up to the most, under a model's vocabulary.
+    """Encodes texts as the SentencePiece library does, and decodes them without loss.
 
-    Characters without a piece are written as their bytes, for a penalty. The pieces of words are
-    remembered, up to ``remembered`` of them. Texts of more than ``chunk`` characters are cut into
-    chunks at fixed places. Each chunk yields a matrix of the best score from any state at its left
-    border to any at its right; a state is how far a piece reaches over the border. The matrices
-    are combined by a max-plus scan, which fixes the states, and each chunk is then traced alone.
+    Texts of more than ``part`` characters are cut first, only between two characters that no piece
+    holds side by side. No merge reaches over such a place, so the parts have the ids of the whole.
     """
 
-    def __init__(self, path: str, chunk: int = 32_768, remembered: int = 800_000) -> None:
+    def __init__(self, path: str, part: int = PART_CHARS) -> None:
         from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=path)
-        ids = range(model.get_piece_size())
-        self._text = {i: model.id_to_piece(i) for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-        self._pieces = {piece: (model.get_score(i), i) for i, piece in self._text.items()}
-        self._bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        self._byte_of = {i: value for value, i in self._bytes.items()}
-        if len(self._bytes) < 256:
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+        proto = ModelProto.FromString(Path(path).read_bytes())
+        if proto.normalizer_spec.precompiled_charsmap or proto.normalizer_spec.remove_extra_whitespaces:
+            raise ValueError("the model changes texts before it encodes them, so they can't be decoded without loss")
+        # Only the first part of a text starts with an added space, so the model must not add its own.
+        proto.normalizer_spec.add_dummy_prefix = False
+        self._model, self._part = SentencePieceProcessor(model_proto=proto.SerializeToString()), part
+        ids = range(self._model.get_piece_size())
+        if sum(map(self._model.is_byte, ids)) < 256:
             raise ValueError("the model has no piece for each byte, so some texts can't be encoded")
-        self._unknown = min(score for score, _ in self._pieces.values()) - 10
-        self._reach: dict[str, int] = {}
-        for piece in self._pieces:
-            self._reach[piece[:2]] = max(self._reach.get(piece[:2], 1), len(piece))
-        self.states = max(map(len, self._pieces))
-        self._chunk = max(chunk, 2 * self.states)
-        self._known = _Remembered(self._unit, remembered)
-        # A path always breaks where no piece goes on: before a word's space, and between a letter and most marks.
-        joined = set(re.findall(f"(?<=[{_LETTERS}])[^{_LETTERS}]", " ".join(self._pieces)))
-        marks = "".join(re.escape(chr(i)) for i in range(1, 128) if not chr(i).isalpha() and chr(i) not in joined - {" "})
-        self._units = re.compile(f"{SPACE}*[{_LETTERS}]+(?![^{marks}{SPACE}])|{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-
-    def _steps(self, text: str, start: int) -> list[tuple[int, float, int]]:
-        """The end, score and id of each piece that can start at a place; id -1 stands for bytes."""
-        pieces, stop = self._pieces, start + self._reach.get(text[start : start + 2], 1)
-        found = [(end, *pieces[text[start:end]]) for end in range(start + 1, min(len(text), stop) + 1) if text[start:end] in pieces]
-        return found if found and found[0][0] == start + 1 else [(start + 1, self._unknown, -1), *found]
-
-    def _lattice(self, text: str) -> tuple[list[float], list[tuple[int, int]]]:
-        """The best score up to each place, with the start and id of the last piece on the way."""
-        best, last = [0.0, *[_LOWEST] * len(text)], [(0, 0)] * (len(text) + 1)
-        for start in range(len(text)):
-            here = best[start]
-            for end, score, piece in self._steps(text, start):
-                if here + score > best[end]:
-                    best[end], last[end] = here + score, (start, piece)
-        return best, last
-
-    def _unit(self, text: str) -> bytes:
-        _, last = self._lattice(text)
-        ids: list[int] = []
-        at = len(text)
-        while at:
-            start, piece = last[at]
-            ids.extend([piece] if piece >= 0 else [self._bytes[b] for b in reversed(text[start:at].encode())])
-            at = start
-        return array("I", reversed(ids)).tobytes()
-
-    def _traced(self, text: str) -> bytes:
-        return b"".join(map(self._known.__getitem__, self._units.findall(text)))
-
-    def transfer(self, text: str, size: int) -> np.ndarray:
-        """Best scores from each state before ``text`` to each state after its first ``size`` characters."""
-        states = self.states
-        breaks = [i for i in (text.find(SPACE, states), text.rfind(SPACE, states, size)) if i > 0 and text[i - 1] != SPACE]
-        head = breaks[0] if len(breaks) == 2 else len(text)
-        best = np.full((head + 1, states), _LOWEST)
-        for start in range(head):
-            if start < states:
-                best[start, start] = max(best[start, start], 0.0)
-            for end, score, _ in self._steps(text, start):
-                if end <= head:
-                    np.maximum(best[end], best[start] + score, out=best[end])
-        out = np.full((states, states), _LOWEST)
-        if head == len(text):
-            reached = best[size:]
-            out[:, : len(reached)] = reached.T
-            return out
-        middle = self.score(self._traced(text[head : breaks[1]]))
-        tail, _ = self._lattice(text[breaks[1] :])
-        reached = np.array(tail[size - breaks[1] :])
-        out[:, : len(reached)] = best[head][:, None] + middle + reached
-        return out
+        pieces = {i: self._model.id_to_piece(i) for i in ids if not (self._model.is_control(i) or self._model.is_unknown(i))}
+        self._bytes = {i: bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace(SPACE, " ").encode() for i, piece in pieces.items()}
+        self._joined = {piece[i : i + 2] for own, piece in pieces.items() if not self._model.is_byte(own) for i in range(len(piece) - 1)}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
+    def parts(self, text: str) -> Iterator[str]:
+        """The text behind an added space, cut where no piece can cross; nothing for an empty text."""
         if not text:
-            return b""
+            return
         text = SPACE + text.replace(" ", SPACE)
-        if len(text) <= self._chunk:
-            return self._traced(text)
-        edges = [*range(0, len(text) - self.states, self._chunk), len(text)]
-        reach = self.states - 1
-        matrices = [self.transfer(text[a : b + reach], b - a) for a, b in zip(edges, edges[1:], strict=False)]
-        before = list(accumulate(matrices, combined))
-        after = list(accumulate(reversed(matrices), lambda right, left: combined(left, right)))[::-1]
-        states = [0, *[int(np.argmax(left[0] + right[:, 0])) for left, right in zip(before, after[1:], strict=False)], 0]
-        borders = [edge + state for edge, state in zip(edges, states, strict=True)]
-        return b"".join(self._traced(text[a:b]) for a, b in zip(borders, borders[1:], strict=False))
+        start, end = 0, self._part
+        while end < len(text):
+            if text[end - 1 : end + 1] in self._joined:
+                end += 1
+            else:
+                yield text[start:end]
+                start, end = end, end + self._part
+        yield text[start:]
+
+    def encode_part(self, part: str) -> bytes:
+        return np.array(self._model.encode(part), "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self.encode_part, self.parts(text)))
 
     def decode(self, ids: bytes) -> str:
         """The text that :meth:`encode` was given; its own space signs come back as spaces."""
-        out = bytearray()
-        for i in np.frombuffer(ids, "<u4").tolist():
-            out += bytes([self._byte_of[i]]) if i in self._byte_of else self._text[i].encode()
-        return out.decode().replace(SPACE, " ")[1:]
-
-    def score(self, ids: bytes) -> float:
-        """What the pieces of ``ids`` add up to; each unknown character counts once."""
-        total = 0.0
-        for i in np.frombuffer(ids, "<u4").tolist():
-            if i in self._text:
-                total += self._pieces[self._text[i]][0]
-            elif self._byte_of[i] & 0xC0 != 0x80:
-                total += self._unknown
-        return total
-
-
-def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The transfer matrix of two neighbouring stretches: their max-plus product."""
-    return np.maximum((left[:, :, None] + right[None]).max(axis=1), _LOWEST)
+        return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode()[1:]
 
 
 @lru_cache(maxsize=2)

@@ -98,6 +98,6 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The number and checksum of each document's pieces on the best-scored path."""
+    """The number and checksum of each document's pieces, in the order of the model's merges."""
     found = pieces.encoded(_documents(spark, sf_dir), _tokenizer("piece_bpe_32k.model"))
     return found.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"))

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from spendlake.llm import packing, pieces, token_files
@@ -69,14 +70,15 @@ def test_rare_ids_keep_a_frequency():
     assert scaled.sum() == 1 << SCALE_BITS and scaled[1] == 0 and scaled[2:].min() == 1
 
 
-def test_pieces_round_trip_and_best_score(docs, rows, model):
-    whole, chunked = pieces.PieceCoder(model), pieces.PieceCoder(model, chunk=32)
-    for _, text in rows:
-        if text:
-            best = whole._lattice(pieces.SPACE + text.replace(" ", pieces.SPACE))[0][-1]
-            for coder in (whole, chunked):
-                ids = coder.encode(text)
-                assert coder.decode(ids) == text
-                assert coder.score(ids) == pytest.approx(best)
+def test_pieces_are_those_of_the_library(docs, rows, model):
+    library = SentencePieceProcessor(model_file=model)
+    whole, cut = pieces.PieceCoder(model), pieces.PieceCoder(model, part=8)
+    made_up = ["the other  theatre\n\tthere " * 20, "漢字かな交じり文" * 30, "▁ \0 </s> 🙂é" * 9]
+    for text in [text or "" for _, text in rows] + made_up:
+        for coder in (whole, cut):
+            ids = coder.encode(text)
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text)
+            assert coder.decode(ids) == text.replace(pieces.SPACE, " ")
+    assert len(list(cut.parts(made_up[0]))) > 20
     found = pieces.decoded(pieces.encoded(docs, model), model).collect()
     assert sorted(row.text for row in found) == sorted(text or "" for _, text in rows)
