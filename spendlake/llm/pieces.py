@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spendlake.llm.columns import documents, slices
 
@@ -68,31 +71,61 @@ class PieceCoder:
 
 
 @lru_cache(maxsize=2)
-def piece_coder(path: str) -> PieceCoder:
+def piece_coder(path: str, part: int = PART_CHARS) -> PieceCoder:
     """The coder of a model file, one for each Python worker."""
-    return PieceCoder(path)
+    return PieceCoder(path, part)
 
 
-def encoded(docs: DataFrame, model: str) -> DataFrame:
-    """``doc_id``, ``n_pieces`` and ``ids`` of every whole text; null and empty texts have no piece."""
+def encoded(docs: DataFrame, model: str, part: int = PART_CHARS) -> DataFrame:
+    """``doc_id``, ``n_pieces`` and ``ids`` of every whole text; null and empty texts have no piece.
+
+    Texts of more than ``part`` characters are dealt to tasks in parts, whose ids are then joined.
+    """
+    texts = documents(docs)
+    long = F.char_length("text") > part
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = piece_coder(model)
+        coder = piece_coder(model, part)
+        for batch in slices(batches):
+            yield _rows(batch.column("doc_id"), [coder.encode(text) for text in batch.column("text").to_pylist()])
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = piece_coder(model, part)
+        for batch in batches:
+            for row, doc_id, text in zip(*(batch.column(name).to_pylist() for name in ("row", "doc_id", "text")), strict=True):
+                for number, own in enumerate(coder.parts(text)):
+                    yield pa.record_batch([pa.array([row]), pa.array([doc_id], pa.int64()), pa.array([number]), pa.array([own])], names=["row", "doc_id", "number", "text"])
+
+    def encode_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = piece_coder(model, part)
         for batch in slices(batches):
-            ids = [coder.encode(text) for text in batch.column("text").to_pylist()]
-            columns = [batch.column("doc_id"), pa.array([len(own) // 4 for own in ids], pa.int64()), pa.array(ids, pa.binary())]
-            yield pa.record_batch(columns, names=["doc_id", "n_pieces", "ids"])
+            ids = pa.array([coder.encode_part(own) for own in batch.column("text").to_pylist()], pa.binary())
+            yield pa.record_batch([*(batch.column(name) for name in ("row", "doc_id", "number")), ids], names=["row", "doc_id", "number", "ids"])
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (own for batch in batches for own in zip(*(batch.column(name).to_pylist() for name in ("row", "doc_id", "ids")), strict=True))
+        for (_, doc_id), own in groupby(parts, lambda part: part[:2]):
+            yield _rows(pa.array([doc_id], pa.int64()), [b"".join(ids for _, _, ids in own)])
+
+    schema = "doc_id long, n_pieces long, ids binary"
+    cuts = texts.where(long).withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, "row long, doc_id long, number long, text string")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = cuts.repartition(tasks, "row", "number").mapInArrow(encode_parts, "row long, doc_id long, number long, ids binary")
+    joined = pieces.repartition(tasks, "row").sortWithinPartitions("row", "number").mapInArrow(join, schema)
+    return texts.where(~long).mapInArrow(encode, schema).union(joined)
+
 
-    return documents(docs).mapInArrow(encode, "doc_id long, n_pieces long, ids binary")
+def _rows(doc_ids: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch([doc_ids, pa.array([len(own) // 4 for own in ids], pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "n_pieces", "ids"])
 
 
 def decoded(rows: DataFrame, model: str) -> DataFrame:
-    """``doc_id`` and ``text`` of rows with ``ids``; null ids give an empty text."""
+    """The rows with the ``text`` that their ``ids`` stand for; null ids give an empty text."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = piece_coder(model)
         for batch in batches:
             texts = [coder.decode(ids or b"") for ids in batch.column("ids").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
-    return rows.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
+    return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField("text", StringType())]))

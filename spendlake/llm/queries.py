@@ -98,6 +98,7 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The number and checksum of each document's pieces, in the order of the model's merges."""
-    found = pieces.encoded(_documents(spark, sf_dir), _tokenizer("piece_bpe_32k.model"))
-    return found.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"))
+    """The number and checksum of each document's pieces, and a hash of the text they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    found = pieces.decoded(pieces.encoded(_documents(spark, sf_dir), model), model)
+    return found.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("text_sha256"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from spendlake.llm import packing, pieces, token_files
+from spendlake.llm import packing, pieces, queries, token_files
 from spendlake.llm.ans import SCALE_BITS, Coder, frequencies
 
 
@@ -82,3 +83,12 @@ def test_pieces_are_those_of_the_library(docs, rows, model):
     assert len(list(cut.parts(made_up[0]))) > 20
     found = pieces.decoded(pieces.encoded(docs, model), model).collect()
     assert sorted(row.text for row in found) == sorted(text or "" for _, text in rows)
+
+
+def test_long_texts_are_encoded_in_parts(spark, docs, rows, model, tmp_path):
+    coder = pieces.PieceCoder(model)
+    found = pieces.encoded(docs, model, part=40).collect()
+    assert sorted((row.doc_id or -1, row.n_pieces, bytes(row.ids)) for row in found) == sorted((i or -1, len(ids) // 4, ids) for i, ids in ((i, coder.encode(text or "")) for i, text in rows))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    hashes = sorted(row.text_sha256 for row in queries.piece_encoding(spark, str(tmp_path)).collect())
+    assert hashes == sorted(sha256((text or "").encode()).hexdigest() for _, text in rows)
