@@ -14,14 +14,23 @@ from pyspark.sql import DataFrame
 from spendlake.llm.columns import documents, slices
 
 BUCKETS = 4096
+#: Longer runs without white space count as several words, as whole texts in some scripts have none.
+LONGEST_WORD = 64
 _REPEATED_LETTERS = re.compile(r"([aA0])\1+")
 
 
+def _words(text: str) -> list[str]:
+    words = text.split()
+    if len(max(words, key=len, default="")) > LONGEST_WORD:
+        return [word[i : i + LONGEST_WORD] for word in words for i in range(0, len(word), LONGEST_WORD)]
+    return words
+
+
 def _word_buckets(word: str) -> tuple[int, ...]:
     """Buckets of the word itself, of its shape (cases, digits and marks), and of its last marks."""
-    shape = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:64])
+    shape = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
     shape = _REPEATED_LETTERS.sub(r"\1", shape)
-    keys = (f"w{word.lower()[:64]}", f"s{shape}", f"m{shape[-2:]}")
+    keys = (f"w{word.lower()}", f"s{shape}", f"m{shape[-2:]}")
     return tuple(crc32(key.encode("utf-8", "surrogatepass")) % BUCKETS for key in keys)
 
 
@@ -68,7 +77,7 @@ def fitted(texts: Sequence[str], grades: Sequence[int], steps: int = 300, rate:
     known = _Known(_word_buckets)
     rows, buckets, values = [], [], []
     for i, text in enumerate(texts):
-        words = text.split()
+        words = _words(text)
         own = [b for word in words for b in known[word]]
         for found, value in ((own, 1 / max(1, len(words))), (_text_buckets(words), 1.0)):
             at, n = np.unique(np.array(found, dtype=np.int64), return_counts=True)
@@ -113,7 +122,7 @@ def graded(docs: DataFrame, grader: Grader, wanted: int = 1, least: float = 0.5)
         for batch in slices(batches):
             merit = []
             for text in batch.column("text").to_pylist():
-                words = text.split()
+                words = _words(text)
                 merit.append(sum(map(known.__getitem__, words)) / max(1, len(words)) + float(grader.weights[list(_text_buckets(words))].sum()))
             tails = grader.tails(np.array(merit))
             tail = tails[:, wanted - 1]

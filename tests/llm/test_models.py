@@ -54,6 +54,15 @@ def test_grades_in_order(spark, docs):
     assert quality.graded(docs, grader).count() == docs.count()
 
 
+def test_texts_without_white_space_are_graded_whole(spark):
+    draw = random.Random(3)
+    grades = [draw.randint(0, 1) for _ in range(300)]
+    texts = ["x" * 64 + "".join(draw.choice(WORDS if grade else ["@@##", "#@"]) for _ in range(40)) for grade in grades]
+    grader = quality.fitted(texts[:200], grades[:200])
+    found = quality.graded(spark.createDataFrame(list(enumerate(texts[200:])), "doc_id long, text string"), grader).collect()
+    assert all(row.selected == bool(grades[200 + row.doc_id]) for row in found)
+
+
 def test_signatures_estimate_the_similarity():
     draw, errors = np.random.default_rng(0), []
     for _ in range(40):
