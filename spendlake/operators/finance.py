@@ -105,21 +105,24 @@ def budget_reallocation(
     budget, its recent daily spend carried on, is split so that one more dollar
     brings equally many clicks everywhere, which has a closed form when campaigns share an
     elasticity.  The proposal goes ``moved_share`` of the way from today's split to
-    that one, since a fit says little about budgets far from those tried.  Days without clicks or spend don't enter the fit, and campaigns
-    without any other day get no row.
+    that one, since a fit says little about budgets far from those tried.
+
+    Spend on days without clicks counts in the budgets, but those days enter neither the
+    fit nor ``active_days``.  A campaign without any click only gives budget away, unless
+    its whole platform has none.  Campaigns without spend get no row.
     """
-    useful = current_spend.where("spend_usd > 0 AND clicks > 0")
-    last = useful.groupBy("platform").agg(F.max("spend_date").alias("last_day"))
-    recent = useful.join(F.broadcast(last), "platform").where(F.col("spend_date") > F.date_sub("last_day", history_days))
-    x, y = F.ln(F.col("spend_usd").cast("double")), F.ln(F.col("clicks").cast("double"))
+    spent = current_spend.where("spend_usd > 0")
+    last = spent.groupBy("platform").agg(F.max("spend_date").alias("last_day"))
+    recent = spent.join(F.broadcast(last), "platform").where(F.col("spend_date") > F.date_sub("last_day", history_days))
+    x, y = (F.when(F.col("clicks") > 0, F.ln(F.col(name).cast("double"))) for name in ("spend_usd", "clicks"))
     campaigns = recent.groupBy("platform", "campaign_id").agg(
         F.max_by("campaign_name", "spend_date").alias("campaign_name"),
-        F.count("*").alias("active_days"),
+        F.count(x).alias("active_days"),
         (F.sum(F.col("spend_usd").cast("double")) * budget_days / history_days).alias("current_budget"),
         F.avg(x).alias("mean_x"),
         F.avg(y).alias("mean_y"),
-        (F.covar_pop(x, y) * F.count("*")).alias("xy"),
-        (F.var_pop(x) * F.count("*")).alias("xx"),
+        (F.covar_pop(x, y) * F.count(x)).alias("xy"),
+        (F.var_pop(x) * F.count(x)).alias("xx"),
     )
     slope = F.coalesce(F.try_divide(F.sum("xy"), F.sum("xx")), F.lit(0.0))
     platforms = campaigns.groupBy("platform").agg(
@@ -128,13 +131,13 @@ def budget_reallocation(
     )
     # Equal marginal clicks: spend is in proportion to (scale * elasticity) ^ (1 / (1 - elasticity)).
     log_scale = F.col("mean_y") - F.col("elasticity") * F.col("mean_x")
-    weighted = campaigns.join(F.broadcast(platforms), "platform").withColumn("weight", F.exp(log_scale / (1 - F.col("elasticity"))))
+    weighted = campaigns.join(F.broadcast(platforms), "platform").withColumn("weight", F.coalesce(F.exp(log_scale / (1 - F.col("elasticity"))), F.lit(0.0)))
     totals = weighted.groupBy("platform").agg(F.sum("weight").alias("all_weights"))
-    best = F.col("platform_budget") * F.col("weight") / F.col("all_weights")
+    best = F.coalesce(F.try_divide(F.col("platform_budget") * F.col("weight"), "all_weights"), "current_budget")
     proposed = F.col("current_budget") * (1 - moved_share) + best * moved_share
 
     def clicks(budget: str):
-        return F.exp(log_scale) * F.pow(F.col(budget) / budget_days, "elasticity") * budget_days
+        return F.coalesce(F.exp(log_scale) * F.pow(F.col(budget) / budget_days, "elasticity") * budget_days, F.lit(0.0))
 
     return (
         weighted.join(F.broadcast(totals), "platform")

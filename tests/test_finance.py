@@ -68,3 +68,14 @@ def test_budget_moves_to_the_campaign_with_better_returns(spark):
     assert float(got["2"].proposed_budget_usd / got["1"].proposed_budget_usd) == pytest.approx(4, rel=1e-3)
     assert sum(r.proposed_budget_usd for r in got.values()) == pytest.approx(sum(r.current_budget_usd for r in got.values()), abs=D("0.02"))
     assert sum(r.expected_clicks_proposed for r in got.values()) > sum(r.expected_clicks_now for r in got.values())
+
+
+def test_spend_without_clicks_is_budget_to_move(spark):
+    days = [JAN_30 + dt.timedelta(days=i) for i in range(3)]
+    rows = [row("1", day, "30.00", None, clicks=5) for day in days[:2]] + [row("1", days[2], "30.00", None, clicks=0)]
+    rows += [row("2", day, "10.00", None, clicks=clicks) for day, clicks in zip(days, (0, None, 0), strict=True)]
+    rows += [row("3", days[0], "9.00", None, clicks=0, platform="google")]
+    got = {r.campaign_id: r for r in budget_reallocation(spark.createDataFrame(rows, DELIVERIES), history_days=30, moved_share=0.5).collect()}
+    budgets = {name: (r.active_days, r.current_budget_usd, r.proposed_budget_usd) for name, r in got.items()}
+    assert budgets == {"1": (2, D("90.00"), D("105.00")), "2": (0, D("30.00"), D("15.00")), "3": (0, D("9.00"), D("9.00"))}
+    assert got["2"].expected_clicks_now == got["2"].expected_clicks_proposed == 0
