@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm import exact, packing, passages, pieces, placement, quality, simhash, token_files, toxicity, weighted
+from spendlake.llm import exact, importance, packing, passages, pieces, placement, quality, simhash, token_files, toxicity, weighted
 from spendlake.llm.samples import labelled_sample
 from spendlake.llm.storage import new_path
 
@@ -102,3 +102,10 @@ def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = _tokenizer("piece_bpe_32k.model")
     found = pieces.decoded(pieces.encoded(_documents(spark, sf_dir), model), model)
     return found.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def importance_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quarter of the documents whose words are spread most like those of the benchmark texts."""
+    target = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = importance.resampled(_documents(spark, sf_dir), target, percent=25)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
