@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -17,6 +17,8 @@ from spendlake.llm.columns import documents, mixed, slices
 SAMPLES = 128
 #: Words with their weights whose values are worked out or looked up at a time, and remembered.
 _BLOCK, _REMEMBERED = 1024, 1 << 16
+#: Stands for a missing id, which comes first.
+_NO_ID = -(1 << 63)
 
 
 def _spread(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,49 +101,77 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-def in_pairs(docs: DataFrame) -> DataFrame:
+def _bounds(docs: DataFrame, part_bytes: int) -> np.ndarray:
+    """Ids of documents, in order, between which lie at most about ``part_bytes`` bytes of text."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, size = None, part_bytes
+        for batch in batches:
+            found = []
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), batch.column("size").to_pylist(), strict=True):
+                if size >= part_bytes and doc_id != last:
+                    found.append(doc_id)
+                    size = 0
+                last, size = doc_id, size + own
+            yield pa.record_batch([pa.array(found, pa.int64())], names=["doc_id"])
+
+    sizes = docs.select(_key(), F.octet_length("text").cast("long").alias("size")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = sizes.mapInArrow(cut, "doc_id long").collect()  # ids alone, one for each part
+    return np.unique(np.array([row["doc_id"] for row in rows], dtype=np.int64))
+
+
+def _key() -> Column:
+    return F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id")
+
+
+def in_pairs(docs: DataFrame, part_bytes: int) -> DataFrame:
     """Documents dealt to parts by ascending id, each part ending with a copy of the next one's first.
 
-    So every document meets the one after it in the same part. The last one meets the first. The
-    parts follow the session's number of shuffle partitions; only their bounds pass the driver.
+    So every document meets the one after it in the same part. The last one meets the first. Parts
+    begin with ids that occur, so each has a first document. Their number grows with the corpus.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / parts for i in range(1, parts)]
-    found = docs.agg(F.min("doc_id").alias("least"), F.percentile_approx("doc_id", shares or [0.5], 100 * parts).alias("bounds")).first()
-    bounds = sorted({bound for bound in (found["bounds"] or []) if bound > found["least"]}) if shares else []
-    part = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound <= F.col("doc_id"))) if bounds else F.lit(0)
-    placed = docs.withColumn("part", F.greatest(part, F.lit(0)))
-    firsts = placed.where(F.col("doc_id").isin([found["least"], *bounds]))
-    before = F.when(F.col("part") > 0, F.col("part") - 1).otherwise(F.lit(len(bounds)))
-    both = placed.withColumn("guard", F.lit(False)).union(firsts.withColumn("part", before).withColumn("guard", F.lit(True)))
-    return both.repartition(parts, "part").sortWithinPartitions("part", "guard", "doc_id", "text")
-
-
-def compared(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
+    bounds = _bounds(docs, part_bytes)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids = np.asarray(batch.column("doc_id").fill_null(_NO_ID))
+            part = np.searchsorted(bounds, ids, side="right") - 1
+            first = np.flatnonzero(bounds[part] == ids)
+            parts = np.append(part, (part[first] - 1) % len(bounds))
+            guard = np.arange(len(parts)) >= len(part)
+            rows = batch.take(pa.array(np.append(np.arange(len(part)), first)))
+            yield pa.record_batch([*rows.columns, pa.array(parts, pa.int32()), pa.array(guard)], names=["doc_id", "text", "part", "guard"])
+
+    dealt = docs.select("doc_id", "text").mapInArrow(deal, "doc_id long, text string, part int, guard boolean")
+    return dealt.repartitionById(max(1, len(bounds)), "part").sortWithinPartitions("guard", "doc_id", "text")
+
+
+def compared(docs: DataFrame, samples: int = SAMPLES, part_bytes: int = 1 << 25) -> DataFrame:
     """Every document's fingerprint beside that of an edited text and that of the next document.
 
     The edited text keeps the first half of the text and takes the start of the next document's, in
     order of id, for the rest. Equal texts have equal fingerprints; null texts count as empty. Rows
-    without an id come first. Of rows that repeat an id, each is compared with the next.
+    without an id come first. Of rows that repeat an id, each is compared with the next. A task works
+    on about ``part_bytes`` bytes of text.
     """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in slices(batches):
             rows = []
-            for part, guard, doc_id, text in zip(*(batch.column(name).to_pylist() for name in ("part", "guard", "doc_id", "text")), strict=True):
+            for guard, doc_id, text in zip(*(batch.column(name).to_pylist() for name in ("guard", "doc_id", "text")), strict=True):
                 own = signature(text, samples)
-                if held and held[0] == part and not held[1]:
-                    _, _, before, first, known = held
+                if held and not held[0]:
+                    _, before, first, known = held
                     half = len(first) // 2
                     edited = first[: len(first) - half] + text[:half]
                     other = signature(edited, samples)
                     rows.append((before, first, edited, known.astype(">u2").tobytes().hex(), other.astype(">u2").tobytes().hex(), likeness(known, other), likeness(known, own)))
-                held = (part, guard, doc_id, text, own)
+                held = (guard, doc_id, text, own)
             names = ["doc_id", "text", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
             kinds = [pa.int64(), *[pa.string()] * 4, pa.float64(), pa.float64()]
             columns = zip(*rows, strict=True) if rows else [[]] * len(names)
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names=names)
 
     schema = "doc_id long, text string, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return in_pairs(documents(docs)).mapInArrow(compare, schema)
+    return in_pairs(documents(docs), part_bytes).mapInArrow(compare, schema)

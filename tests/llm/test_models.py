@@ -89,6 +89,19 @@ def test_each_text_meets_the_next(spark, no_docs):
     assert weighted.compared(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("part_bytes", [1, 60, 1 << 25])
+def test_large_negative_and_repeated_ids_keep_all_documents(spark, part_bytes):
+    draw = random.Random(4)
+    ids = [draw.randint(-(1 << 62), 1 << 62) for _ in range(300)] + [(1 << 62) + i for i in range(20)] + [None]
+    rows = [(i, " ".join(draw.choices(WORDS, k=draw.randint(0, 9)))) for i in ids]
+    rows += rows[:3]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = weighted.compared(frame, samples=8, part_bytes=part_bytes).collect()
+    order = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
+    edited = [(i, a[: len(a) - len(a) // 2] + b[: len(a) // 2]) for (i, a), (_, b) in zip(order, order[1:] + order[:1], strict=True)]
+    assert Counter((row.doc_id, row.edited) for row in found) == Counter(edited)
+
+
 def test_shards_share_alike_and_stay(docs, rows):
     names = [f"s{i}" for i in range(12)]
     before, after = placement.lookup_table(names, 4099), placement.lookup_table(names[:-1], 4099)
