@@ -28,6 +28,11 @@ _NO_ID = -(1 << 63)
 #: Stands between contexts in a shard; no UTF-8 text has this byte.
 _BREAK = np.uint8(255)
 _FACTOR = 0x9E3779B97F4A7C15
+#: A place and a number of windows are packed into one integer; the number takes this many bits.
+_BITS = 16
+_COUNTS = 1 << _BITS
+#: The most text, in bytes, whose contexts are found at a time, and how many contexts a task remembers.
+_BLOCK, _REMEMBERED = 1 << 20, 1 << 19
 
 
 def _gram_hashes(raw: np.ndarray) -> np.ndarray:
@@ -74,24 +79,60 @@ def contexts(raw: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     return least[starts], whole, doc[starts], starts, counts
 
 
+def _blocks(batches: Iterable[pa.RecordBatch], length: int, block: int = _BLOCK) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts joined to blocks: the bytes, where each text ends, its document, and what of it lies before.
+
+    A text that is longer than a block is cut. Its parts overlap, so each window lies in one of them.
+    """
+    for batch in slices(batches, block):
+        texts, ids = batch.column("text"), np.asarray(batch.column("doc_id"))
+        raw = np.frombuffer(b"".join(text.as_buffer() for text in texts), np.uint8)
+        if len(ids) > 1 or len(raw) <= block:
+            yield raw, np.cumsum(np.asarray(pc.binary_length(texts)), dtype=np.int64), ids, np.zeros(len(ids), np.int64)
+            continue
+        for start in range(0, len(raw) - length + 1, block):
+            part = raw[start : start + block + length - 1]
+            yield part, np.array([len(part)]), ids, np.array([start])
+
+
+class _Seen:
+    """The earliest place at which a task has met each context, as far as it remembers.
+
+    So a passage that many documents share sends one context from each task to its group, not one
+    from each document. A context's place in the memory goes to the next one that needs it.
+    """
+
+    def __init__(self) -> None:
+        self._keys = np.zeros((2, _REMEMBERED), np.uint64)
+        self._places = np.zeros((2, _REMEMBERED), np.int64)
+
+    def repeats(self, group: np.ndarray, whole: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Which contexts have the same text as one that was met before and stands earlier."""
+        order = np.lexsort((at, ids, whole, group))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (group[order][1:] != group[order][:-1]) | (whole[order][1:] != whole[order][:-1])
+        first = order[np.flatnonzero(new)]
+        keys, places = np.stack([group[first], whole[first]]), np.stack([ids[first], at[first]])
+        slots = (keys[1] & np.uint64(_REMEMBERED - 1)).astype(np.int64)
+        before_id, before_at = self._places[:, slots]
+        later = (before_id < places[0]) | ((before_id == places[0]) & (before_at < places[1]))
+        known = (self._keys[:, slots] == keys).all(axis=0) & later
+        self._keys[:, slots[~known]], self._places[:, slots[~known]] = keys[:, ~known], places[:, ~known]
+        earliest = first[np.cumsum(new) - 1]
+        repeats = np.zeros(len(order), dtype=bool)
+        repeats[order] = known[np.cumsum(new) - 1] | (ids[order] != ids[earliest]) | (at[order] != at[earliest])
+        return repeats
+
+
 def _contexts(docs: DataFrame, length: int) -> DataFrame:
     """``at`` packs where in its document a context starts and how many windows start there."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts = batch.column("text")
-            ends = np.cumsum(np.asarray(pc.binary_length(texts)), dtype=np.int64)
-            raw = np.frombuffer(b"".join(text.as_buffer() for text in texts), np.uint8)
+        seen = _Seen()
+        for raw, ends, doc_ids, before in _blocks(batches, length):
             group, whole, doc, start, count = contexts(raw, ends, length)
-            ids = np.asarray(batch.column("doc_id"))[doc]
-            at = (start - np.append(0, ends)[doc]) * 256 + count
-            # Of copies in one batch, only the earliest has to meet the rest of the corpus.
-            order = np.lexsort((at, ids, whole, group))
-            new = np.ones(len(order), dtype=bool)
-            new[1:] = (group[order][1:] != group[order][:-1]) | (whole[order][1:] != whole[order][:-1])
-            first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-            repeats = np.zeros(len(order), dtype=bool)
-            repeats[order] = (ids[order] != ids[first]) | (at[order] != at[first])
+            ids, at = doc_ids[doc], (start - np.append(0, ends)[doc] + before[doc]) * _COUNTS + count
+            repeats = seen.repeats(group, whole, ids, at)
             group = np.where(repeats, mixed(ids.astype(np.uint64) ^ at.astype(np.uint64)), group)  # needs no group: spread
             columns = [group.view(np.int64), whole.view(np.int64), ids, at, repeats]
             yield pa.record_batch([pa.array(column) for column in columns], names=["group", "whole", "doc_id", "at", "repeats"])
@@ -145,11 +186,11 @@ def _sorted_shards(found: DataFrame, length: int, shard_bytes: int) -> DataFrame
         hits = np.flatnonzero(repeated_windows(raw, ends, length))
         context = np.searchsorted(ends, hits, side="right")
         offset = hits - np.append(0, ends)[context]
-        inside = offset < at[context] % 256
+        inside = offset < at[context] % _COUNTS
         context, offset = context[inside], offset[inside]
         new = np.append(True, (context[1:] != context[:-1]) | (offset[1:] != offset[:-1] + 1))[: len(context)]
         first = np.flatnonzero(new)
-        runs = (at[context[first]] // 256 + offset[first]) * 256 + np.diff(first, append=len(context))
+        runs = (at[context[first]] // _COUNTS + offset[first]) * _COUNTS + np.diff(first, append=len(context))
         return pa.record_batch([pa.array(ids[context[first]]), pa.array(runs)], names=["doc_id", "at"])
 
     ordered = found.select("group", "doc_id", "at", "bytes").repartition("group").sortWithinPartitions("group")
@@ -158,10 +199,10 @@ def _sorted_shards(found: DataFrame, length: int, shard_bytes: int) -> DataFrame
 
 def _merged_windows(found: DataFrame, length: int) -> DataFrame:
     """As :func:`_sorted_shards`, for groups too large for a shard: equal windows meet by their hash."""
-    offsets = F.explode(F.sequence(F.lit(0), (F.col("at") % 256 - 1).cast("int"))).alias("offset")
+    offsets = F.explode(F.sequence(F.lit(0), (F.col("at") % _COUNTS - 1).cast("int"))).alias("offset")
     windows = found.select("doc_id", "at", "bytes", offsets).select(
         "doc_id",
-        F.shiftleft(F.shiftright("at", 8) + F.col("offset"), 8).alias("at"),
+        F.shiftleft(F.shiftright("at", _BITS) + F.col("offset"), _BITS).alias("at"),
         F.unhex(F.md5(F.substring("bytes", F.col("offset") + 1, F.lit(length)))).alias("window"),
     )
     earliest = windows.groupBy("window").agg(F.min(F.struct("doc_id", "at")).alias("first"))
@@ -171,6 +212,8 @@ def _merged_windows(found: DataFrame, length: int) -> DataFrame:
 
 def _repeats(docs: DataFrame, length: int, shard_bytes: int, crowd: int) -> DataFrame:
     """``doc_id`` and ``runs`` of windows that also start earlier, for each document that has any."""
+    if length - GRAM >= _COUNTS:
+        raise ValueError(f"passages can have {_COUNTS + GRAM - 1} bytes at most")
     by_group = Window.partitionBy("group")
     by_text = Window.partitionBy("group", "whole").orderBy("doc_id", "at")
     met = _contexts(docs.where(F.col("doc_id") != _NO_ID), length).repartition("group").withColumn("age", F.rank().over(by_text))
@@ -181,7 +224,7 @@ def _repeats(docs: DataFrame, length: int, shard_bytes: int, crowd: int) -> Data
     # Null values aren't collected.
     found = stored(per_doc.agg(F.collect_list(F.when(again, F.col("at"))).alias("again"), F.collect_list(unsure).alias("unsure")))
 
-    cut = F.substring("raw", (F.shiftright("context.at", 8) + 1).cast("int"), (F.col("context.at") % 256 + length - 1).cast("int"))
+    cut = F.substring("raw", (F.shiftright("context.at", _BITS) + 1).cast("int"), (F.col("context.at") % _COUNTS + length - 1).cast("int"))
     joined = docs.join(found.where(F.size("unsure") > 0).select("doc_id", "unsure"), "doc_id")
     texts = joined.select("doc_id", F.encode("text", "utf-8").alias("raw"), F.explode("unsure").alias("context"))
     texts = texts.select("context.*", "doc_id", cut.alias("bytes"))
@@ -194,7 +237,7 @@ def _repeats(docs: DataFrame, length: int, shard_bytes: int, crowd: int) -> Data
 
 def removed_spans(runs: np.ndarray, length: int) -> list[tuple[int, int]]:
     """The stretches that repeated windows cover, from the windows' packed runs."""
-    start, count = np.sort(runs) // 256, np.sort(runs) % 256
+    start, count = np.sort(runs) // _COUNTS, np.sort(runs) % _COUNTS
     end = np.maximum.accumulate(start + count + length - 1)
     new = np.append(True, start[1:] > end[:-1])
     last = np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)
@@ -216,7 +259,7 @@ def _cuts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[bytes, list[tupl
         yield _kept(text.as_buffer(), spans), spans
 
 
-def without_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 4_000_000, crowd: int = 50_000) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1_000_000, crowd: int = 20_000) -> DataFrame:
     """Every document with the ``kept`` bytes of its UTF-8 text and the ``removed`` spans.
 
     A byte goes if a string of ``length`` bytes covers it that also starts earlier: in a document of
@@ -239,7 +282,7 @@ def without_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 4_000
     return cuts.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
-def cleaned(docs: DataFrame, length: int = 100, shard_bytes: int = 4_000_000, crowd: int = 50_000) -> DataFrame:
+def cleaned(docs: DataFrame, length: int = 100, shard_bytes: int = 1_000_000, crowd: int = 20_000) -> DataFrame:
     """``docs`` with all columns, and texts without what :func:`without_repeats` removes.
 
     Characters that lose some of their bytes go as a whole. Null texts become empty.

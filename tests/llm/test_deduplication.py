@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendlake.llm import exact, passages, simhash
@@ -92,11 +93,24 @@ def without_earlier(rows, length=100):
     return out
 
 
-@pytest.mark.parametrize("settings", [{}, {"crowd": 1}, {"shard_bytes": 5000}])
+@pytest.mark.parametrize("settings", [{}, {"crowd": 1}, {"shard_bytes": 5000}, {"length": 30}, {"length": 400}])
 def test_repeated_passages_go(docs, rows, settings):
     found = passages.without_repeats(docs, **settings).collect()
     assert len(found) == len(rows)
-    assert {row.doc_id: bytes(row.kept) for row in found if row.doc_id is not None} == without_earlier(rows)
+    assert {row.doc_id: bytes(row.kept) for row in found if row.doc_id is not None} == without_earlier(rows, settings.get("length", 100))
+
+
+@pytest.mark.parametrize("block", [150, 700, 1 << 20])
+def test_each_window_of_a_long_text_lies_in_one_context(rows, block):
+    texts = [(i, (text or "").encode()) for i, text in rows if i is not None]
+    batch = pa.record_batch([pa.array([i for i, _ in texts]), pa.array([text.decode() for _, text in texts])], names=["doc_id", "text"])
+    groups, found = {}, Counter()
+    for raw, ends, ids, before in passages._blocks([batch], 100, block):
+        for group, _, doc, start, count in zip(*passages.contexts(raw, ends, 100), strict=True):
+            for at in range(start, start + count):
+                assert groups.setdefault(raw[at : at + 100].tobytes(), group) == group
+                found[int(ids[doc]), int(at - (ends[doc - 1] if doc else 0) + before[doc])] += 1
+    assert found == Counter((i, at) for i, text in texts for at in range(len(text) - 99))
 
 
 def test_cleaned_documents_keep_their_columns(docs, no_docs, rows):
