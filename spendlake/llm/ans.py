@@ -45,7 +45,7 @@ class Coder:
     them, so parts of a block can be read alone or side by side.
     """
 
-    def __init__(self, frequency: np.ndarray, lanes: int = 1024, rows: int = 256) -> None:
+    def __init__(self, frequency: np.ndarray, lanes: int = 4096, rows: int = 128) -> None:
         self._frequency = np.asarray(frequency).astype(np.uint64)
         self._start = np.cumsum(self._frequency, dtype=np.uint64) - self._frequency
         self._symbol = np.repeat(np.arange(len(frequency), dtype=np.uint32), frequency)

@@ -134,4 +134,4 @@ def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bit
     Rows without an id stay.
     """
     found = near_duplicates(docs, words_per_shingle, max_bits)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select([F.col(f"`{name}`") for name in docs.columns])

@@ -6,11 +6,14 @@ import gc
 import itertools
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _MARKS = r"!-&(-/:-@\[-`{-~"
@@ -65,8 +68,9 @@ class TokenReader:
     def _forget(self) -> None:
         count, self._new = itertools.count(), []
         self._first, self._later = _Numbered(count, self._new, ""), _Numbered(count, self._new, " ")
-        self._ids: list[bytes | None] = []
         self._words: dict[str, bytes] = {}
+        #: The ids of all numbered parts in one array, with each part's place there; -1 if it has none.
+        self._ids, self._starts, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -74,31 +78,55 @@ class TokenReader:
             return self._encoded(texts)
 
     def _encoded(self, texts: Sequence[str]) -> list[bytes]:
-        if len(self._ids) + len(self._words) > self._remembered:
+        if len(self._starts) + len(self._words) > self._remembered:
             self._forget()
-        rows = []
+        numbers, ends = array("q"), []
         for text in texts:
             first, *later = text.split(" ")
-            rows.append([self._first[first], *map(self._later.__getitem__, later)])
+            numbers.append(self._first[first])
+            numbers.extend(map(self._later.__getitem__, later))
+            ends.append(len(numbers))
         self._learn_parts()
-        return [self._joined(text, row) for text, row in zip(texts, rows, strict=True)]
-
-    def _joined(self, text: str, row: list[int]) -> bytes:
-        try:
-            return b"".join(map(self._ids.__getitem__, row))
-        except TypeError:  # a run of white space was cut
-            parts = _PARTS.findall(text)
-            self._learn_words(parts)
-            return b"".join(map(self._words.__getitem__, parts))
+        parts = np.frombuffer(numbers, np.int64)
+        lengths = self._lengths[parts]
+        known, lengths = lengths >= 0, np.maximum(lengths, 0)
+        stops = np.cumsum(lengths)
+        raw = self._ids[np.repeat(self._starts[parts] - stops + lengths, lengths) + np.arange(stops[-1] if len(stops) else 0)].tobytes()
+        found, start = [], 0
+        for text, end in zip(texts, ends, strict=True):
+            cut = slice(4 * int(stops[start - 1]) if start else 0, 4 * int(stops[end - 1]))
+            found.append(raw[cut] if known[start:end].all() else self._in_parts(text))
+            start = end
+        return found
+
+    def _in_parts(self, text: str) -> bytes:
+        """The ids of a text in which a run of white space was cut."""
+        parts = _PARTS.findall(text)
+        self._learn_words(parts)
+        return b"".join(map(self._words.__getitem__, parts))
 
     def _learn_parts(self) -> None:
         """Finds the ids of what stands between spaces; a part that ends in white space has none."""
-        cut = [() if part.isspace() or part[-1:].isspace() else _PARTS.findall(part) for _, part in self._new]
-        self._learn_words(itertools.chain.from_iterable(cut))
-        for (_, part), words in zip(self._new, cut, strict=True):
-            self._ids.append(b"".join(map(self._words.__getitem__, words)) if words or not part else None)
+        parts = [part for _, part in self._new]
+        lengths = np.array([-1 if part else 0 for part in parts], dtype=np.int64)
+        starts, end, found = np.zeros(len(parts), np.int64), len(self._ids), [self._ids]
+        whole = [i for i, part in enumerate(parts) if part and not part[-1].isspace()]
+        joined = [i for i in whole if parts[i][0] == " "]
+        groups = [joined[start : start + 1000] for start in range(0, len(joined), 1000)]
+        for group in [*groups, *([i] for i in whole if parts[i][0] != " ")]:
+            ids, own = self._encoded_together([parts[i] for i in group])
+            lengths[group], starts[group] = own, end + np.cumsum(own) - own
+            end += len(ids)
+            found.append(ids)
+        self._ids, self._starts, self._lengths = (np.concatenate(x) for x in (found, [self._starts, starts], [self._lengths, lengths]))
         self._new.clear()
 
+    def _encoded_together(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts, encoded as one text, which is faster, and how many belong to each."""
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(parts)], add_special_tokens=False)[0].ids, dtype="<u4")
+        stops = np.cumsum(np.asarray(pc.binary_length(pa.array(parts, pa.string())), dtype=np.int64))
+        return ids, np.diff(np.searchsorted(np.cumsum(self._n_bytes[ids]), stops) + 1, prepend=0)
+
     def _learn_words(self, words: Iterable[str]) -> None:
         new = list(set(words).difference(self._words))
         joined = [word for word in new if word[0] == " " and not word[-1].isspace()]
@@ -109,11 +137,9 @@ class TokenReader:
             self._words[word] = np.array(encoded.ids, dtype="<u4").tobytes()
 
     def _learn_joined(self, words: list[str]) -> None:
-        """Encodes words as one text, which is faster, and cuts the ids where the words end."""
-        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-        cuts = np.searchsorted(np.cumsum(self._n_bytes[ids]), np.cumsum([len(word.encode()) for word in words])) + 1
+        ids, lengths = self._encoded_together(words)
         raw, start = ids.tobytes(), 0
-        for word, stop in zip(words, (4 * cuts).tolist(), strict=True):
+        for word, stop in zip(words, (4 * np.cumsum(lengths)).tolist(), strict=True):
             self._words[word], start = raw[start:stop], stop
 
 

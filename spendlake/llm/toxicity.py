@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,14 @@ from spendlake.llm.columns import documents, slices
 
 _WORD = re.compile(r"\w+")
 #: Stems tell inflected words; a word's features are itself and its beginnings of these lengths.
-_STEMS = (4, 5, 6)
-_WINDOW = 24
+_STEMS = (3, 4, 5, 6, 7)
+#: Words in a stretch of the texts that the field is fitted on.
+_STRETCH = 24
+#: Without any cue, the marginals of further words are those of the words before, to the last digit.
+_SETTLED = 64
 
 
+@lru_cache(maxsize=1 << 17)
 def _features(word: str) -> list[str]:
     word = word.lower()
     return [f"={word}", *(word[:n] for n in _STEMS if len(word) >= n)]
@@ -52,8 +57,8 @@ class Tagger:
     weights: dict[str, float]
     bias: float
     pairs: tuple[tuple[float, float], tuple[float, float]]
-    #: Document score: weights of the highest marginal's log odds, of the expected toxic words, and a constant.
-    document: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    #: What the parts of a document's summary weigh in its score.
+    document: tuple[float, float, float, float] = (1.0, 0.0, 0.0, 0.0)
 
     def marginals(self, emissions: Sequence[float]) -> np.ndarray:
         """Log odds that each word is toxic, by a forward and a backward pass."""
@@ -75,11 +80,10 @@ class Tagger:
     def spans(self, text: str, known: dict[str, float]) -> tuple[float, list[tuple[int, int]]]:
         """The score of ``text`` from 0 to 1, and where its toxic passages start and end."""
         emissions = [known[word] for word in _WORD.findall(text)]
-        if not any(emissions):  # nothing tells the words apart: a short stretch stands for all
-            emissions = emissions[:_WINDOW]
         if not emissions:
-            return self._score(np.array([self.bias])), []
-        odds = self.marginals(emissions)
+            return self._score(np.array([self.bias]), 0), []
+        settled = None if any(emissions) else self.marginals(emissions[:_SETTLED])
+        odds = self.marginals(emissions) if settled is None or settled.max() > 0 else settled
         spans: list[tuple[int, int]] = []
         if odds.max() > 0:
             last = -2
@@ -88,10 +92,10 @@ class Tagger:
                     start = spans.pop()[0] if last == i - 1 else match.start()
                     spans.append((start, match.end()))
                     last = i
-        return self._score(odds), spans
+        return self._score(odds, len(emissions)), spans
 
-    def _score(self, odds: np.ndarray) -> float:
-        return float(1 / (1 + np.exp(-odds_summary(odds) @ np.array(self.document))))
+    def _score(self, odds: np.ndarray, n_words: int) -> float:
+        return float(1 / (1 + np.exp(-odds_summary(odds, n_words) @ np.array(self.document))))
 
 
 class _Emissions(dict):
@@ -107,29 +111,43 @@ class _Emissions(dict):
         return value
 
 
-def odds_summary(odds: np.ndarray) -> np.ndarray:
-    """The highest log odds within bounds, the logarithm of the expected number of toxic words, and one."""
+def odds_summary(odds: np.ndarray, n_words: int) -> np.ndarray:
+    """The highest log odds within bounds, logarithms of the expected toxic words and of all, and one."""
     inside = np.clip(odds, -12, 12)
-    return np.array([inside.max() / 4, np.log1p((1 / (1 + np.exp(-inside[inside > 0]))).sum()), 1.0])
+    return np.array([inside.max() / 4, np.log1p((1 / (1 + np.exp(-inside[inside > 0]))).sum()), np.log1p(n_words), 1.0])
 
 
-def _windows(texts: Sequence[str], number: dict[str, int]) -> np.ndarray:
-    """Stretches of words around the first cue of each text, as numbers of their cues; 0 is none."""
-    size = 1 + len(_STEMS)
-    out = np.zeros((len(texts), _WINDOW, size), dtype=np.int64)
-    for i, text in enumerate(texts):
-        found = [[number.get(feature, 0) for feature in _features(word)] for word in _WORD.findall(text)]
-        first = next((j for j, own in enumerate(found) if any(own)), len(found) // 2)
-        for j, own in enumerate(found[max(0, first - i % _WINDOW) :][:_WINDOW]):
-            out[i, j, : len(own)] = own
-    return out
+def _stretches(texts: Sequence[str], toxic: Sequence[int], number: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of all texts in stretches, as numbers of their cues, with their labels and weights.
+
+    0 is no cue. Stretches without a cue are all alike, so one stands for them, weighing as many.
+    """
+    size, rows, labels, n_plain = 1 + len(_STEMS), [], [], 0
+    known: dict[str, list[int]] = {}
+    for text, label in zip(texts, toxic, strict=True):
+        words = _WORD.findall(text)
+        for start in range(0, len(words), _STRETCH):
+            stretch = words[start : start + _STRETCH]
+            for word in stretch:
+                if word not in known:
+                    known[word] = [number[feature] for feature in _features(word) if feature in number]
+            if any(known[word] for word in stretch):
+                row = np.zeros((_STRETCH, size), dtype=np.int64)
+                for i, word in enumerate(stretch):
+                    row[i, : len(known[word])] = known[word]
+                rows.append(row)
+                labels.append(row.any(axis=1) & bool(label))
+            else:
+                n_plain += 1
+    found = np.stack([*rows, np.zeros((_STRETCH, size), dtype=np.int64)])
+    return found, np.stack([*labels, np.zeros(_STRETCH, dtype=bool)]).astype(np.int64), np.append(np.ones(len(rows)), n_plain)
 
 
 def _log_sum(values: np.ndarray) -> np.ndarray:
     return np.logaddexp(values[..., 0], values[..., 1])
 
 
-def fitted(texts: Sequence[str], toxic: Sequence[int], steps: int = 150, rate: float = 0.3, penalty: float = 1e-3) -> Tagger:
+def fitted(texts: Sequence[str], toxic: Sequence[int], steps: int = 300, rate: float = 0.5, penalty: float = 0.1) -> Tagger:
     """A tagger learned from documents marked 1 (toxic) or 0.
 
     Words with a cue in a toxic document are the labelled tokens of class toxic, all others those of
@@ -137,26 +155,25 @@ def fitted(texts: Sequence[str], toxic: Sequence[int], steps: int = 150, rate: f
     turn a document's marginals into the probability of its own label.
     """
     names = cues(texts, toxic)
-    found = _windows(texts, {name: i + 1 for i, name in enumerate(names)})
-    labels = (found.any(axis=2) & (np.asarray(toxic, dtype=bool)[:, None] if len(texts) else False)).astype(np.int64)
+    found, labels, share_of = _stretches(texts, toxic, {name: i + 1 for i, name in enumerate(names)})
     weights, bias, pairs = np.zeros(len(names) + 1), -2.0, np.zeros((2, 2))
     squares = [np.full_like(weights, 1e-6), 1e-6, np.full((2, 2), 1e-6)]
     observed = np.zeros((2, 2))
-    np.add.at(observed, (labels[:, :-1].ravel(), labels[:, 1:].ravel()), 1)
-    n = max(1, labels.size)
+    np.add.at(observed, (labels[:, :-1], labels[:, 1:]), share_of[:, None])
+    n = max(1.0, share_of.sum() * _STRETCH)
     for _ in range(steps if len(texts) else 0):
         own = np.stack([np.zeros(labels.shape), bias + weights[found].sum(axis=2)], axis=-1)
         forward, backward = own.copy(), np.zeros_like(own)
-        for t in range(1, _WINDOW):
+        for t in range(1, _STRETCH):
             forward[:, t] += _log_sum((forward[:, t - 1, :, None] + pairs).swapaxes(1, 2))
             backward[:, -t - 1] = _log_sum(pairs + (own[:, -t] + backward[:, -t])[:, None, :])
         total = _log_sum(forward[:, -1])
         share = np.exp(forward[..., 1] + backward[..., 1] - total[:, None])
         steps_between = forward[:, :-1, :, None] + pairs + (own + backward)[:, 1:, None, :] - total[:, None, None, None]
-        error = labels - share
+        error = (labels - share) * share_of[:, None]
         slope = np.bincount(found.ravel(), np.repeat(error.ravel(), found.shape[2]), len(weights))
         slope[0] = 0
-        for i, (value, g) in enumerate(((weights, slope / n - penalty * weights / n), (bias, error.sum() / n), (pairs, (observed - np.exp(steps_between).sum(axis=(0, 1))) / n))):
+        for i, (value, g) in enumerate(((weights, slope / n - penalty * weights / n), (bias, error.sum() / n), (pairs, (observed - np.einsum("i,itab->ab", share_of, np.exp(steps_between))) / n))):
             squares[i] = squares[i] + g * g
             step = rate * g / np.sqrt(squares[i])
             if i == 1:
@@ -165,13 +182,14 @@ def fitted(texts: Sequence[str], toxic: Sequence[int], steps: int = 150, rate: f
                 value += step
     tagger = Tagger(dict(zip(names, weights[1:].tolist(), strict=True)), float(bias), tuple(map(tuple, pairs.tolist())))
     known = _Emissions(tagger.weights)
-    summaries = np.array([odds_summary(tagger.marginals([known[w] for w in _WORD.findall(text)] or [0.0])) for text in texts]).reshape(-1, 3)
-    target, document = np.asarray(toxic, dtype=float), np.array([1.0, 0.0, 0.0])
+    emissions = [[known[word] for word in _WORD.findall(text)] for text in texts]
+    summaries = np.array([odds_summary(tagger.marginals(own or [0.0]), len(own)) for own in emissions]).reshape(-1, 4)
+    target, document = np.asarray(toxic, dtype=float), np.array([1.0, 0.0, 0.0, 0.0])
     for _ in range(30 if len(texts) else 0):  # Newton's method, held back by a small penalty
         chance = 1 / (1 + np.exp(-summaries @ document))
-        curve = (summaries * (chance * (1 - chance))[:, None]).T @ summaries + 0.1 * np.eye(3)
+        curve = (summaries * (chance * (1 - chance))[:, None]).T @ summaries + 0.1 * np.eye(4)
         document = document + np.linalg.solve(curve, summaries.T @ (target - chance) - 0.1 * document)
-    return Tagger(tagger.weights, tagger.bias, tagger.pairs, (document[0], document[1], document[2]))
+    return Tagger(tagger.weights, tagger.bias, tagger.pairs, tuple(document.tolist()))
 
 
 def scored(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -192,11 +210,16 @@ def scored(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, tagger: Tagger, limit: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``limit``, with all their columns."""
+    """The rows of ``docs`` whose text scores below ``limit``, with all their columns.
+
+    Null texts count as empty and stay null. Texts without a cue score alike but for their length.
+    """
+    names = docs.columns
+    numbered = docs.toDF(*map(str, range(len(names))))  # names may have dots
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Emissions(tagger.weights)
-        for batch in slices(batches):
+        for batch in slices(pa.record_batch(batch.columns, names=names) for batch in batches):
             yield batch.filter(pa.array([tagger.spans(text or "", known)[0] < limit for text in batch.column("text").to_pylist()]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return numbered.mapInArrow(keep, docs.schema)

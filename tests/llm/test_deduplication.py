@@ -54,6 +54,11 @@ def test_near_groups_match_all_pairs(docs, no_docs, rows, dense):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_dropping_near_copies_keeps_columns_with_dots(spark):
+    frame = spark.createDataFrame([(1, "a b c d e", "x"), (2, "a b c d e", "y"), (3, None, "z")], "doc_id long, text string, `meta.lang` string")
+    assert sorted(map(tuple, simhash.without_near_duplicates(frame).collect())) == [(1, "a b c d e", "x"), (3, None, "z")]
+
+
 def test_close_fingerprints_share_a_block():
     masks, draw = simhash.block_masks(4), np.random.default_rng(1)
     for _ in range(2000):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -38,6 +39,30 @@ def test_toxic_texts_and_spans(spark, docs):
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_marginals_match_all_label_sequences():
+    draw = np.random.default_rng(6)
+    for n in range(1, 9):
+        own, bias, pairs = draw.normal(0, 2, n), -0.7, draw.normal(0, 1, (2, 2))
+        tagger, mass = toxicity.Tagger({}, bias, tuple(map(tuple, pairs.tolist()))), np.zeros((n, 2))
+        for labels in product((0, 1), repeat=n):
+            energy = sum(label * (x + bias) for label, x in zip(labels, own, strict=True)) + sum(pairs[a, b] for a, b in pairwise(labels))
+            mass[np.arange(n), labels] += np.exp(energy)
+        assert np.allclose(tagger.marginals(own.tolist()), np.log(mass[:, 1] / mass[:, 0]))
+
+
+def test_words_far_from_any_cue_have_settled():
+    tagger = toxicity.Tagger({}, -3.0, ((1.5, -1.5), (-1.5, -0.5)))
+    highest = [tagger.marginals([0.0] * n).max() for n in (64, 65, 5000)]
+    assert np.allclose(highest, highest[0], rtol=0, atol=1e-12)
+
+
+def test_rejecting_keeps_columns_with_dots(spark, no_docs):
+    frame = spark.createDataFrame([(1, None, "a"), (2, "", "b")], "doc_id long, text string, `meta.lang` string")
+    tagger = toxicity.fitted([], [])
+    assert sorted(map(tuple, toxicity.without_toxic(frame, tagger).collect())) == [(1, None, "a"), (2, "", "b")]
+    assert toxicity.without_toxic(no_docs, tagger).count() == 0
+
+
 def test_a_tagger_without_examples_scores_all_texts(docs):
     assert all(0 <= row.score < 0.7 for row in toxicity.scored(docs, toxicity.fitted([], [])).collect())
 
