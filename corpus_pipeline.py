@@ -17,27 +17,31 @@ from spendlake.llm.storage import new_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't likely toxic."""
+    """Documents that aren't likely toxic, as learned from the table ``labels``; null texts count as empty."""
     return toxicity.without_toxic(docs, toxicity_tagger(spark, docs, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document for each different text."""
+    """One document for each text, whatever the case of A-Z; null and empty texts count as one."""
     return exact.without_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document for each group of nearly equal texts."""
+    """One document for each group of nearly equal texts, that of the smallest id; rows without an id stay."""
     return simhash.without_near_duplicates(docs, words_per_shingle=4, max_bits=4)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that an earlier one has."""
-    return passages.cleaned(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, without the passages that one of smaller id has; null texts become empty.
+
+    A column ``n_chars``, if there is one, is brought up to date.
+    """
+    found = passages.cleaned(docs)
+    return found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else found
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens in training sequences."""
+    """The documents' tokens in training sequences; null texts have an end mark alone."""
     return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
 
 
