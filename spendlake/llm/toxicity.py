@@ -6,7 +6,6 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,6 @@ _STRETCH = 24
 _SETTLED = 64
 
 
-@lru_cache(maxsize=1 << 17)
 def _features(word: str) -> list[str]:
     word = word.lower()
     return [f"={word}", *(word[:n] for n in _STEMS if len(word) >= n)]
@@ -36,8 +34,11 @@ def cues(texts: Sequence[str], toxic: Sequence[int]) -> list[str]:
     one in twenty, over all features together (Chernoff's bound).
     """
     seen, marked = Counter(), Counter()
+    known: dict[str, list[str]] = {}
     for text, label in zip(texts, toxic, strict=True):
-        found = {feature for word in set(_WORD.findall(text)) for feature in _features(word)}
+        words = set(_WORD.findall(text))
+        known.update((word, _features(word)) for word in words if word not in known)
+        found = {feature for word in words for feature in known[word]}
         seen.update(found)
         if label:
             marked.update(found)
@@ -101,7 +102,7 @@ class Tagger:
 class _Emissions(dict):
     """What each word's cues weigh; forgets all words when it holds too many."""
 
-    def __init__(self, weights: dict[str, float], limit: int = 500_000) -> None:
+    def __init__(self, weights: dict[str, float], limit: int = 200_000) -> None:
         self._weights, self._limit = weights, limit
 
     def __missing__(self, word: str) -> float:
