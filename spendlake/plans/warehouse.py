@@ -6,8 +6,9 @@ committed only once complete, so:
 
 * every build reads the feeds as they are now and replaces what an earlier build
   of the same run left; unchanged feeds give the same tables and report;
-* a refresh that stopped part-way is finished with ``resume``: relations it
-  committed since the last finished refresh are reused, the rest is built;
+* a refresh that stopped part-way is finished with ``resume``: a journal says which
+  refresh stopped, and relations that it committed are reused if no other job has
+  stored them since; the rest is built;
 * the incremental and history tables start from the state committed *before*
   this run, so each customer extract is applied exactly once.
 
@@ -104,12 +105,13 @@ class WarehouseBuild:
         self.wh = inputs.warehouse
         self.run_id = run_id_for(inputs.as_of)
         self._built: dict[str, DataFrame] = {}
-        self._since = self.wh.committed_at("ops", "refresh_report", self.run_id) if resume else None
+        self._refresh = self.wh.stopped_refresh(self.run_id) if resume else None
 
     # -- building ---------------------------------------------------------------
     def _reusable(self, layer: str, table: str) -> bool:
-        """Whether the refresh that is being resumed has already committed the table."""
-        return self._since is not None and self.wh.committed_at(layer, table, self.run_id) > self._since
+        """Whether the refresh that is being resumed was the last to commit the table."""
+        own = [c for c in self.wh.commits(layer, table) if c.run_id == self.run_id]
+        return self._refresh is not None and bool(own) and own[-1].writer == self._refresh
 
     def _compute(self, name: str) -> DataFrame:
         i = self.inputs
@@ -245,6 +247,14 @@ class WarehouseBuild:
         ``stop_after`` ends the run after that relation (used to exercise
         restarts).  Returns one row per relation: rows, failures, status.
         """
+        self._refresh = self._refresh or self.wh.begin_refresh(self.run_id)
+        self.wh.writer = self._refresh
+        try:
+            return self._run(stop_after)
+        finally:
+            self.wh.writer = None
+
+    def _run(self, stop_after: str | None) -> DataFrame:
         blocked: set[str] = set()
         report = []
         for rel in RELATIONS:

@@ -30,11 +30,14 @@ from pyspark.sql import types as T
 
 from spendlake.session import input_slug, storage_root
 
-_COMMIT_SCHEMA = "run_id string, attempt string, at bigint, ranged string, low string, high string"
+_COMMIT_SCHEMA = "run_id string, attempt string, at bigint, ranged string, low string, high string, writer string"
 
 
 class Commit(NamedTuple):
-    """One complete write: ``at`` orders records; ``ranged`` names the column whose range it replaces."""
+    """One complete write: ``at`` orders records; ``ranged`` names the column whose range it replaces.
+
+    ``writer`` is the refresh that wrote it, if any did.
+    """
 
     run_id: str
     attempt: str
@@ -42,6 +45,7 @@ class Commit(NamedTuple):
     ranged: str | None = None
     low: str | None = None
     high: str | None = None
+    writer: str | None = None
 
 
 def run_id_for(as_of: str | dt.datetime) -> str:
@@ -70,6 +74,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._until = until
+        #: What :meth:`write` notes as the writer of a table.
+        self.writer: str | None = None
         self._log: dict[tuple[str, str], list[Commit]] = {}
 
     @classmethod
@@ -123,6 +129,18 @@ class Warehouse:
         record.write.parquet(f"{self.location(layer, table)}/_commits/{commit.attempt}")
         self.commits(layer, table).append(commit)
 
+    def begin_refresh(self, run_id: str) -> str:
+        """Note in the journal that a refresh starts, and return its name as a writer."""
+        writer = f"r-{uuid.uuid4()}"
+        self.commit("ops", "refreshes", Commit(run_id, writer, time.time_ns(), writer=writer))
+        return writer
+
+    def stopped_refresh(self, run_id: str) -> str | None:
+        """The run's newest refresh if it never wrote its report."""
+        begun = [c.writer for c in self.commits("ops", "refreshes") if c.run_id == run_id]
+        finished = {c.writer for c in self.commits("ops", "refresh_report")}
+        return begun[-1] if begun and begun[-1] not in finished else None
+
     def write(
         self,
         df: DataFrame,
@@ -149,7 +167,7 @@ class Warehouse:
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         attempt = f"a-{uuid.uuid4()}"
         writer.parquet(f"{self.location(layer, name)}/run={run_id}/attempt={attempt}")
-        commit = Commit(run_id, attempt, time.time_ns(), *(replaces or ()))
+        commit = Commit(run_id, attempt, time.time_ns(), *(replaces or (None,) * 3), self.writer)
         self.commit(layer, name, commit)
         if replaces:
             return self.read(layer, name, run_id, columns=columns)

@@ -62,6 +62,18 @@ def test_restart_after_stop_matches_uninterrupted_run(spark, tmp_path, fresh_war
     assert WarehouseBuild(Inputs(spark, folder)).relation("fct_daily_spend").count() == 50
 
 
+@pytest.mark.parametrize("stop_after", [None, "raw.google_ads_spend"])
+def test_restart_reuses_only_what_its_own_refresh_stored(spark, tmp_path, fresh_warehouse, stop_after):
+    folder = feeds.write_folder(spark, tmp_path / "in", meta=feeds.clean_meta(days=5, campaigns=2))
+    WarehouseBuild(Inputs(spark, folder)).refresh(stop_after=stop_after)
+    jobs.raw_meta_load(spark, folder)  # another job stores the table under the same run
+    grown = feeds.write_folder(spark, tmp_path / "in", meta=feeds.clean_meta(days=9, campaigns=2))
+    resumed = report(jobs.warehouse_refresh_restart(spark, grown))
+    assert resumed["raw.meta_ads_spend"][0] == 18
+    spark.conf.set("spark.spendlake.warehouse.dir", str(tmp_path / "other"))
+    assert resumed == report(jobs.daily_warehouse_refresh(spark, grown))
+
+
 def test_later_runs_apply_new_extracts_once(spark, tmp_path, fresh_warehouse):
     e1, e2 = feeds.extract(1), feeds.extract(2, {3: ("growth", "user3@example.test")}, drop={5}, extra=[9])
     e3 = feeds.extract(3)
