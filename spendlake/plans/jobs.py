@@ -19,7 +19,7 @@ from spendlake.plans.warehouse import WarehouseBuild
 from spendlake.streaming import customers as customer_stream
 from spendlake.streaming import spend as spend_stream
 from spendlake.sources import schemas
-from spendlake.sources.feeds import CUSTOMER_FEED, GOOGLE_FEED, META_FEED, table_path
+from spendlake.sources.feeds import CUSTOMER_EXTRACTS, CUSTOMER_FEED, GOOGLE_FEED, META_FEED, table_path
 from spendlake.sources.storage import run_id_for
 
 # A moment inside the customer extract period, used by the point-in-time report.
@@ -487,28 +487,28 @@ def spend_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _feed_paths(input_dir: str):
-    return table_path(input_dir, META_FEED), table_path(input_dir, GOOGLE_FEED), table_path(input_dir, CUSTOMER_FEED)
+    return table_path(input_dir, META_FEED), table_path(input_dir, GOOGLE_FEED)
 
 
 def stream_spend_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stream both spend feeds into the silver spend table, exactly once."""
-    meta, google, _ = _feed_paths(input_dir)
+    meta, google = _feed_paths(input_dir)
     return spend_stream.ingest_spend(spark, meta, google, Inputs(spark, input_dir).warehouse)
 
 
 def stream_spend_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stream both spend feeds into the current spend table by key."""
-    meta, google, _ = _feed_paths(input_dir)
+    meta, google = _feed_paths(input_dir)
     return spend_stream.upsert_current_spend(spark, meta, google, Inputs(spark, input_dir).warehouse).current()
 
 
 def stream_channel_daily_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Running daily totals per platform over streamed current spend."""
-    meta, google, _ = _feed_paths(input_dir)
+    meta, google = _feed_paths(input_dir)
     return spend_stream.maintain_daily_totals(spark, meta, google, Inputs(spark, input_dir).warehouse)
 
 
 def stream_customer_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Stream customer extracts into the type 2 history, once per extract."""
-    _, _, customers_path = _feed_paths(input_dir)
-    return customer_stream.apply_customer_extracts(spark, customers_path, Inputs(spark, input_dir).warehouse)
+    """Stream customer extracts into the type 2 history, each once its end marker has arrived."""
+    paths = table_path(input_dir, CUSTOMER_FEED), table_path(input_dir, CUSTOMER_EXTRACTS)
+    return customer_stream.apply_customer_extracts(spark, *paths, Inputs(spark, input_dir).warehouse).history()

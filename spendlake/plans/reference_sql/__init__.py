@@ -1,8 +1,7 @@
 """Reference SQL for the published jobs, written for DuckDB over the feed tables.
 
 Each ``<job>.sql`` states the job's result as one SQL query over views named
-after the feed tables (``meta_ads_raw``, ``google_ads_raw``, ``customers_raw``
-and ``channel_mapping``), with the jobs' default load time.  The test suite
+after the feed tables in ``FEED_TABLES``, with the jobs' default load time.  The test suite
 runs both and compares the results row for row; the SQL is never used to
 compute a job.
 """
@@ -11,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-FEED_TABLES = ("meta_ads_raw", "google_ads_raw", "customers_raw", "channel_mapping")
+FEED_TABLES = ("meta_ads_raw", "google_ads_raw", "customers_raw", "customer_extracts", "channel_mapping")
 
 
 def names() -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 META_FEED = "meta_ads_raw"
 GOOGLE_FEED = "google_ads_raw"
 CUSTOMER_FEED = "customers_raw"
+CUSTOMER_EXTRACTS = "customer_extracts"
 CHANNEL_LOOKUP = "channel_mapping"
 
 

@@ -108,41 +108,80 @@ def test_ingest_is_exactly_once(spark, tmp_path):
     assert out.where("platform = 'meta'").count() == sum(len(b) for b in batches)
 
 
+MARKERS = "loaded_at timestamp_ntz, completed_at timestamp_ntz"
+
+
+def extract_time(day):
+    return dt.datetime(2024, 2, day, 6)
+
+
+def end_extract(spark, folder, *days):
+    """Land the end markers of extracts, as their sender does after the last row."""
+    rows = [(extract_time(day), extract_time(day) + dt.timedelta(hours=1)) for day in days]
+    land(spark, folder, rows, MARKERS, f"ended-{'-'.join(map(str, days))}.parquet")
+
+
+def replayed(spark, rows):
+    history = scd2_merge(None, move_load_time_last(spark.createDataFrame(rows, feeds.CUSTOMERS))).history()
+    return sorted(map(tuple, history.collect()), key=str)
+
+
+def streamed(store):
+    return sorted(map(tuple, store.history().collect()), key=str)
+
+
 def test_customer_history_stream_equals_batch_replay(spark, tmp_path):
-    landing = tmp_path / "customers"
+    landing, ends, wh = tmp_path / "customers", tmp_path / "ends", Warehouse(spark, str(tmp_path / "wh"))
     extracts = [
         feeds.extract(1),
         feeds.extract(2, {3: ("growth", "user3@example.test"), 4: ("free", "new4@example.test")}, drop={5}, extra=[9]),
         feeds.extract(3),
     ]
-    wh = Warehouse(spark, str(tmp_path / "wh"))
     for i, rows in enumerate(extracts):
         land(spark, landing, rows, feeds.CUSTOMERS, f"e{i}.parquet")
-        history = customer_stream.apply_customer_extracts(spark, str(landing), wh, max_files_per_trigger=1)
+        end_extract(spark, ends, i + 1)
+        store = customer_stream.apply_customer_extracts(spark, str(landing), str(ends), wh, max_files_per_trigger=1)
+    everything = [row for rows in extracts for row in rows]
+    assert store.late_rows() is None and streamed(store) == replayed(spark, everything)
     land(spark, landing, extracts[1], feeds.CUSTOMERS, "e1-again.parquet")  # an old extract delivered again
-    history = customer_stream.apply_customer_extracts(spark, str(landing), wh)
-    replay = scd2_merge(None, move_load_time_last(spark.createDataFrame([r for e in extracts for r in e], feeds.CUSTOMERS))).history()
-    assert sorted(map(tuple, history.collect()), key=str) == sorted(map(tuple, replay.collect()), key=str)
-
-
-def test_extract_split_over_files_is_applied_once_whole(spark, tmp_path):
-    e1 = feeds.extract(1)
-    e2 = feeds.extract(2, {3: ("growth", "user3@example.test")}, drop={5}, extra=[9])
-    replay = sorted(map(tuple, scd2_merge(None, move_load_time_last(spark.createDataFrame(e1 + e2, feeds.CUSTOMERS))).history().collect()), key=str)
-
-    # Both halves landed before the run, read in separate micro-batches.
-    landing = tmp_path / "a"
-    for name, rows in (("e1", e1), ("e2-part1", e2[:4]), ("e2-part2", e2[4:])):
-        land(spark, landing, rows, feeds.CUSTOMERS, f"{name}.parquet")
-    history = customer_stream.apply_customer_extracts(spark, str(landing), Warehouse(spark, str(tmp_path / "wh-a")), max_files_per_trigger=1)
-    assert sorted(map(tuple, history.collect()), key=str) == replay
-
-    # The second half lands after a run that holds the newest extract back.
-    landing = tmp_path / "b"
-    wh = Warehouse(spark, str(tmp_path / "wh-b"))
-    land(spark, landing, e1, feeds.CUSTOMERS, "e1.parquet")
-    land(spark, landing, e2[:4], feeds.CUSTOMERS, "e2-part1.parquet")
-    customer_stream.apply_customer_extracts(spark, str(landing), wh, complete_when_caught_up=False)
-    land(spark, landing, e2[4:], feeds.CUSTOMERS, "e2-part2.parquet")
-    history = customer_stream.apply_customer_extracts(spark, str(landing), wh)
-    assert sorted(map(tuple, history.collect()), key=str) == replay
+    store = customer_stream.apply_customer_extracts(spark, str(landing), str(ends), wh)
+    assert store.late_rows().count() == len(extracts[1]) and streamed(store) == replayed(spark, everything)
+
+
+def test_rows_wait_for_the_end_of_their_extract(spark, tmp_path):
+    landing, ends = tmp_path / "customers", tmp_path / "ends"
+    first, second, broken_off, last = feeds.extract(1), feeds.extract(2, {3: ("growth", "user3@example.test")}, drop={5}, extra=[9]), feeds.extract(3, drop={1}), feeds.extract(4)
+
+    def run():
+        return customer_stream.apply_customer_extracts(spark, str(landing), str(ends), Warehouse(spark, str(tmp_path / "wh")), max_files_per_trigger=1)
+
+    land(spark, landing, first + second[:4], feeds.CUSTOMERS, "mixed.parquet")
+    end_extract(spark, ends, 1)
+    assert streamed(run()) == replayed(spark, first)
+    land(spark, landing, second[4:] + broken_off[:3], feeds.CUSTOMERS, "rest.parquet")
+    assert streamed(run()) == replayed(spark, first)
+    end_extract(spark, ends, 2)
+    assert streamed(run()) == replayed(spark, first + second)
+    land(spark, landing, last, feeds.CUSTOMERS, "last.parquet")
+    end_extract(spark, ends, 4)  # extract 3 was broken off: it has no marker
+    assert streamed(run()) == replayed(spark, first + second + last)
+    land(spark, landing, broken_off[3:], feeds.CUSTOMERS, "too-late.parquet")
+    store = run()
+    assert streamed(store) == replayed(spark, first + second + last) and store.late_rows() is None
+
+
+def test_a_stop_before_an_extract_is_applied_loses_nothing(spark, tmp_path, monkeypatch):
+    landing, ends, root = tmp_path / "customers", tmp_path / "ends", str(tmp_path / "wh")
+    rows = feeds.extract(1) + feeds.extract(2, {3: ("growth", "user3@example.test")})
+    land(spark, landing, rows, feeds.CUSTOMERS, "both.parquet")
+    end_extract(spark, ends, 1, 2)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            customer_stream.apply_customer_extracts(spark, str(landing), str(ends), Warehouse(spark, root))
+    store = customer_stream.apply_customer_extracts(spark, str(landing), str(ends), Warehouse(spark, root))
+    assert streamed(store) == replayed(spark, rows)
