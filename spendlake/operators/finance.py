@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import exp, log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +95,26 @@ def customer_acquisition_cost(current_spend: DataFrame, stored_customers: DataFr
     )
 
 
+def best_budgets(platforms: dict[str, tuple[float, float, float]], days: int) -> dict[str, float]:
+    """The budget of each platform at which one more dollar brings equally many clicks on all.
+
+    A platform comes with the sum of its campaigns' weights, its elasticity and its budget so far. At
+    a return of ``r`` clicks for one more dollar it spends ``weights * (elasticity / r) ^ (1 / (1 -
+    elasticity))`` a day. The return at which all spend the budget there is, is found by halving.
+    """
+    pooled = {name: (weights, e) for name, (weights, e, _) in platforms.items() if weights > 0 and e > 0}
+    budget = sum(platforms[name][2] for name in pooled)
+
+    def spent(log_return: float) -> dict[str, float]:
+        return {name: days * exp(min(700.0, log(weights) + (log(e) - log_return) / (1 - e))) for name, (weights, e) in pooled.items()}
+
+    low, high = -200.0, 200.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(spent(middle).values()) > budget else (low, middle)
+    return {name: own for name, (_, _, own) in platforms.items()} | spent(high)
+
+
 def budget_reallocation(
     current_spend: DataFrame, history_days: int = 90, budget_days: int = 30, highest_elasticity: float = 0.8, moved_share: float = 0.25
 ) -> DataFrame:
@@ -101,10 +123,10 @@ def budget_reallocation(
     Clicks are taken to follow ``scale * spend ^ elasticity`` per campaign and day.  The
     elasticity is each platform's slope of log clicks on log spend within campaigns
     over its last ``history_days`` days, kept between 0 and ``highest_elasticity``
-    so that returns always diminish; the scale is each campaign's own.  A platform's
-    budget, its recent daily spend carried on, is split so that one more dollar
-    brings equally many clicks everywhere, which has a closed form when campaigns share an
-    elasticity.  The proposal goes ``moved_share`` of the way from today's split to
+    so that returns always diminish; the scale is each campaign's own.  The budget of
+    all platforms, their recent daily spend carried on, is split so that one more dollar
+    brings equally many clicks everywhere.  That also moves money between platforms, but
+    for those whose clicks don't rise with spend: they keep their budget.  The proposal goes ``moved_share`` of the way from today's split to
     that one, since a fit says little about budgets far from those tried.
 
     Spend on days without clicks counts in the budgets, but those days enter neither the
@@ -132,8 +154,13 @@ def budget_reallocation(
     # Equal marginal clicks: spend is in proportion to (scale * elasticity) ^ (1 / (1 - elasticity)).
     log_scale = F.col("mean_y") - F.col("elasticity") * F.col("mean_x")
     weighted = campaigns.join(F.broadcast(platforms), "platform").withColumn("weight", F.coalesce(F.exp(log_scale / (1 - F.col("elasticity"))), F.lit(0.0)))
-    totals = weighted.groupBy("platform").agg(F.sum("weight").alias("all_weights"))
-    best = F.coalesce(F.try_divide(F.col("platform_budget") * F.col("weight"), "all_weights"), "current_budget")
+    totals = weighted.groupBy("platform").agg(F.sum("weight").alias("all_weights"), F.first("elasticity").alias("e"), F.first("platform_budget").alias("b"))
+    rows = {row["platform"]: (row["all_weights"], row["e"], row["b"]) for row in totals.collect()}  # one for each platform
+    budgets = best_budgets(rows, budget_days)
+    totals = current_spend.sparkSession.createDataFrame(
+        [(platform, rows[platform][0], budget) for platform, budget in budgets.items()], "platform string, all_weights double, best_budget double"
+    )
+    best = F.coalesce(F.try_divide(F.col("best_budget") * F.col("weight"), "all_weights"), "current_budget")
     proposed = F.col("current_budget") * (1 - moved_share) + best * moved_share
 
     def clicks(budget: str):

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -215,9 +216,8 @@ class WarehouseBuild:
     def current_spend(self) -> DataFrame:
         """The current spend table of this run, built once and read by every report.
 
-        The merge state (current rows plus flagged rows of conflicting keys) is
-        stored in the silver layer and rows with a null key in the quarantine;
-        the current table is the unflagged rows.
+        Rows with a null key, and those of keys whose newest delivery conflicts, go to
+        tables of their own in the quarantine.
         """
         if "spend_current" not in self._built:
             wh, run = self.wh, self.run_id
@@ -227,9 +227,12 @@ class WarehouseBuild:
                 deliveries = self.inputs.deliveries()
                 null_key = F.col("campaign_id").isNull() | F.col("spend_date").isNull()
                 wh.write(deliveries.where(null_key), "quarantine", "spend_null_keys", run)
-                stored = wh.write(current.delivery_frontier(deliveries), "silver", "spend_current", run)
+                merged = current.delivery_frontier(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
+                stored = wh.write(merged.where("not conflict").select(*current.CURRENT_COLUMNS), "silver", "spend_current", run)
+                wh.write(merged.where("conflict").select(*current.CURRENT_COLUMNS), "quarantine", "spend_conflicts", run)
+                merged.unpersist()
             self._built["spend_current"] = stored
-        return current.current_from_frontier(self._built["spend_current"]).current
+        return self._built["spend_current"]
 
     # -- testing ----------------------------------------------------------------
     def checks_for(self, name: str) -> list[Check]:

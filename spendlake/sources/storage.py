@@ -9,8 +9,8 @@ Readers follow the log: the newest record of a run says which attempt counts.
 Nothing that was committed is written again, so jobs may run side by side, and
 one that stops part-way leaves at most a folder that nobody reads.
 
-A record can also cover a range of one column.  Its rows then stand in for those
-of the same range in the attempt before it, whose files stay as they are.
+A record can also cover ranges of one column.  Its rows then stand in for those
+of the same ranges in the attempt before it, whose files stay as they are.
 
 Nothing is deleted here; retention of old versions is left to the operator of
 the storage.
@@ -21,6 +21,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -34,8 +36,9 @@ _COMMIT_SCHEMA = "run_id string, attempt string, at bigint, ranged string, low s
 
 
 class Commit(NamedTuple):
-    """One complete write: ``at`` orders records; ``ranged`` names the column whose range it replaces.
+    """One complete write: ``at`` orders records; ``ranged`` names the column of which it replaces ranges.
 
+    ``low`` and ``high`` list the first and last values of the ranges, with commas between them.
     ``writer`` is the refresh that wrote it, if any did.
     """
 
@@ -158,8 +161,8 @@ class Warehouse:
         per folder), while adaptive execution splits a value that holds too many
         rows over several tasks.  Columns of few values don't need it.
 
-        ``replaces`` names a column with a first and last value: the write then
-        stands in for that range only.
+        ``replaces`` names a column with a first and last value, or with several of
+        each and commas between them: the write then stands in for those ranges only.
         """
         columns = df.columns
         if partition_by and gather:
@@ -170,10 +173,10 @@ class Warehouse:
         commit = Commit(run_id, attempt, time.time_ns(), *(replaces or (None,) * 3), self.writer)
         self.commit(layer, name, commit)
         if replaces:
-            return self.read(layer, name, run_id, columns=columns)
+            return self.read(layer, name, run_id, columns, df.schema)
         return self._stored(layer, name, commit, df.schema).select(*columns)
 
-    def _stored(self, layer: str, name: str, commit: Commit, schema: T.StructType | None = None) -> DataFrame:
+    def _stored(self, layer: str, name: str, commit: Commit, schema: T.StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self._attempt_path(layer, name, commit))
 
@@ -183,17 +186,22 @@ class Warehouse:
         name: str,
         run_id: str | None = None,
         columns: list[str] | None = None,
+        schema: T.StructType | str | None = None,
     ) -> DataFrame:
-        """The committed version ``run_id`` of a table, or its newest version."""
+        """The committed version ``run_id`` of a table, or its newest version.
+
+        A partitioned table that may be empty needs its ``schema``: it has no files to tell it.
+        """
         run = run_id or self.latest_run(layer, name)
         if run is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         own = [c for c in self.commits(layer, name) if c.run_id == run]
         last_full = max(i for i, c in enumerate(own) if not c.ranged)
-        df = self._stored(layer, name, own[last_full])
+        df = self._stored(layer, name, own[last_full], schema)
         for c in own[last_full + 1 :]:
-            column = F.col(c.ranged)
-            replaced = column.between(F.lit(c.low).cast(df.schema[c.ranged].dataType), F.lit(c.high).cast(df.schema[c.ranged].dataType))
+            column, kind = F.col(c.ranged), df.schema[c.ranged].dataType
+            ranges = zip(c.low.split(","), c.high.split(","), strict=True)
+            replaced = reduce(or_, [column.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for low, high in ranges])
             df = df.where(column.isNull() | ~replaced).unionByName(self._stored(layer, name, c, df.schema))
         return df.select(*columns) if columns else df
 

@@ -8,12 +8,12 @@ streams, conformed as in the bronze views and carrying ``extracted_at``.
 * :func:`upsert_current_spend` merges each micro-batch into the current spend
   state, and :func:`maintain_daily_totals` also keeps running daily totals.
 
-The state is the delivery frontier (see :mod:`spendlake.operators.current`),
-stored partitioned by ``spend_date``.  A micro-batch reads the days between its
-first and last one, writes them to a new folder and then commits that folder in
-place of those days, so the rest of the table keeps its files and a stop before
-the commit loses nothing.  Merging is idempotent, so a batch replayed after a
-failure changes nothing.
+The state is the delivery frontier (see :mod:`spendlake.operators.current`) in two
+tables partitioned by ``spend_date``: the current rows, and aside from them the
+rows of keys whose newest delivery conflicts.  A micro-batch reads the days that it
+has rows for, writes them to a new folder and then commits that folder in place of
+those days.  So one late row rewrites one day, and a stop before a commit loses
+nothing: merging is idempotent, and the batch is replayed.
 """
 
 from __future__ import annotations
@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators.conform import GOOGLE, META, SPEND_COLUMNS, conform_spend
-from spendlake.operators.current import CURRENT_COLUMNS, current_from_frontier, delivery_frontier
+from spendlake.operators.current import CURRENT_COLUMNS, delivery_frontier
 from spendlake.sources.feeds import stream_source_path
 from spendlake.sources.storage import Warehouse
 
 TOTALS_COLUMNS = ["platform", "spend_date", "active_campaigns", "total_impressions", "total_clicks", "total_spend_usd"]
+CURRENT_SCHEMA = "platform string, campaign_id string, spend_date date, campaign_name string, impressions int, clicks int, spend_usd decimal(12,2), extracted_at timestamp_ntz"
+TOTALS_SCHEMA = "platform string, spend_date date, active_campaigns bigint, total_impressions bigint, total_clicks bigint, total_spend_usd decimal(14,2)"
 #: All micro-batches write to one run of the state's tables.
 STREAM_RUN = "stream"
 #: Commits of some days after which a table is written whole again.
@@ -74,13 +76,14 @@ def ingest_spend(spark: SparkSession, meta_path: str, google_path: str, wh: Ware
 
 
 class SpendStateStore:
-    """The current-spend state: frontier rows partitioned by ``spend_date``."""
+    """The current-spend state: current rows and conflicting ones, partitioned by ``spend_date``."""
 
     def __init__(self, spark: SparkSession, wh: Warehouse, name: str = "spend_frontier_stream"):
         self.spark = spark
         self.wh = wh
         self.name = name
         self.totals_name = f"{name}_daily_totals"
+        self.conflicts_name = f"{name}_conflicts"
         self.null_keys_path = wh.location("quarantine", f"{name}_null_keys")
 
     def merge(self, batch: DataFrame, batch_id: int, with_totals: bool = False) -> None:
@@ -99,51 +102,61 @@ class SpendStateStore:
         keyed = batch.where(F.col("campaign_id").isNotNull() & F.col("spend_date").isNotNull())
         null_keys = batch.where(F.col("campaign_id").isNull() | F.col("spend_date").isNull())
         null_keys.write.mode("overwrite").parquet(f"{self.null_keys_path}/batch={batch_id}")
-        first, last = keyed.agg(F.min("spend_date"), F.max("spend_date")).first()
-        if first is None:
+        days = sorted(row["spend_date"] for row in keyed.select("spend_date").distinct().collect())  # calendar days
+        if not days:
             return
-        in_span = F.col("spend_date").between(F.lit(first), F.lit(last))
         rows = keyed.select(*CURRENT_COLUMNS)
-        if self._exists("silver", self.name):
-            rows = self.wh.read("silver", self.name, STREAM_RUN, CURRENT_COLUMNS).where(in_span).unionByName(rows)
-        self._replace(delivery_frontier(rows), "silver", self.name, first, last)
+        for layer, name in (("silver", self.name), ("quarantine", self.conflicts_name)):
+            if self._exists(layer, name):
+                rows = self.wh.read(layer, name, STREAM_RUN, CURRENT_COLUMNS, CURRENT_SCHEMA).where(F.col("spend_date").isin(days)).unionByName(rows)
+        state = delivery_frontier(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        current = state.where("not conflict").select(*CURRENT_COLUMNS)
+        self._replace(current, "silver", self.name, days)
+        self._replace(state.where("conflict").select(*CURRENT_COLUMNS), "quarantine", self.conflicts_name, days)
         if with_totals:
-            state = self.wh.read("silver", self.name, STREAM_RUN).where(in_span)
-            self._replace(daily_totals_from_frontier(state), "gold", self.totals_name, first, last)
+            self._replace(daily_totals(current), "gold", self.totals_name, days)
+        state.unpersist()
 
     def _exists(self, layer: str, name: str) -> bool:
         return self.wh.latest_run(layer, name) is not None
 
-    def _replace(self, rows: DataFrame, layer: str, name: str, first: dt.date, last: dt.date) -> None:
-        """Commit ``rows`` as the days ``first`` to ``last`` of a table, or as the whole of a new one.
+    def _replace(self, rows: DataFrame, layer: str, name: str, days: list[dt.date]) -> None:
+        """Commit ``rows`` as the given days of a table, or as the whole of a new one.
 
         Every so many commits the table is written whole, so that a reader never joins more parts.
         """
-        span = ("spend_date", first.isoformat(), last.isoformat()) if self._exists(layer, name) else None
-        self.wh.write(rows, layer, name, STREAM_RUN, ("spend_date",), replaces=span)
+        spans = ("spend_date", *day_spans(days)) if self._exists(layer, name) else None
+        self.wh.write(rows, layer, name, STREAM_RUN, ("spend_date",), replaces=spans)
         commits = self.wh.commits(layer, name)
         if len(commits) > MAX_PARTS and all(c.ranged for c in commits[-MAX_PARTS:]):
-            self.wh.write(self.wh.read(layer, name, STREAM_RUN), layer, name, STREAM_RUN, ("spend_date",))
+            self.wh.write(self.wh.read(layer, name, STREAM_RUN, schema=rows.schema), layer, name, STREAM_RUN, ("spend_date",))
 
     def current(self) -> DataFrame:
-        return current_from_frontier(self.wh.read("silver", self.name, STREAM_RUN)).current.select(*CURRENT_COLUMNS)
+        return self.wh.read("silver", self.name, STREAM_RUN, CURRENT_COLUMNS, CURRENT_SCHEMA)
+
+    def conflicts(self) -> DataFrame:
+        """The least and the greatest row of each key whose newest delivery holds different rows."""
+        return self.wh.read("quarantine", self.conflicts_name, STREAM_RUN, CURRENT_COLUMNS, CURRENT_SCHEMA)
 
     def totals(self) -> DataFrame:
-        return self.wh.read("gold", self.totals_name, STREAM_RUN).where("active_campaigns > 0").select(*TOTALS_COLUMNS)
+        return self.wh.read("gold", self.totals_name, STREAM_RUN, TOTALS_COLUMNS, TOTALS_SCHEMA)
+
 
+def day_spans(days: list[dt.date]) -> tuple[str, str]:
+    """The first and the last days of all stretches of consecutive ``days``, with commas between them."""
+    one = dt.timedelta(days=1)
+    firsts = [day for day, before in zip(days, [None, *days], strict=False) if before is None or day - before > one]
+    lasts = [day for day, after in zip(days, [*days[1:], None], strict=True) if after is None or after - day > one]
+    return ",".join(map(str, firsts)), ",".join(map(str, lasts))
 
-def daily_totals_from_frontier(frontier: DataFrame) -> DataFrame:
-    """Per platform and day: current campaigns and sums (conflict rows do not count).
 
-    Every touched day keeps a row even when nothing current remains, so the
-    rewrite of its partition replaces the earlier totals.
-    """
-    live = ~F.col("conflict")
-    return frontier.groupBy("platform", "spend_date").agg(
-        F.count_if(live).cast("bigint").alias("active_campaigns"),
-        F.sum(F.when(live, F.col("impressions"))).cast("bigint").alias("total_impressions"),
-        F.sum(F.when(live, F.col("clicks"))).cast("bigint").alias("total_clicks"),
-        F.sum(F.when(live, F.col("spend_usd"))).cast("decimal(14,2)").alias("total_spend_usd"),
+def daily_totals(current: DataFrame) -> DataFrame:
+    """Current campaigns and sums per platform and day."""
+    return current.groupBy("platform", "spend_date").agg(
+        F.count("*").cast("bigint").alias("active_campaigns"),
+        F.sum("impressions").cast("bigint").alias("total_impressions"),
+        F.sum("clicks").cast("bigint").alias("total_clicks"),
+        F.sum("spend_usd").cast("decimal(14,2)").alias("total_spend_usd"),
     )
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from spendlake.operators.finance import budget_reallocation, customer_acquisition_cost, month_close_true_up
+from spendlake.operators.finance import best_budgets, budget_reallocation, customer_acquisition_cost, month_close_true_up
 
 DELIVERIES = "platform string, campaign_id string, spend_date date, campaign_name string, impressions int, clicks int, spend_usd decimal(12,2), extracted_at timestamp_ntz"
 JAN_30, FEB_1 = dt.date(2024, 1, 30), dt.date(2024, 2, 1)
@@ -70,6 +70,22 @@ def test_budget_moves_to_the_campaign_with_better_returns(spark):
     assert sum(r.expected_clicks_proposed for r in got.values()) > sum(r.expected_clicks_now for r in got.values())
 
 
+def test_budget_moves_to_the_platform_with_better_returns(spark):
+    days = [JAN_30 + dt.timedelta(days=i) for i in range(20)]
+    rows = [row("1", day, str(s * s), None, clicks=k * s, platform=p) for p, k in (("meta", 10), ("google", 20)) for s, day in enumerate(days, start=1)]
+    got = {r.platform: r for r in budget_reallocation(spark.createDataFrame(rows, DELIVERIES), moved_share=1.0).collect()}
+    assert float(got["google"].proposed_budget_usd / got["meta"].proposed_budget_usd) == pytest.approx(4, rel=1e-3)
+    assert sum(r.proposed_budget_usd for r in got.values()) == pytest.approx(sum(r.current_budget_usd for r in got.values()), abs=D("0.02"))
+
+
+def test_best_budgets_have_equal_returns():
+    platforms = {"a": (3.0, 0.5, 600.0), "b": (5.0, 0.7, 300.0), "c": (9.0, 0.0, 50.0), "d": (0.0, 0.4, 10.0)}
+    found = best_budgets(platforms, days=30)
+    returns = [e * (found[name] / 30 / weights) ** (e - 1) for name, (weights, e, _) in platforms.items() if name in "ab"]
+    assert returns[0] == pytest.approx(returns[1]) and sum(found.values()) == pytest.approx(960)
+    assert (found["c"], found["d"]) == (50.0, 10.0)
+
+
 def test_spend_without_clicks_is_budget_to_move(spark):
     days = [JAN_30 + dt.timedelta(days=i) for i in range(3)]
     rows = [row("1", day, "30.00", None, clicks=5) for day in days[:2]] + [row("1", days[2], "30.00", None, clicks=0)]

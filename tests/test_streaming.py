@@ -82,6 +82,21 @@ def test_stop_before_the_commit_loses_nothing(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, run().current().collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_a_late_row_rewrites_its_own_day(spark, tmp_path):
+    store = spend_stream.SpendStateStore(spark, Warehouse(spark, str(tmp_path / "wh")))
+    deliveries = spend_deliveries(spark.createDataFrame(feeds.clean_meta(days=9), feeds.META), spark.createDataFrame([], feeds.GOOGLE))
+    store.merge(deliveries, 0, with_totals=True)
+    late = [(dt.date(2024, 1, day), "100", "Meta 0", 7, clicks, 7, "act_1", dt.datetime(2024, 3, 1)) for day, clicks in ((2, 1), (3, 1), (8, 1), (8, 2))]
+    late = spend_deliveries(spark.createDataFrame(late, feeds.META), spark.createDataFrame([], feeds.GOOGLE))
+    store.merge(late, 1, with_totals=True)
+    changed = store.wh.commits("silver", store.name)[-1]
+    assert (changed.low, changed.high) == ("2024-01-02,2024-01-08", "2024-01-03,2024-01-08")
+    wanted = latest_delivery(deliveries.unionByName(late))
+    assert sorted(map(tuple, store.current().collect())) == sorted(map(tuple, wanted.current.collect()))
+    assert sorted((row.spend_date.day, row.clicks) for row in store.conflicts().collect()) == [(8, 1), (8, 2)]
+    assert store.totals().where("day(spend_date) = 8").first().active_campaigns == 2
+
+
 def test_state_written_whole_after_many_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spend_stream, "MAX_PARTS", 2)
     deliveries = spend_deliveries(spark.createDataFrame(feeds.clean_meta(), feeds.META), spark.createDataFrame([], feeds.GOOGLE))
