@@ -9,18 +9,20 @@ and return the stored table.  Jobs that need a load time use
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators import analytics, customers, current, finance, history, marts, quality, spend_checks, star
-from spendlake.plans import clean
+from spendlake.plans import clean, retention
 from spendlake.plans.inputs import Inputs
 from spendlake.plans.warehouse import WarehouseBuild
 from spendlake.streaming import customers as customer_stream
 from spendlake.streaming import spend as spend_stream
 from spendlake.sources import schemas
 from spendlake.sources.feeds import CUSTOMER_EXTRACTS, CUSTOMER_FEED, GOOGLE_FEED, META_FEED, table_path
-from spendlake.sources.storage import run_id_for
+from spendlake.sources.storage import Warehouse, run_id_for
 
 # A moment inside the customer extract period, used by the point-in-time report.
 DEFAULT_AS_OF_CUSTOMERS = "2024-02-05 12:00:00"
@@ -384,6 +386,13 @@ def warehouse_catch_up(spark: SparkSession, input_dir: str) -> DataFrame:
     return clean.catch_up(spark, input_dir, CATCH_UP_TIMES)
 
 
+def warehouse_version_cleanup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Catch up missed refreshes in a warehouse of their own, then remove its outdated table versions."""
+    inputs, name = Inputs(spark, input_dir), f"cleaned-{uuid.uuid4()}"
+    clean.catch_up(spark, input_dir, CATCH_UP_TIMES, name)
+    return retention.remove_outdated(inputs, Warehouse(spark, f"{inputs.warehouse.root}/{name}"), CATCH_UP_TIMES)
+
+
 def data_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The warehouse's 36 data tests over every relation."""
     return _build(spark, input_dir).quality_report()

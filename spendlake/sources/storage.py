@@ -12,8 +12,8 @@ one that stops part-way leaves at most a folder that nobody reads.
 A record can also cover ranges of one column.  Its rows then stand in for those
 of the same ranges in the attempt before it, whose files stay as they are.
 
-Nothing is deleted here; retention of old versions is left to the operator of
-the storage.
+Old versions stay until :meth:`Warehouse.remove` is told which folders nobody needs.
+It removes only what this process wrote.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -34,6 +35,9 @@ from spendlake.session import input_slug, storage_root
 
 _COMMIT_SCHEMA = "run_id string, attempt string, at bigint, ranged string, low string, high string, writer string"
 
+#: Folders of the table versions that this process has written.
+_WRITTEN: set[str] = set()
+
 
 class Commit(NamedTuple):
     """One complete write: ``at`` orders records; ``ranged`` names the column of which it replaces ranges.
@@ -169,8 +173,10 @@ class Warehouse:
             df = rebalance(df, *partition_by)
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         attempt = f"a-{uuid.uuid4()}"
-        writer.parquet(f"{self.location(layer, name)}/run={run_id}/attempt={attempt}")
         commit = Commit(run_id, attempt, time.time_ns(), *(replaces or (None,) * 3), self.writer)
+        _WRITTEN.add(self._attempt_path(layer, name, commit))
+        writer.parquet(self._attempt_path(layer, name, commit))
+        commit = commit._replace(at=time.time_ns())
         self.commit(layer, name, commit)
         if replaces:
             return self.read(layer, name, run_id, columns, df.schema)
@@ -210,6 +216,20 @@ class Warehouse:
         paths = [self.version_path(layer, name, run) for run in runs]
         return self.spark.read.option("basePath", self.location(layer, name)).parquet(*paths).drop("attempt")
 
+    def folders(self, layer: str, name: str, run_id: str, in_use: bool = True) -> list[str]:
+        """The folders that hold a run's version of a table, or all that the run has committed for it."""
+        own = [c for c in self.commits(layer, name) if c.run_id == run_id]
+        first = max((i for i, c in enumerate(own) if not c.ranged), default=0) if in_use else 0
+        return [self._attempt_path(layer, name, c) for c in own[first:]]
+
+    def remove(self, folders: Iterable[str]) -> None:
+        """Delete folders of table versions, or partitions in them, if this process wrote them."""
+        context = self.spark.sparkContext
+        for folder in folders:
+            if _WRITTEN.intersection((folder, folder.rpartition("/")[0])):
+                path = context._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
     def append_rows(self, df: DataFrame, layer: str, name: str) -> None:
         """Append to a log-like table (run reports, refresh decisions)."""
         df.write.parquet(f"{self.location(layer, name)}/{uuid.uuid4()}")
