@@ -54,7 +54,8 @@ def newest_delivery_bounds(rows: DataFrame, key=DELIVERY_KEY, values=DELIVERY_VA
     )
 
 
-def _same(values: list[str]) -> Column:
+def same_values(values: list[str] = DELIVERY_VALUES) -> Column:
+    """Whether a key's newest delivery holds one row only, repeats aside."""
     hi = F.struct(*[F.col("hi")[v].alias(v) for v in values])
     lo = F.struct(*[F.col("lo")[v].alias(v) for v in values])
     return hi.eqNullSafe(lo)
@@ -65,10 +66,10 @@ def latest_delivery(deliveries: DataFrame, key=DELIVERY_KEY, values=DELIVERY_VAL
     keyed = deliveries.where(_key_not_null(key))
     null_keys = deliveries.where(~_key_not_null(key))
     bounds = newest_delivery_bounds(keyed, key, values, order)
-    current = bounds.where(_same(values)).select(
+    current = bounds.where(same_values(values)).select(
         *[F.col(k) for k in key], *[F.col("hi")[v].alias(v) for v in values], F.col("hi._t").alias(order)
     )
-    conflicts = bounds.where(~_same(values)).select(*[F.col(k) for k in key], F.col("hi._t").alias(order))
+    conflicts = bounds.where(~same_values(values)).select(*[F.col(k) for k in key], F.col("hi._t").alias(order))
     return CurrentSpend(current=current, conflicts=conflicts, null_keys=null_keys)
 
 
@@ -82,7 +83,7 @@ def delivery_frontier(rows: DataFrame, key=DELIVERY_KEY, values=DELIVERY_VALUES,
     commutative and idempotent.  The current table is the unflagged rows.
     """
     bounds = newest_delivery_bounds(rows.where(_key_not_null(key)), key, values, order)
-    same = _same(values)
+    same = same_values(values)
 
     def row(side: str):
         return F.struct(

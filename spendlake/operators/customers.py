@@ -48,6 +48,30 @@ def approx_customers_per_tier(raw: DataFrame, lg_config_k: int = 14) -> DataFram
     )
 
 
+def stay_by_source(raw: DataFrame) -> DataFrame:
+    """How long customers stay, by the referral source and plan tier that they have meanwhile.
+
+    A customer in an extract is observed until the next extract. They left if no later extract holds
+    them; a gap in between is no departure. If a customer's rows in one extract name different
+    sources or tiers, that time is left out. Repeated rows change nothing.
+    """
+    rows = with_extract_time(raw).where(F.col("loaded_at").isNotNull())
+    times = rows.select("loaded_at").distinct()  # one row for each extract
+    spans = times.select("loaded_at", F.lead("loaded_at").over(Window.orderBy("loaded_at")).alias("until"))
+    held = F.struct("referral_source", "plan_tier")
+    seen = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "loaded_at").agg(F.min(held).alias("held"), F.max(held).alias("other"))
+    last = F.max("loaded_at").over(Window.partitionBy("customer_id"))
+    observed = seen.withColumn("last", last).where(F.col("held").eqNullSafe(F.col("other"))).join(spans.where("until IS NOT NULL"), "loaded_at")
+    seconds = F.sum((F.col("until") - F.col("loaded_at")).cast("interval second").cast("decimal(20,6)"))
+    per_customer = observed.groupBy("customer_id", "held").agg(seconds.alias("seconds"), F.count_if(F.col("loaded_at") == F.col("last")).alias("left"))
+    sums = per_customer.groupBy("held").agg(
+        F.count("*").alias("customers"), (F.sum("seconds").cast("double") / 86400).alias("customer_days"), F.sum("left").alias("left_customers")
+    )
+    return sums.select(
+        "held.*", "customers", "customer_days", "left_customers", F.when(F.col("left_customers") > 0, F.col("customer_days") / F.col("left_customers")).alias("expected_stay_days")
+    )
+
+
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """Keys occurring more than once in one extract, with their number of distinct rows."""
     timed = with_extract_time(raw).where(F.col("loaded_at").isNotNull() & F.col("customer_id").isNotNull())

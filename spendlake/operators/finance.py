@@ -1,15 +1,16 @@
-"""Reports for finance and budget planning: month close, acquisition cost and budget split."""
+"""Reports for finance and budget planning: month close, spend still to come, acquisition cost and budget split."""
 
 from __future__ import annotations
 
+import datetime as dt
 from math import exp, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.ratios import exact_ratio
-from spendlake.functions.timestamps import since_epoch
-from spendlake.operators.current import DELIVERY_KEY, DELIVERY_VALUES
+from spendlake.functions.timestamps import since_epoch, to_ntz
+from spendlake.operators.current import DELIVERY_KEY, DELIVERY_VALUES, newest_delivery_bounds, same_values
 
 # The sign-up source that each platform's advertising brings in.
 PAID_SOURCES = {"meta": "paid_social", "google": "paid_search"}
@@ -68,6 +69,59 @@ def month_close_true_up(deliveries: DataFrame, close_days: int = 3) -> DataFrame
     )
 
 
+def recent_spend_completion(deliveries: DataFrame, as_of: str, settled_days: int = 42, reference_days: int = 90) -> DataFrame:
+    """Spend of recent days as known at ``as_of``, scaled up by how much earlier days still gained at that age.
+
+    A day's age is the time since the midnight that ended it; after ``settled_days`` its spend counts as final.
+    The newest ``reference_days`` settled days tell how much of the final spend was known at each age.
+
+    Deliveries are first reduced to the newest of each campaign-day and day of age, so the
+    window over a campaign-day never holds more than ``settled_days`` + 1 rows. What each of them
+    adds to the campaign-day's spend can then be summed freely.
+    """
+    moment = dt.datetime.fromisoformat(as_of)
+    days_ago = F.date_diff(F.lit(moment.date()), "spend_date") - 1  # full days since the day ended
+    # Age at delivery, in days counted back from the time of day of ``as_of``; earlier ones are known at age 0.
+    since_midnight = F.lit(moment - dt.datetime.combine(moment.date(), dt.time()))
+    age = (F.col("extracted_at") - F.date_add("spend_date", 1).cast("timestamp_ntz") - since_midnight).cast("interval second").cast("decimal(20,6)")
+    settled = F.date_add("spend_date", settled_days + 1).cast("timestamp_ntz")
+    known = deliveries.where(
+        F.col("campaign_id").isNotNull()
+        & F.col("spend_date").between(F.lit(moment.date() - dt.timedelta(days=settled_days + reference_days)), F.lit(moment.date() - dt.timedelta(days=1)))
+        & (F.col("extracted_at") <= to_ntz(as_of))
+        & (F.col("extracted_at") <= settled)
+    ).withColumn("age", F.greatest(F.lit(0), F.ceil(age / 86400).cast("int")))
+    newest = newest_delivery_bounds(known, [*DELIVERY_KEY, "age"])
+    spend = F.when(same_values(), F.coalesce("hi.spend_usd", F.lit(0).cast("decimal(12,2)"))).otherwise(F.lit(0).cast("decimal(12,2)"))
+    before = F.lag("spend", 1).over(Window.partitionBy(*DELIVERY_KEY).orderBy("age"))
+    gains = newest.select(*DELIVERY_KEY, "age", spend.alias("spend")).withColumn("gain", F.col("spend") - F.coalesce(before, F.lit(0)))
+    # Recent days need their sum alone, settled ones the sums of all together at each age.
+    recent = days_ago < settled_days
+    sums = gains.groupBy("platform", F.when(recent, F.col("spend_date")).alias("spend_date"), F.when(~recent, F.col("age")).alias("age")).agg(F.sum("gain").alias("gain"))
+
+    spark = deliveries.sparkSession
+    platforms = spark.createDataFrame([(name,) for name in PAID_SOURCES], "platform string")
+    ages = platforms.crossJoin(spark.range(settled_days + 1).select(F.col("id").cast("int").alias("age")))  # a few rows for each platform
+    by_age = Window.partitionBy("platform").orderBy("age")
+    curve = ages.join(sums.where("age IS NOT NULL").drop("spend_date"), ["platform", "age"], "left").select(
+        "platform",
+        "age",
+        F.coalesce(F.sum("gain").over(by_age), F.lit(0)).cast("double").alias("known"),
+        F.coalesce(F.sum("gain").over(Window.partitionBy("platform")), F.lit(0)).cast("double").alias("final"),
+    )
+    factor = F.when(F.col("known") > 0, F.col("final") / F.col("known"))
+    rows = curve.where(F.col("age") < settled_days).select("platform", F.date_sub(F.lit(moment.date()), F.col("age") + 1).alias("spend_date"), factor.alias("completion_factor"))
+    spent = sums.where("spend_date IS NOT NULL").select("platform", "spend_date", "gain")
+    known_spend = F.coalesce("gain", F.lit(0)).cast("decimal(14,2)")
+    return rows.join(spent, ["platform", "spend_date"], "left").select(
+        "platform",
+        "spend_date",
+        known_spend.alias("known_spend_usd"),
+        "completion_factor",
+        (known_spend.cast("double") * F.col("completion_factor")).alias("expected_spend_usd"),
+    )
+
+
 def customer_acquisition_cost(current_spend: DataFrame, stored_customers: DataFrame, extract_times: DataFrame) -> DataFrame:
     """Monthly spend per platform over the customers who signed up through its advertising.
 

@@ -26,12 +26,19 @@ def _sums(spend_type: str = "decimal(14,2)"):
     ]
 
 
+def daily_channel_sums(current: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+    """Active campaigns and summed measures of each calendar day and platform."""
+    in_calendar = current.where(F.col("spend_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return in_calendar.groupBy(F.col("spend_date").alias("date_day"), "platform").agg(F.count("*").alias("active_campaigns"), *_sums())
+
+
 def daily_channel_performance(current: DataFrame, lookup: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
     """The channel mart over current spend, each campaign-day counted once."""
-    in_calendar = current.where(F.col("spend_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    daily = in_calendar.groupBy(F.col("spend_date").alias("date_day"), "platform").agg(
-        F.count("*").alias("active_campaigns"), *_sums()
-    )
+    return labelled_channel_days(daily_channel_sums(current, start, end), lookup)
+
+
+def labelled_channel_days(daily: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The channel mart from its daily sums: calendar attributes, channel labels and ratios added."""
     labelled = daily.join(lookup.select("platform", "channel_name", "channel_group"), "platform", "left")
     cal = calendar_columns("date_day", with_day_of_week=False)
     return labelled.select(

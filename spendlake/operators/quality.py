@@ -10,6 +10,7 @@ anti-join each.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -69,6 +70,9 @@ class Check:
     predicate: str | None = None  # for expression
 
 
+#: Kinds of checks that judge each row by itself.
+ROW_LEVEL = ("not_null", "expression", "non_negative_spend")
+
 REPORT_SCHEMA = "table_name string, column_name string, check string, failures bigint, status string"
 
 
@@ -95,11 +99,25 @@ def _set_level(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(check.kind)
 
 
-def evaluate_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Failures and status of each check; tables absent from ``tables`` are skipped."""
+def row_counts(checks: list[Check]) -> list[Column]:
+    """Aggregates of one table's rows: their number, and the failures of those ``checks`` that judge single rows."""
+    return [F.count("*").alias("rows"), *[_row_level(c).alias(f"{c.kind} {c.column}") for c in checks if c.kind in ROW_LEVEL]]
+
+
+def evaluate_checks(
+    spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check], counted: Mapping[str, Mapping[str, int]] | None = None
+) -> DataFrame:
+    """Failures and status of each check; tables absent from ``tables`` are skipped.
+
+    ``counted`` holds the :func:`row_counts` of tables where these are known already, which saves a scan of each.
+    """
     parts: list[DataFrame] = []
-    row_level = [c for c in checks if c.kind in ("not_null", "expression", "non_negative_spend") and c.table in tables]
-    for table in dict.fromkeys(c.table for c in row_level):
+    counted = counted or {}
+    row_level = [c for c in checks if c.kind in ROW_LEVEL and c.table in tables]
+    known = [(c.table, c.column, c.kind, counted[c.table][f"{c.kind} {c.column}"]) for c in row_level if c.table in counted]
+    if known:
+        parts.append(spark.createDataFrame(known, "table_name string, column_name string, check string, failures bigint"))
+    for table in dict.fromkeys(c.table for c in row_level if c.table not in counted):
         mine = [c for c in row_level if c.table == table]
         counts = tables[table].agg(*[_row_level(c).alias(f"c{i}") for i, c in enumerate(mine)])
         stack = ", ".join(f"'{c.column}', '{c.kind}', c{i}" for i, c in enumerate(mine))

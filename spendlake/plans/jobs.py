@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators import analytics, customers, current, finance, history, marts, quality, spend_checks, star
-from spendlake.plans import clean, retention
+from spendlake.plans import clean, retention, revisions
 from spendlake.plans.inputs import Inputs
 from spendlake.plans.warehouse import WarehouseBuild
 from spendlake.streaming import customers as customer_stream
@@ -31,6 +31,11 @@ DEFAULT_REFRESH_RANGE = ("2024-03-01", "2024-03-31")
 
 # Missed refreshes that the catch-up job makes up for: within, after and long after the customer extracts.
 CATCH_UP_TIMES = ("2024-02-05 07:00:00", "2024-02-12 07:00:00", "2025-06-30 07:00:00")
+# Runs of the renewed channel mart: three days in a row, one after a break, and one over everything.
+REVISION_TIMES = ("2024-07-01 07:00:00", "2024-07-02 07:00:00", "2024-07-03 07:00:00", "2024-07-08 07:00:00", "2025-06-30 07:00:00")
+
+# The morning whose recent spend is completed: with settled days before it.
+COMPLETION_AS_OF = "2024-10-01 07:00:00"
 
 
 def _build(spark: SparkSession, input_dir: str) -> WarehouseBuild:
@@ -236,6 +241,12 @@ def agg_channel_performance_current(spark: SparkSession, input_dir: str) -> Data
     return marts.daily_channel_performance(build.current_spend(), build.inputs.channel_mapping())
 
 
+def mart_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Renew the channel mart after each of several runs' deliveries, and return how its figures changed."""
+    inputs = Inputs(spark, input_dir)
+    return revisions.mart_revisions(inputs, inputs.warehouse, REVISION_TIMES)
+
+
 def channel_weekly_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Spend, reach and ratios per platform and ISO week over current spend, with channel labels."""
     build = _build(spark, input_dir)
@@ -313,6 +324,16 @@ def month_close_true_up(spark: SparkSession, input_dir: str) -> DataFrame:
     return finance.month_close_true_up(Inputs(spark, input_dir).deliveries())
 
 
+def recent_spend_completion(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Expected final spend of recent days, for which rows and corrections are still to come."""
+    return finance.recent_spend_completion(Inputs(spark, input_dir).deliveries(), COMPLETION_AS_OF)
+
+
+def customer_stay_by_source(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How long customers of each referral source and plan tier stay."""
+    return customers.stay_by_source(Inputs(spark, input_dir).customers_raw())
+
+
 def customer_acquisition_cost(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly spend per platform for each customer that its advertising brought in."""
     build = _build(spark, input_dir)

@@ -20,12 +20,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spendlake.operators import conform, current, history, star
 from spendlake.operators.customers import VALID_TIERS, value_distribution
-from spendlake.operators.quality import Check, evaluate_checks, load_profile
+from spendlake.operators.quality import Check, evaluate_checks, load_profile, row_counts
 from spendlake.plans.inputs import Inputs
 from spendlake.sources.storage import materialize_view, rebalance, run_id_for
 
@@ -106,6 +106,7 @@ class WarehouseBuild:
         self.wh = inputs.warehouse
         self.run_id = run_id_for(inputs.as_of)
         self._built: dict[str, DataFrame] = {}
+        self._counted: dict[str, dict[str, int]] = {}  # row_counts of the relations that this build has written
         self._refresh = self.wh.stopped_refresh(self.run_id) if resume else None
 
     # -- building ---------------------------------------------------------------
@@ -163,7 +164,10 @@ class WarehouseBuild:
             if not self._reusable("ops", f"load_report_{rel.table}"):
                 self._report_load(name, df)
         else:
-            df = self.wh.write(self._compute(name), rel.layer, rel.table, self.run_id, rel.partition_by)
+            counting = Observation()
+            counts = counting, row_counts(self.checks_for(name))
+            df = self.wh.write(self._compute(name), rel.layer, rel.table, self.run_id, rel.partition_by, counts=counts)
+            self._counted[name] = counting.get
             self._report_load(name, df)
         self._built[name] = df
         return df
@@ -241,7 +245,7 @@ class WarehouseBuild:
     def quality_report(self) -> DataFrame:
         """All declared tests over this run's relations (building any that are missing)."""
         tables = {name: self.relation(name) for name in dict.fromkeys(c.table for c in WAREHOUSE_CHECKS)}
-        return evaluate_checks(self.spark, tables, WAREHOUSE_CHECKS)
+        return evaluate_checks(self.spark, tables, WAREHOUSE_CHECKS, self._counted)
 
     # -- the run ------------------------------------------------------------------
     def refresh(self, stop_after: str | None = None) -> DataFrame:
@@ -266,7 +270,7 @@ class WarehouseBuild:
                 report.append((rel.name, None, None, "skipped"))
                 continue
             df = self.relation(rel.name)
-            rows = df.count()
+            rows = self._counted[rel.name]["rows"] if rel.name in self._counted else df.count()
             checks = self.checks_for(rel.name)
             failures = 0
             if checks:
@@ -274,7 +278,7 @@ class WarehouseBuild:
                 for c in checks:
                     if c.parent:
                         tables[c.parent[0]] = self.relation(c.parent[0])
-                failures = sum(r.failures for r in evaluate_checks(self.spark, tables, checks).collect())
+                failures = sum(r.failures for r in evaluate_checks(self.spark, tables, checks, self._counted).collect())
             if failures:
                 blocked.add(rel.name)
             report.append((rel.name, rows, failures, "fail" if failures else "pass"))

@@ -27,7 +27,7 @@ from operator import or_
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,14 @@ def run_id_for(as_of: str | dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%S")
 
 
+def day_spans(days: list[dt.date]) -> tuple[str, str]:
+    """The first and the last days of all stretches of consecutive ``days``, with commas between them."""
+    one = dt.timedelta(days=1)
+    firsts = [day for day, before in zip(days, [None, *days], strict=False) if before is None or day - before > one]
+    lasts = [day for day, after in zip(days, [*days[1:], None], strict=True) if after is None or after - day > one]
+    return ",".join(map(str, firsts)), ",".join(map(str, lasts))
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a transform as a view with no stored copy; it always reflects its inputs."""
     df.createOrReplaceTempView(name)
@@ -132,9 +140,10 @@ class Warehouse:
     def commit(self, layer: str, table: str, commit: Commit) -> None:
         """Record a complete write. Each record has a folder of its own, so writers don't meet."""
         values = [F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(commit, map(str.split, _COMMIT_SCHEMA.split(", ")), strict=True)]
+        log = self.commits(layer, table)  # read before the record is part of it
         record = self.spark.range(0, 1, 1, 1).select(*values)
         record.write.parquet(f"{self.location(layer, table)}/_commits/{commit.attempt}")
-        self.commits(layer, table).append(commit)
+        log.append(commit)
 
     def begin_refresh(self, run_id: str) -> str:
         """Note in the journal that a refresh starts, and return its name as a writer."""
@@ -157,6 +166,7 @@ class Warehouse:
         partition_by: tuple[str, ...] = (),
         gather: bool = True,
         replaces: tuple[str, str, str] | None = None,
+        counts: tuple[Observation, list[Column]] | None = None,
     ) -> DataFrame:
         """Write ``df`` as the run's version of ``layer.name``, commit it, and return the stored rows.
 
@@ -167,10 +177,16 @@ class Warehouse:
 
         ``replaces`` names a column with a first and last value, or with several of
         each and commas between them: the write then stands in for those ranges only.
+
+        ``counts`` are aggregates of the rows, taken as they are written. They are observed after
+        the rebalancing, in the tasks that write: of those Spark counts each once, also when
+        an executor is lost and tasks run again.
         """
         columns = df.columns
         if partition_by and gather:
             df = rebalance(df, *partition_by)
+        if counts:
+            df = df.observe(counts[0], *counts[1])
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         attempt = f"a-{uuid.uuid4()}"
         commit = Commit(run_id, attempt, time.time_ns(), *(replaces or (None,) * 3), self.writer)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from spendlake.operators.conform import GOOGLE, META, SPEND_COLUMNS, conform_spend
 from spendlake.operators.current import CURRENT_COLUMNS, delivery_frontier
 from spendlake.sources.feeds import stream_source_path
-from spendlake.sources.storage import Warehouse
+from spendlake.sources.storage import Warehouse, day_spans
 
 TOTALS_COLUMNS = ["platform", "spend_date", "active_campaigns", "total_impressions", "total_clicks", "total_spend_usd"]
 CURRENT_SCHEMA = "platform string, campaign_id string, spend_date date, campaign_name string, impressions int, clicks int, spend_usd decimal(12,2), extracted_at timestamp_ntz"
@@ -142,14 +142,6 @@ class SpendStateStore:
         return self.wh.read("gold", self.totals_name, STREAM_RUN, TOTALS_COLUMNS, TOTALS_SCHEMA)
 
 
-def day_spans(days: list[dt.date]) -> tuple[str, str]:
-    """The first and the last days of all stretches of consecutive ``days``, with commas between them."""
-    one = dt.timedelta(days=1)
-    firsts = [day for day, before in zip(days, [None, *days], strict=False) if before is None or day - before > one]
-    lasts = [day for day, after in zip(days, [*days[1:], None], strict=True) if after is None or after - day > one]
-    return ",".join(map(str, firsts)), ",".join(map(str, lasts))
-
-
 def daily_totals(current: DataFrame) -> DataFrame:
     """Current campaigns and sums per platform and day."""
     return current.groupBy("platform", "spend_date").agg(
