@@ -73,6 +73,9 @@ def links(classes: DataFrame, max_bits: int = 4, dense: int = 512) -> DataFrame:
     it. Fingerprints meet in buckets of equal blocks and are then compared bit by bit. A bucket of
     more than ``dense`` fingerprints isn't compared pair by pair: its members are linked through
     the words halfway between them, which needs rows in proportion to the bucket.
+
+    Each fingerprint gives many rows, which Spark doesn't see in advance: it would take them for
+    few enough to send to every executor. They are therefore always joined by sorting.
     """
     masks = block_masks(max_bits)
     keys = F.array(*[F.struct(F.lit(i).alias("block"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("bits")) for i, m in enumerate(masks)])
@@ -83,7 +86,7 @@ def links(classes: DataFrame, max_bits: int = 4, dense: int = 512) -> DataFrame:
     other = sparse.select("block", "bits", F.col("fingerprint").alias("second"), F.col("doc_id").alias("b"))
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("second"))) <= max_bits
     same_bucket = (sparse["block"] == other["block"]) & (sparse["bits"] == other["bits"])
-    pairs = sparse.join(other, same_bucket & (F.col("fingerprint") < F.col("second")) & near).select(F.col("doc_id").alias("a"), "b")
+    pairs = sparse.join(other.hint("merge"), same_bucket & (F.col("fingerprint") < F.col("second")) & near).select(F.col("doc_id").alias("a"), "b")
     if not some_crowded:
         return pairs
     return pairs.union(_links_through_midpoints(keyed.join(crowded, ["block", "bits"], "left_semi"), max_bits))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from spendlake.llm import exact, passages, simhash
 from spendlake.llm.components import components
@@ -54,6 +56,15 @@ def test_near_groups_match_all_pairs(docs, no_docs, rows, dense):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("dense", [512])
+def test_keys_of_fingerprints_are_joined_by_sorting(spark, dense):
+    found = simhash.links(spark.range(100).select((F.col("id") * 3).alias("fingerprint"), F.col("id").alias("doc_id")), dense=dense)
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert not re.search("BroadcastHashJoin .*Inner", plan)
+
+
 def test_dropping_near_copies_keeps_columns_with_dots(spark):
     frame = spark.createDataFrame([(1, "a b c d e", "x"), (2, "a b c d e", "y"), (3, None, "z")], "doc_id long, text string, `meta.lang` string")
     assert sorted(map(tuple, simhash.without_near_duplicates(frame).collect())) == [(1, "a b c d e", "x"), (3, None, "z")]
