@@ -113,7 +113,7 @@ def _links_through_midpoints(members: DataFrame, max_bits: int) -> DataFrame:
 
     reached = members.select("fingerprint", "doc_id").distinct().mapInArrow(spread, "word long, doc_id long, far boolean")
     first = reached.where("not far").groupBy("word").agg(F.min("doc_id").alias("b"))
-    return reached.join(first, "word").where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
+    return reached.join(first.hint("merge"), "word").where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4, dense: int = 512) -> DataFrame:
