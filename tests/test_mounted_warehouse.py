@@ -11,6 +11,7 @@ from tests import feeds
 
 JOBS = [
     "agg_channel_performance",
+    "bronze_customers",
 ]
 
 
