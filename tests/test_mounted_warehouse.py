@@ -12,6 +12,7 @@ from tests import feeds
 JOBS = [
     "agg_channel_performance",
     "bronze_customers",
+    "approx_active_campaigns",
 ]
 
 
