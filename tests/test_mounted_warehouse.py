@@ -13,6 +13,7 @@ JOBS = [
     "agg_channel_performance",
     "bronze_customers",
     "approx_active_campaigns",
+    "agg_channel_performance_current",
 ]
 
 
