@@ -14,6 +14,7 @@ JOBS = [
     "bronze_customers",
     "approx_active_campaigns",
     "agg_channel_performance_current",
+    "bronze_google_spend",
 ]
 
 
