@@ -15,6 +15,7 @@ JOBS = [
     "approx_active_campaigns",
     "agg_channel_performance_current",
     "bronze_google_spend",
+    "budget_reallocation",
 ]
 
 
