@@ -16,6 +16,7 @@ JOBS = [
     "agg_channel_performance_current",
     "bronze_google_spend",
     "budget_reallocation",
+    "bronze_meta_spend",
 ]
 
 
