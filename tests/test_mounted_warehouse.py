@@ -17,6 +17,7 @@ JOBS = [
     "bronze_google_spend",
     "budget_reallocation",
     "bronze_meta_spend",
+    "campaign_daily_change",
 ]
 
 
