@@ -18,6 +18,7 @@ JOBS = [
     "budget_reallocation",
     "bronze_meta_spend",
     "campaign_daily_change",
+    "campaign_lifetime_performance",
 ]
 
 
