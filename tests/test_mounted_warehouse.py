@@ -19,6 +19,7 @@ JOBS = [
     "bronze_meta_spend",
     "campaign_daily_change",
     "campaign_lifetime_performance",
+    "campaign_spend_anomalies",
 ]
 
 
