@@ -20,6 +20,7 @@ JOBS = [
     "campaign_daily_change",
     "campaign_lifetime_performance",
     "campaign_spend_anomalies",
+    "channel_monthly_performance",
 ]
 
 
