@@ -21,6 +21,7 @@ JOBS = [
     "campaign_lifetime_performance",
     "campaign_spend_anomalies",
     "channel_monthly_performance",
+    "channel_mapping_seed_load",
 ]
 
 
