@@ -22,6 +22,7 @@ JOBS = [
     "campaign_spend_anomalies",
     "channel_monthly_performance",
     "channel_mapping_seed_load",
+    "campaign_dimension_current",
 ]
 
 
