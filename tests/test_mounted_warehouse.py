@@ -23,6 +23,7 @@ JOBS = [
     "channel_monthly_performance",
     "channel_mapping_seed_load",
     "campaign_dimension_current",
+    "channel_spend_forecast",
 ]
 
 
