@@ -24,6 +24,7 @@ JOBS = [
     "channel_mapping_seed_load",
     "campaign_dimension_current",
     "channel_spend_forecast",
+    "channel_weekly_performance",
 ]
 
 
