@@ -25,6 +25,7 @@ JOBS = [
     "campaign_dimension_current",
     "channel_spend_forecast",
     "channel_weekly_performance",
+    "campaign_gap_days",
 ]
 
 
