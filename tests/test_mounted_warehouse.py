@@ -26,6 +26,7 @@ JOBS = [
     "channel_spend_forecast",
     "channel_weekly_performance",
     "campaign_gap_days",
+    "channel_zero_spend_days",
 ]
 
 
