@@ -27,6 +27,7 @@ JOBS = [
     "channel_weekly_performance",
     "campaign_gap_days",
     "channel_zero_spend_days",
+    "clean_warehouse_refresh",
 ]
 
 
