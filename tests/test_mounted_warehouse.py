@@ -28,6 +28,7 @@ JOBS = [
     "campaign_gap_days",
     "channel_zero_spend_days",
     "clean_warehouse_refresh",
+    "cpc_percentiles",
 ]
 
 
