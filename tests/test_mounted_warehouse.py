@@ -29,6 +29,7 @@ JOBS = [
     "channel_zero_spend_days",
     "clean_warehouse_refresh",
     "cpc_percentiles",
+    "customer_tier_funnel",
 ]
 
 
