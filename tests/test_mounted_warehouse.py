@@ -30,6 +30,7 @@ JOBS = [
     "clean_warehouse_refresh",
     "cpc_percentiles",
     "customer_tier_funnel",
+    "customer_acquisition_cost",
 ]
 
 
