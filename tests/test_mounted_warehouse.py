@@ -31,6 +31,7 @@ JOBS = [
     "cpc_percentiles",
     "customer_tier_funnel",
     "customer_acquisition_cost",
+    "daily_warehouse_refresh",
 ]
 
 
