@@ -55,15 +55,14 @@ class Coder:
         states = np.full(self.lanes, 1 << 32, dtype=np.uint64)
         n_rows = -(-len(ids) // self.lanes)
         words, saved = [np.empty(0, np.uint32)] * n_rows, []
-        frequency, start = self._frequency[ids], self._start[ids]
         for row in reversed(range(n_rows)):
-            part = slice(row * self.lanes, min(len(ids), (row + 1) * self.lanes))
-            f, x = frequency[part], states[: part.stop - part.start]
+            part = ids[row * self.lanes : (row + 1) * self.lanes]
+            f, x = self._frequency[part], states[: len(part)]
             full = (x >> _LEFT) >= f
             words[row] = x[full].astype(np.uint32)
             x[full] >>= _WORD
             quotient, rest = np.divmod(x, f)
-            x[:] = (quotient << _SCALE) + rest + start[part]
+            x[:] = (quotient << _SCALE) + rest + self._start[part]
             if row % self.rows == 0:
                 saved.append(states.copy())
         sizes = np.cumsum([0, *map(len, words)])

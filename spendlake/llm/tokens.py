@@ -49,8 +49,8 @@ class _Numbered(dict):
 class TokenReader:
     """Encodes texts with a byte-level tokenizer and remembers the ids of words.
 
-    Special tokens in a text count as the tokenizer counts them; none are added. The memory is
-    emptied once it holds ``remembered`` words, so it doesn't grow with the corpus.
+    Special tokens in a text count as the tokenizer counts them; none are added. Once the memory holds
+    ``remembered`` words, only those that have come up again since stay, so it doesn't grow with the corpus.
     """
 
     def __init__(self, path: str, remembered: int = 1_000_000) -> None:
@@ -63,14 +63,29 @@ class TokenReader:
         for token, i in vocabulary.items():
             self._n_bytes[i] = len(token)  # one character stands for one byte
         self._remembered = remembered
+        self._first, self._later = {}, {}
+        #: The ids of all numbered parts in one array, with each part's place there; its length is -1 if it has none.
+        self._ids, self._starts, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+        #: Whether a part came up again after the texts in which it was new.
+        self._again = np.empty(0, bool)
         self._forget()
 
     def _forget(self) -> None:
-        count, self._new = itertools.count(), []
-        self._first, self._later = _Numbered(count, self._new, ""), _Numbered(count, self._new, " ")
+        """Forgets the words that didn't come up again, or all if most did."""
+        kept = np.flatnonzero(self._again)
+        if len(kept) > self._remembered // 2:
+            kept = kept[:0]
+        numbers = np.full(len(self._again), -1)
+        numbers[kept] = np.arange(len(kept))
+        numbers, count, self._new = numbers.tolist(), itertools.count(len(kept)), []
+        first, later = _Numbered(count, self._new, ""), _Numbered(count, self._new, " ")
+        for old, new in ((self._first, first), (self._later, later)):
+            new.update((part, numbers[i]) for part, i in old.items() if numbers[i] >= 0)
+        self._first, self._later = first, later
         self._words: dict[str, bytes] = {}
-        #: The ids of all numbered parts in one array, with each part's place there; -1 if it has none.
-        self._ids, self._starts, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self._ids, self._lengths = self._ids_of(kept), self._lengths[kept]
+        self._starts = np.cumsum(np.maximum(self._lengths, 0)) - np.maximum(self._lengths, 0)
+        self._again = np.zeros(len(kept), bool)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -86,19 +101,22 @@ class TokenReader:
             numbers.append(self._first[first])
             numbers.extend(map(self._later.__getitem__, later))
             ends.append(len(numbers))
+        n_known = len(self._starts)
         self._learn_parts()
-        parts = np.frombuffer(numbers, np.int64)
-        lengths = self._lengths[parts]
-        known, lengths = lengths >= 0, np.maximum(lengths, 0)
-        stops = np.cumsum(lengths)
-        raw = self._ids[np.repeat(self._starts[parts] - stops + lengths, lengths) + np.arange(stops[-1] if len(stops) else 0)].tobytes()
-        found, start = [], 0
+        parts, found, start = np.frombuffer(numbers, np.int64), [], 0
+        self._again[parts[parts < n_known]] = True
         for text, end in zip(texts, ends, strict=True):
-            cut = slice(4 * int(stops[start - 1]) if start else 0, 4 * int(stops[end - 1]))
-            found.append(raw[cut] if known[start:end].all() else self._in_parts(text))
+            own = parts[start:end]  # text by text, as small arrays are cheaper to make
+            found.append(self._ids_of(own).tobytes() if self._lengths[own].min() >= 0 else self._in_parts(text))
             start = end
         return found
 
+    def _ids_of(self, parts: np.ndarray) -> np.ndarray:
+        """The ids of numbered parts, one after the other."""
+        lengths = np.maximum(self._lengths[parts], 0)
+        stops = np.cumsum(lengths)
+        return self._ids[np.repeat(self._starts[parts] - stops + lengths, lengths) + np.arange(lengths.sum())]
+
     def _in_parts(self, text: str) -> bytes:
         """The ids of a text in which a run of white space was cut."""
         parts = _PARTS.findall(text)
@@ -112,13 +130,15 @@ class TokenReader:
         starts, end, found = np.zeros(len(parts), np.int64), len(self._ids), [self._ids]
         whole = [i for i, part in enumerate(parts) if part and not part[-1].isspace()]
         joined = [i for i in whole if parts[i][0] == " "]
+        alone = [i for i in whole if parts[i][0] != " "]
         groups = [joined[start : start + 1000] for start in range(0, len(joined), 1000)]
-        for group in [*groups, *([i] for i in whole if parts[i][0] != " ")]:
-            ids, own = self._encoded_together([parts[i] for i in group])
+        encoded = [(group, self._encoded_together([parts[i] for i in group])) for group in groups]
+        for group, (ids, own) in [*encoded, (alone, self._encoded_alone([parts[i] for i in alone]))]:
             lengths[group], starts[group] = own, end + np.cumsum(own) - own
             end += len(ids)
             found.append(ids)
         self._ids, self._starts, self._lengths = (np.concatenate(x) for x in (found, [self._starts, starts], [self._lengths, lengths]))
+        self._again = np.concatenate([self._again, np.zeros(len(parts), bool)])
         self._new.clear()
 
     def _encoded_together(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,6 +147,11 @@ class TokenReader:
         stops = np.cumsum(np.asarray(pc.binary_length(pa.array(parts, pa.string())), dtype=np.int64))
         return ids, np.diff(np.searchsorted(np.cumsum(self._n_bytes[ids]), stops) + 1, prepend=0)
 
+    def _encoded_alone(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts, each encoded as a text of its own, and how many belong to each."""
+        found = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return np.fromiter(itertools.chain.from_iterable(found), dtype="<u4"), np.fromiter(map(len, found), dtype=np.int64)
+
     def _learn_words(self, words: Iterable[str]) -> None:
         new = list(set(words).difference(self._words))
         joined = [word for word in new if word[0] == " " and not word[-1].isspace()]

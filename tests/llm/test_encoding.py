@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from spendlake.llm import packing, pieces, queries, token_files
 from spendlake.llm.ans import SCALE_BITS, Coder, frequencies
+from spendlake.llm.tokens import TokenReader
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,23 @@ def test_packed_pieces_make_up_the_documents(docs, no_docs, rows, tokenizer, wan
     assert packing.packed(no_docs, tokenizer, end_id=2).count() == 0
 
 
+def test_words_that_recur_stay_remembered(tokenizer, monkeypatch):
+    library, asked = Tokenizer.from_file(tokenizer), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    reader = TokenReader(tokenizer, remembered=12)
+    monkeypatch.setattr(reader, "_tokenizer", Watched())
+    # Made-up texts: "common" and "words" recur in all of them, every other word is new, and one text has a double space.
+    texts = [f"common words a{i} b{i} c{i}" for i in range(12)] + ["common  words \n end", ""]
+    for text in texts:
+        assert reader.encode([text]) == [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    assert sum(" words" in text for text in asked[:-1]) <= 2
+
+
 def test_windows_are_nearly_equal():
     sizes = np.random.default_rng(2).integers(1, 512, 1000).tolist()
     dealt = packing.balanced(sizes, 130)
