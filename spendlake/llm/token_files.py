@@ -20,6 +20,8 @@ from spendlake.llm.tokens import token_reader
 
 #: A block holds whole documents and is closed once it has so many ids.
 BLOCK_IDS = 1 << 20
+#: Texts are encoded so many bytes at a time: words are looked up once in each batch.
+ENCODED_BYTES = 12_000_000
 
 _STAGED = "part int, block int, doc_ids array<long>, lengths array<long>, ids binary"
 _BLOCK = "part int, block int, start long, doc_ids array<long>, lengths array<long>, words binary, states binary, places array<long>, checksum long"
@@ -45,7 +47,7 @@ def _staged(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             row = (part, block, list(doc_ids), [len(x) // 4 for x in ids], squeeze.compress(b"".join(ids)))
             return _arrow([row], kinds, _STAGED)
 
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_BYTES):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), reader.encode(batch.column("text").to_pylist()), strict=True):
                 held.append((doc_id, ids + end))
                 size += len(ids) // 4 + 1

@@ -6,7 +6,6 @@ import gc
 import itertools
 import os
 import re
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache
@@ -20,6 +19,8 @@ _MARKS = r"!-&(-/:-@\[-`{-~"
 #: A word with the white space before it. A byte-level tokenizer never joins a word to the space or
 #: mark behind it, so such parts have the same ids alone as in their text.
 _PARTS = re.compile(rf"[{_SPACE}]*(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?![^{_SPACE}{_MARKS}])|[^{_SPACE}]+)|[{_SPACE}]+")
+#: A word, with the space before it, and what stands behind it from the first mark on.
+_MARKED = r"^(?P<word> ?[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]+)(?P<rest>[" + _MARKS + r"](?s:.*))$"
 
 
 @contextmanager
@@ -34,15 +35,22 @@ def _without_cycle_search() -> Iterator[None]:
             gc.enable()
 
 
+def _gathered(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The ids of ``parts``, one after the other, from where each part's ids start."""
+    lengths = lengths[parts]
+    stops = np.cumsum(lengths)
+    return ids[np.repeat(starts[parts] - stops + lengths, lengths) + np.arange(lengths.sum())]
+
+
 class _Numbered(dict):
     """Numbers each new key, and lists it in ``new``."""
 
-    def __init__(self, count: Iterator[int], new: list[tuple[int, str]], before: str) -> None:
-        self._count, self._new, self._before = count, new, before
+    def __init__(self) -> None:
+        self.new: list[str] = []
 
     def __missing__(self, part: str) -> int:
-        self[part] = number = next(self._count)
-        self._new.append((number, self._before + part))
+        self[part] = number = len(self)
+        self.new.append(part)
         return number
 
 
@@ -63,7 +71,7 @@ class TokenReader:
         for token, i in vocabulary.items():
             self._n_bytes[i] = len(token)  # one character stands for one byte
         self._remembered = remembered
-        self._first, self._later = {}, {}
+        self._numbers = _Numbered()
         #: The ids of all numbered parts in one array, with each part's place there; its length is -1 if it has none.
         self._ids, self._starts, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
         #: Whether a part came up again after the texts in which it was new.
@@ -77,11 +85,9 @@ class TokenReader:
             kept = kept[:0]
         numbers = np.full(len(self._again), -1)
         numbers[kept] = np.arange(len(kept))
-        numbers, count, self._new = numbers.tolist(), itertools.count(len(kept)), []
-        first, later = _Numbered(count, self._new, ""), _Numbered(count, self._new, " ")
-        for old, new in ((self._first, first), (self._later, later)):
-            new.update((part, numbers[i]) for part, i in old.items() if numbers[i] >= 0)
-        self._first, self._later = first, later
+        numbers, known = numbers.tolist(), self._numbers
+        self._numbers = _Numbered()
+        self._numbers.update((part, numbers[i]) for part, i in known.items() if numbers[i] >= 0)
         self._words: dict[str, bytes] = {}
         self._ids, self._lengths = self._ids_of(kept), self._lengths[kept]
         self._starts = np.cumsum(np.maximum(self._lengths, 0)) - np.maximum(self._lengths, 0)
@@ -95,27 +101,44 @@ class TokenReader:
     def _encoded(self, texts: Sequence[str]) -> list[bytes]:
         if len(self._starts) + len(self._words) > self._remembered:
             self._forget()
-        numbers, ends = array("q"), []
-        for text in texts:
-            first, *later = text.split(" ")
-            numbers.append(self._first[first])
-            numbers.extend(map(self._later.__getitem__, later))
-            ends.append(len(numbers))
-        n_known = len(self._starts)
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        starts, words = np.asarray(split.offsets, dtype=np.int64), split.values.dictionary_encode()
+        firsts, places = starts[:-1], np.array(words.indices, dtype=np.int64)
+        is_later = np.ones(len(places), bool)
+        is_later[firsts] = False
+        later = np.flatnonzero(np.bincount(places[is_later], minlength=len(words.dictionary)))
+        # Each different word is looked up once: the first ones of texts, then all others with the space before them.
+        different = pa.concat_arrays([split.values.take(pa.array(firsts)), pc.binary_join_element_wise("", words.dictionary.take(pa.array(later)), " ")])
+        new_places = np.zeros(len(words.dictionary), np.int64)
+        new_places[later] = np.arange(len(firsts), len(different))
+        places = new_places[places]
+        places[firsts] = np.arange(len(firsts))
+
+        parts = self._parts_of(different)
+        lengths = np.maximum(self._lengths[parts], 0).sum(axis=1)
+        ids = _gathered(self._ids_of(parts.ravel()), np.cumsum(lengths) - lengths, lengths, places)
+        ends = np.concatenate([[0], np.cumsum(lengths[places])])[starts].tolist()
+        raw = ids.tobytes()
+        found = [raw[4 * start : 4 * end] for start, end in itertools.pairwise(ends)]
+        cut = np.flatnonzero((self._lengths[parts] < 0).any(axis=1)[places])
+        for i in np.unique(np.searchsorted(starts, cut, side="right") - 1).tolist():
+            found[i] = self._in_parts(texts[i])
+        return found
+
+    def _parts_of(self, words: pa.Array) -> np.ndarray:
+        """The numbers of each word and of the marks behind it, which are remembered apart."""
+        marked = pc.extract_regex(words, _MARKED)
+        alone, rest = pc.coalesce(pc.struct_field(marked, "word"), words), pc.fill_null(pc.struct_field(marked, "rest"), "")
+        different, n_known = pa.concat_arrays([alone, rest]).dictionary_encode(), len(self._starts)
+        numbers = np.fromiter(map(self._numbers.__getitem__, different.dictionary.to_pylist()), np.int64, len(different.dictionary))
+        parts = numbers[np.asarray(different.indices)].reshape(2, -1).T
         self._learn_parts()
-        parts, found, start = np.frombuffer(numbers, np.int64), [], 0
         self._again[parts[parts < n_known]] = True
-        for text, end in zip(texts, ends, strict=True):
-            own = parts[start:end]  # text by text, as small arrays are cheaper to make
-            found.append(self._ids_of(own).tobytes() if self._lengths[own].min() >= 0 else self._in_parts(text))
-            start = end
-        return found
+        return parts
 
     def _ids_of(self, parts: np.ndarray) -> np.ndarray:
         """The ids of numbered parts, one after the other."""
-        lengths = np.maximum(self._lengths[parts], 0)
-        stops = np.cumsum(lengths)
-        return self._ids[np.repeat(self._starts[parts] - stops + lengths, lengths) + np.arange(lengths.sum())]
+        return _gathered(self._ids, self._starts, np.maximum(self._lengths, 0), parts)
 
     def _in_parts(self, text: str) -> bytes:
         """The ids of a text in which a run of white space was cut."""
@@ -125,7 +148,7 @@ class TokenReader:
 
     def _learn_parts(self) -> None:
         """Finds the ids of what stands between spaces; a part that ends in white space has none."""
-        parts = [part for _, part in self._new]
+        parts = self._numbers.new
         lengths = np.array([-1 if part else 0 for part in parts], dtype=np.int64)
         starts, end, found = np.zeros(len(parts), np.int64), len(self._ids), [self._ids]
         whole = [i for i, part in enumerate(parts) if part and not part[-1].isspace()]
@@ -139,7 +162,7 @@ class TokenReader:
             found.append(ids)
         self._ids, self._starts, self._lengths = (np.concatenate(x) for x in (found, [self._starts, starts], [self._lengths, lengths]))
         self._again = np.concatenate([self._again, np.zeros(len(parts), bool)])
-        self._new.clear()
+        self._numbers.new = []
 
     def _encoded_together(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of parts, encoded as one text, which is faster, and how many belong to each."""

@@ -55,6 +55,22 @@ def test_words_that_recur_stay_remembered(tokenizer, monkeypatch):
     assert sum(" words" in text for text in asked[:-1]) <= 2
 
 
+def test_words_are_encoded_once_whatever_marks_follow(tokenizer, monkeypatch):
+    library, asked = Tokenizer.from_file(tokenizer), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    reader = TokenReader(tokenizer)
+    monkeypatch.setattr(reader, "_tokenizer", Watched())
+    # Made-up texts: one word with different marks behind it, clitics, special tokens, and letters outside the plain alphabets.
+    texts = ["a river, a river. a river!\nNo river(s)", "it's a<|endoftext|>b x<| river's", "été, e\u0301, \u017f. naïve\u2014yes", "", ",", "river; "]
+    assert reader.encode(texts) == [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert sum(text.count(" river") for text in asked if text not in texts) <= 2  # once alone, once before a clitic
+
+
 def test_windows_are_nearly_equal():
     sizes = np.random.default_rng(2).integers(1, 512, 1000).tolist()
     dealt = packing.balanced(sizes, 130)
