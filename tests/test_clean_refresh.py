@@ -1,9 +1,14 @@
 """Clean refreshes: dirty rows set aside, tables published together, missed runs made up for."""
 
 import datetime as dt
+import time
+from pathlib import Path
 
+from spendlake.operators import star
+from spendlake.operators.conform import META
 from spendlake.plans import clean
 from spendlake.plans.inputs import Inputs
+from spendlake.session import SHUFFLE_CLEANUP_CONF, shuffles_removed_early
 from spendlake.sources.storage import run_id_for
 from tests import feeds
 
@@ -64,3 +69,40 @@ def test_catch_up_grows_history_and_resumes(spark, tmp_path, fresh_warehouse, mo
     for layer, table in (("silver", "stg_customers"), ("gold", "dim_campaign"), ("gold", "agg_channel_performance")):
         rows = [sorted(map(str, wh.read(layer, table).collect())) for wh in (after, anew)]
         assert rows[0] == rows[1]
+
+
+def test_refresh_stores_loaded_rows_once(spark, tmp_path, fresh_warehouse):
+    inputs = Inputs(spark, dirty_folder(spark, tmp_path / "in"))
+    report = {r.relation: r for r in clean.clean_refresh(inputs, "clean").collect()}
+    assert (report["raw.meta_ads_spend"].rows, report["raw.meta_ads_spend"].set_aside) == (10, 3)
+    files = list(Path(fresh_warehouse).glob("**/*_sorted/run=*/**/*.parquet"))
+    assert {file.parent.name for file in files} == {"outcome=set_aside"}
+    assert all(file.name.endswith(".zstd.parquet") for file in files)
+
+    # The mart is the one that sums per campaign and day give.
+    wh = clean.published(spark, f"{inputs.warehouse.root}/clean")
+    tables = [wh.read("gold", name) for name in ("fct_daily_spend", "dim_campaign", "dim_date")]
+    summed = star.agg_channel_performance(*tables, inputs.channel_mapping())
+    assert sorted(map(str, summed.collect())) == sorted(map(str, wh.read("gold", "agg_channel_performance").collect()))
+
+
+def test_sorted_out_rows_are_as_delivered(spark, tmp_path):
+    raw = Inputs(spark, dirty_folder(spark, tmp_path / "in")).meta_raw()
+    rows = clean.sort_out_spend(raw, META).where("reasons != array('surplus_copy')").select("row.*")
+    assert rows.dtypes == raw.dtypes
+    assert sorted(map(str, rows.collect())) == sorted(map(str, raw.distinct().collect()))
+
+
+def test_queries_remove_their_shuffle_files(spark, tmp_path):
+    def shuffle_files():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    with shuffles_removed_early(spark):
+        spark.range(1000).repartition(4, "id").write.parquet(str(tmp_path / "out"))
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == setting
+    until = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
